@@ -1,0 +1,75 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+PROJECT_TABLES = [
+    "expense_feed", "ledger_txns", "ledger_shares", "group_feed", "friend_feed",
+    "income_entries", "fact_balances", "category_feed", "subcategory_dim", "fx_feed",
+]
+
+
+def data_dir(name: str) -> str:
+    """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duckdb_rows(sql: str, folder: str):
+    con = duckdb.connect()
+    for t in PROJECT_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return ("~null",)
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, decimal.Decimal):
+        return ("n", float(v)) if abs(v) > 10**15 else ("n", v.normalize() + 0)
+    if isinstance(v, int):
+        return ("n", decimal.Decimal(v))
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return ("f", round(v, 6))
+    if isinstance(v, dt.datetime):
+        return ("ts", v.replace(tzinfo=None))
+    if isinstance(v, dt.date):
+        return ("d", v)
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if isinstance(v, dict):
+        return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if hasattr(v, "asDict"):
+        return ("r", tuple(_norm(x) for x in v))
+    return ("s", str(v))
+
+
+def normalized(rows):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=repr)
+
+
+def assert_same(spark_df, sql: str, folder: str):
+    """Spark rows and DuckDB rows are equal as multisets, with equal column names."""
+    cols, expected = duckdb_rows(sql, folder)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = normalized(spark_df.collect())
+    want = normalized(expected)
+    if got != want:
+        gs, ws = set(got), set(want)
+        missing = [r for r in want if r not in gs][:5]
+        extra = [r for r in got if r not in ws][:5]
+        raise AssertionError(
+            f"{len(got)} rows vs {len(want)} expected; missing {missing}; unexpected {extra}"
+        )

@@ -17,7 +17,7 @@ def iso_date(text) -> Column:
     could move it across midnight in another time zone.  NULL when absent or
     not a real date.
     """
-    return F.try_to_date(F.substring(_col(text), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(text), 1, 10), "yyyy-MM-dd")
 
 
 def iso_timestamp(text) -> Column:
@@ -30,7 +30,7 @@ def day_month_year(text) -> Column:
     c = _col(text)
     return F.when(
         c.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
-        F.try_to_date(c, F.lit("d.M.yyyy")),
+        F.try_to_date(c, "d.M.yyyy"),
     )
 
 

@@ -83,9 +83,11 @@ def _literal(like: DataFrame, rows, schema) -> DataFrame:
     return like.sparkSession.createDataFrame(rows, schema)
 
 
-def seed_subcategories(subcategories: DataFrame) -> DataFrame:
-    """Reserved subcategories added where the id is absent; stored names stay."""
-    reserved = _literal(subcategories, RESERVED_SUBCATEGORIES, schemas.SUBCATEGORY_DIM)
+def seed_subcategories(subcategories: DataFrame, ids=None) -> DataFrame:
+    """Reserved subcategories (all, or those in ``ids``) added where the id is
+    absent; stored names stay."""
+    rows = [r for r in RESERVED_SUBCATEGORIES if ids is None or r[0] in ids]
+    reserved = _literal(subcategories, rows, schemas.SUBCATEGORY_DIM)
     return insert_missing(subcategories, reserved, "subcategory_id")
 
 

@@ -21,27 +21,50 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{version}"
 
 
+class VersionWriter:
+    """Writes the tables of one new version, then commits it.
+
+    ``write`` stores a table with its typed schema (created even when empty) and
+    returns the stored copy, so later tables of the same version can be built
+    from it without recomputing its lineage.  ``commit`` writes the marker; a
+    version without it was interrupted and is never read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: str):
+        self.spark = spark
+        self.root = root
+        self.version = version
+        self.path = version_path(root, version)
+        self.tables: dict[str, object] = {}
+
+    def write(self, name: str, df: DataFrame, schema) -> DataFrame:
+        from tallyspark.schemas import conform
+
+        if name in self.tables:
+            raise ValueError(f"table {name} already written in version {self.version}")
+        conform(df, schema).write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        self.tables[name] = schema
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+
+    def commit(self) -> str:
+        marker = self.spark.createDataFrame(
+            [(self.version, sorted(self.tables))], "version string, tables array<string>"
+        )
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT_MARKER}")
+        return self.path
+
+
 def write_version(
     spark: SparkSession,
     root: str,
     version: str,
     tables: dict[str, tuple[DataFrame, object]],
 ) -> str:
-    """Write ``tables`` (name -> (DataFrame, schema)) as one version under ``root``.
-
-    Each table is created with its typed schema, even when empty.  The commit
-    marker is written last: a version without it was interrupted and is ignored.
-    """
-    from tallyspark.schemas import conform
-
-    path = version_path(root, version)
+    """Write ``tables`` (name -> (DataFrame, schema)) as one committed version."""
+    writer = VersionWriter(spark, root, version)
     for name, (df, schema) in tables.items():
-        conform(df, schema).write.mode("errorifexists").parquet(f"{path}/{name}")
-    marker = spark.createDataFrame(
-        [(version, sorted(tables))], "version string, tables array<string>"
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{path}/{COMMIT_MARKER}")
-    return path
+        writer.write(name, df, schema)
+    return writer.commit()
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:

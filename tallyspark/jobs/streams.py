@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark import schemas
-from tallyspark.jobs.sync import SYNC_LEDGER_SQL
-from tallyspark.plans import sync
-from tallyspark.plans.taxonomy import subcategory_lookup
-from tallyspark.session import ledger_root, new_version_id, run_dir
-from tallyspark.sources.store import VersionWriter
-from tallyspark.sources.tables import Tables, table_path
+from tallyspark.jobs.sync import SYNC_LEDGER_SQL, store_sync
+from tallyspark.session import run_dir
+from tallyspark.sources.store import read_version
+from tallyspark.sources.tables import table_path
 from tallyspark.streaming.latest import read_latest, start_latest_stream
 
 EXPENSE_KEYS = ["ledger_id", "id"]
@@ -68,17 +66,10 @@ def stream_sync_ledger(
     merged exactly as a batch sync does; headers and shares are written as one
     new ledger version and the headers are returned.
     """
-    t = Tables(spark, data_dir)
     work = work or run_dir(spark, "stream_sync", out_dir)
     current = sync_from_stream(spark, feed_source or _landed(data_dir, "expense_feed"), work, max_files_per_trigger)
-    txns, shares = sync.apply_current_records(
-        t.ledger_txns, t.ledger_shares, current, subcategory_lookup(t.category_feed)
-    )
-    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
-    headers = writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
-    writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
-    writer.commit()
-    return headers
+    root, version = store_sync(spark, data_dir, current.withColumn("n_versions", F.lit(None)), out_dir)
+    return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 
 def stream_latest_rates(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tallyspark import schemas
 from tallyspark.plans import sync as plan
 from tallyspark.plans.taxonomy import subcategory_lookup
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import read_version, write_version
+from tallyspark.sources.store import VersionWriter, read_version, write_version
 from tallyspark.sources.tables import Tables
 
 CURRENT_COLUMNS = [
@@ -80,12 +81,34 @@ def replace_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.replace_shares(t.ledger_shares, _current(spark, data_dir))
 
 
-def run_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
-    """Merge the feed into the ledger and store headers and shares as one new
-    version (both or neither).  Returns (root, version)."""
+CURRENT_RECORDS = T.StructType(
+    list(schemas.EXPENSE_FEED.fields)
+    + [T.StructField("n_versions", T.LongType()), T.StructField("deleted", T.BooleanType())]
+)
+
+
+def store_sync(spark: SparkSession, data_dir: str, current: DataFrame, out_dir: str | None = None) -> tuple[str, str]:
+    """Merge current feed records into the stored ledger as one new version.
+
+    The current records are stored first (they are read five times by the
+    merge), then the new headers and shares; the version is committed only
+    after both are written.  Returns (root, version)."""
     t = Tables(spark, data_dir)
-    txns, shares = plan.sync_ledger(t.ledger_txns, t.ledger_shares, t.expense_feed, t.category_feed)
-    return _store(spark, out_dir, txns, shares)
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    stored = writer.write("feed_current", current, CURRENT_RECORDS)
+    txns, shares = plan.apply_current_records(
+        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed)
+    )
+    writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
+    writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
+    writer.commit()
+    return writer.root, writer.version
+
+
+def run_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
+    """Merge the whole landed feed into the ledger as one new version (both
+    tables or neither).  Returns (root, version)."""
+    return store_sync(spark, data_dir, _current(spark, data_dir), out_dir)
 
 
 def sync_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

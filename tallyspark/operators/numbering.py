@@ -29,33 +29,30 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group_cols`` in the order (bucket, *order).
 
-    ``bucket_col`` must be non-decreasing (or non-increasing with
-    ``bucket_descending``) along ``order``, and ``order`` must be a total order
-    within a group for the numbers to be deterministic.
+    ``bucket_col`` must be non-NULL and non-decreasing (non-increasing with
+    ``bucket_descending``) along the wanted order, and ``order`` must be a total
+    order within a bucket for the numbers to be deterministic.
+
+    Rows are numbered within (group, bucket); the bucket sizes are read back
+    from those numbers, turned into running offsets over each group's buckets,
+    and joined back on (group, bucket).  Both sides of that join are already
+    partitioned by (group, bucket), so the rows are shuffled only once.
     """
     group_cols = list(group_cols)
+    keys = group_cols + [bucket_col]
+    local = df.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    )
+    sizes = local.groupBy(*keys).agg(F.max("_local").alias("_n"))
     bucket = F.col(bucket_col)
-    bucket_order = bucket.desc_nulls_last() if bucket_descending else bucket.asc_nulls_first()
-    counts = df.groupBy(*group_cols, bucket_col).agg(F.count(F.lit(1)).alias("_n"))
+    bucket_order = bucket.desc() if bucket_descending else bucket.asc()
     before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select(
-        *group_cols,
-        F.col(bucket_col).alias("_bucket"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-    )
-    local = df.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*group_cols, bucket_col).orderBy(*order)),
-    )
-    cond = [local[c] == offsets[c] for c in group_cols] + [
-        local[bucket_col].eqNullSafe(offsets["_bucket"])
-    ]
-    joined = local.join(offsets, cond, "inner")
+    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, keys, "inner")
     return joined.select(
-        *[local[c] for c in df.columns],
-        (F.col("_offset") + F.col("_local")).cast("int").alias(name),
+        *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
     )
 
 

@@ -50,70 +50,77 @@ def _day(d) -> Column:
     return F.lit(d).cast("date")
 
 
-def _occurrences(entries: DataFrame, k0: Column, k1: Column, date_of_k, start, end) -> DataFrame:
-    s, e = _day(start), _day(end)
-    keep = [c for c in entries.columns]
-    ranged = entries.where(k1 >= k0).select(
-        *keep, F.explode(F.sequence(k0, k1)).alias("_k")
-    )
-    dated = ranged.select(*keep, date_of_k(F.col("_k")).alias("date"))
-    return dated.where(F.col("date").between(s, e))
-
-
-def expand_every(entries: DataFrame, start, end, step_days: int) -> DataFrame:
-    """Occurrences ``anchor + step_days * k`` inside the horizon."""
-    anchor = F.col("anchor")
-    k0 = F.greatest(F.lit(0).cast("bigint"), F.ceil(F.datediff(_day(start), anchor) / step_days))
-    k1 = F.floor(F.datediff(_day(end), anchor) / step_days)
-    return _occurrences(
-        entries, k0, k1, lambda k: F.date_add(anchor, (k * step_days).cast("int")), start, end
-    )
-
-
-def expand_weekly(entries: DataFrame, start, end) -> DataFrame:
-    return expand_every(entries, start, end, STEP_DAYS["weekly"])
-
-
-def expand_fortnightly(entries: DataFrame, start, end) -> DataFrame:
-    return expand_every(entries, start, end, STEP_DAYS["fortnightly"])
-
-
-def expand_monthly(entries: DataFrame, start, end) -> DataFrame:
-    """Monthly occurrences, sticking at the 28th once a month lacks the anchor day."""
-    anchor = F.col("anchor")
+def _short_month_from(anchor: Column) -> Column:
+    """First month k >= 1 after the anchor's month with fewer days than the
+    anchor's day of month; NULL when there is none (days up to 28)."""
     first = F.trunc(anchor, "month")
     day = F.dayofmonth(anchor)
-    short_from = F.array_min(
+    return F.array_min(
         F.filter(
             F.sequence(F.lit(1), F.lit(MAX_MONTHS_TO_SHORT_MONTH)),
             lambda j: F.dayofmonth(F.last_day(F.add_months(first, j))) < day,
         )
     )
-    k0 = F.greatest(F.lit(0), month_index(_day(start)) - month_index(anchor))
-    k1 = month_index(_day(end)) - month_index(anchor)
-
-    def date_of(k):
-        stuck = short_from.isNotNull() & (k >= short_from)
-        dom = F.when(stuck, F.lit(28)).otherwise(day)
-        return F.date_add(F.add_months(first, k.cast("int")), dom - 1)
 
-    return _occurrences(entries, k0, k1, date_of, start, end)
 
-
-def expand_yearly(entries: DataFrame, start, end) -> DataFrame:
-    """Yearly occurrences; a 29 February anchor falls on 28 February every year."""
-    anchor = F.col("anchor")
-    month = F.month(anchor)
-    dom = F.when((month == 2) & (F.dayofmonth(anchor) == 29), F.lit(28)).otherwise(
-        F.dayofmonth(anchor)
+def expand(entries: DataFrame, start, end) -> DataFrame:
+    """All occurrences inside ``[start, end]`` of entries with a recurring ``interval``.
+
+    One pass for every interval: per entry, the first and last k that can fall
+    inside the horizon are computed, ``sequence(k0, k1)`` is exploded and each
+    k is turned into its date; rows outside the horizon are then dropped.
+    Entries whose k range is empty (anchored after the horizon) generate nothing.
+    """
+    a, interval = F.col("anchor"), F.col("interval")
+    s, e = _day(start), _day(end)
+    step = F.when(interval == "weekly", F.lit(STEP_DAYS["weekly"])).when(
+        interval == "fortnightly", F.lit(STEP_DAYS["fortnightly"])
     )
-    k0 = F.greatest(F.lit(0), F.year(_day(start)) - F.year(anchor))
-    k1 = F.year(_day(end)) - F.year(anchor)
-    in_time = entries.where(anchor <= _day(end))
-    return _occurrences(
-        in_time, k0, k1, lambda k: F.make_date(F.year(anchor) + k.cast("int"), month, dom), start, end
+    monthly, yearly = interval == "monthly", interval == "yearly"
+    k0 = (
+        F.when(step.isNotNull(), F.greatest(F.lit(0), F.ceil(F.datediff(s, a) / step).cast("int")))
+        .when(monthly, F.greatest(F.lit(0), month_index(s) - month_index(a)))
+        .when(yearly, F.greatest(F.lit(0), F.year(s) - F.year(a)))
     )
+    k1 = (
+        F.when(step.isNotNull(), F.floor(F.datediff(e, a) / step).cast("int"))
+        .when(monthly, month_index(e) - month_index(a))
+        .when(yearly & (a <= e), F.year(e) - F.year(a))
+    )
+    keep = entries.columns
+    planned = entries.select(
+        *keep,
+        k0.alias("_k0"),
+        k1.alias("_k1"),
+        step.alias("_step"),
+        F.when(monthly, _short_month_from(a)).alias("_short"),
+    ).where(F.col("_k1") >= F.col("_k0"))
+    k = F.col("_k")
+    exploded = planned.select(*keep, "_step", "_short", F.explode(F.sequence("_k0", "_k1")).alias("_k"))
+    day = F.dayofmonth(a)
+    month_day = F.when(F.col("_short").isNotNull() & (k >= F.col("_short")), F.lit(28)).otherwise(day)
+    year_day = F.when((F.month(a) == 2) & (day == 29), F.lit(28)).otherwise(day)
+    date = (
+        F.when(F.col("_step").isNotNull(), F.date_add(a, k * F.col("_step")))
+        .when(monthly, F.date_add(F.add_months(F.trunc(a, "month"), k), month_day - 1))
+        .when(yearly, F.make_date(F.year(a) + k, F.month(a), year_day))
+    )
+    return exploded.select(*keep, date.alias("date")).where(F.col("date").between(s, e))
+
 
+def _only(name):
+    def expander(entries: DataFrame, start, end) -> DataFrame:
+        return expand(entries.where(F.col("interval") == name), start, end)
+
+    expander.__name__ = f"expand_{name}"
+    expander.__doc__ = f"Occurrences of {name} entries inside the horizon."
+    return expander
+
+
+expand_weekly = _only("weekly")
+expand_fortnightly = _only("fortnightly")
+expand_monthly = _only("monthly")
+expand_yearly = _only("yearly")
 
 EXPANDERS = {
     "weekly": expand_weekly,
@@ -123,18 +130,6 @@ EXPANDERS = {
 }
 
 
-def expand(entries: DataFrame, start, end) -> DataFrame:
-    """All occurrences of entries whose ``interval`` is one of the recurring names."""
-    parts = [
-        EXPANDERS[name](entries.where(F.col("interval") == name), start, end)
-        for name in RECURRING
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def calendar_spine(ledgers: DataFrame, start, end) -> DataFrame:
     """One row per ledger of ``ledgers`` and day of ``[start, end]``."""
     return ledgers.select(

@@ -165,10 +165,11 @@ def statement(lines: DataFrame) -> DataFrame:
     """Each ledger's lines newest first, numbered 1, 2, ... by date descending,
     then transaction and item id.  Numbered per (ledger, day) and offset by the
     counts of later days, so no task holds a whole ledger."""
+    undated_last = F.coalesce(F.col("txn_date"), F.lit("0001-01-01").cast("date"))
     numbered = number_rows(
-        lines,
+        lines.withColumn("_day", undated_last),
         ["ledger_id"],
-        "txn_date",
+        "_day",
         [F.col("transaction_id").asc(), F.col("item_id").asc()],
         "line_no",
         bucket_descending=True,

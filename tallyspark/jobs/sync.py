@@ -24,7 +24,8 @@ def _current(spark, data_dir):
 
 def current_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense's latest delivered record with its deletion state."""
-    return _current(spark, data_dir).select(*CURRENT_COLUMNS)
+    feed = Tables(spark, data_dir).expense_feed
+    return plan.current_records(feed, count_versions=True).select(*CURRENT_COLUMNS)
 
 
 def live_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,7 @@ def replace_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURRENT_RECORDS = T.StructType(
-    list(schemas.EXPENSE_FEED.fields)
-    + [T.StructField("n_versions", T.LongType()), T.StructField("deleted", T.BooleanType())]
+    list(schemas.EXPENSE_FEED.fields) + [T.StructField("deleted", T.BooleanType())]
 )
 
 

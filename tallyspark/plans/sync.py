@@ -27,11 +27,14 @@ from tallyspark.plans.taxonomy import subcategory_lookup
 ONE_TIME = "One-time"
 
 
-def current_records(feed: DataFrame) -> DataFrame:
-    """Each expense's latest delivered record, with ``deleted`` and ``n_versions``."""
-    current = latest_by(
-        feed, ["ledger_id", "id"], "feed_pos", F.count_distinct("feed_pos").alias("n_versions")
-    )
+def current_records(feed: DataFrame, count_versions: bool = False) -> DataFrame:
+    """Each expense's latest delivered record, with ``deleted`` and, when asked,
+    ``n_versions`` (distinct feed positions; verbatim copies share one).
+
+    The versions are counted as the size of the per-expense set of positions,
+    computed in the same aggregation, so the feed is shuffled once."""
+    extra = [F.size(F.collect_set("feed_pos")).cast("bigint").alias("n_versions")] if count_versions else []
+    current = latest_by(feed, ["ledger_id", "id"], "feed_pos", *extra)
     return current.withColumn("deleted", F.col("deleted_at").isNotNull())
 
 

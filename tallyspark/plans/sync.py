@@ -150,10 +150,23 @@ def replace_shares(shares: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def apply_current_records(
-    txns: DataFrame, shares: DataFrame, current: DataFrame, lookup: DataFrame
+    txns: DataFrame,
+    shares: DataFrame,
+    current: DataFrame,
+    lookup: DataFrame,
+    ledgers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """New (headers, shares) after merging the current records of the feed."""
-    synced = synced_ledgers(current)
+    """New (headers, shares) after merging the current records of the feed.
+
+    ``ledgers`` (one ``ledger_id`` column) names the ledgers being synced;
+    by default every ledger with a record in the feed.  A ledger named but
+    absent from the feed loses all its stored feed transactions.
+    """
+    if ledgers is None:
+        synced = synced_ledgers(current)
+    else:
+        synced = ledgers.select("ledger_id").distinct()
+        current = current.join(synced, "ledger_id", "left_semi")
     records = live(current)
     headers = normalize_expenses(records, lookup)
     live_keys = headers.select(*K)
@@ -171,7 +184,13 @@ def apply_current_records(
 
 
 def sync_ledger(
-    txns: DataFrame, shares: DataFrame, feed: DataFrame, category_feed: DataFrame
+    txns: DataFrame,
+    shares: DataFrame,
+    feed: DataFrame,
+    category_feed: DataFrame,
+    ledgers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge the whole landed feed into every ledger it names."""
-    return apply_current_records(txns, shares, current_records(feed), subcategory_lookup(category_feed))
+    """Merge the whole landed feed into every ledger it names (or into ``ledgers``)."""
+    return apply_current_records(
+        txns, shares, current_records(feed), subcategory_lookup(category_feed), ledgers
+    )

@@ -110,3 +110,23 @@ def read_export(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path).select(*schema.fieldNames())
+
+
+def export_runs(
+    tables: dict[str, DataFrame], root: str, run_date, fmt: str = "parquet", parallel: int = 4
+) -> None:
+    """Export several independent tables under ``run_date``, as concurrent Spark jobs.
+
+    Each table goes to ``root/<name>``.  Jobs submitted from several threads
+    share the cluster, so small tables do not wait for each other; any
+    failure is raised once all submitted exports have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [
+            pool.submit(export_run, df, f"{root.rstrip('/')}/{name}", run_date, fmt)
+            for name, df in tables.items()
+        ]
+    for f in futures:
+        f.result()

@@ -8,6 +8,7 @@ Parquet prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.schemas import TABLES
 
@@ -16,9 +17,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, ledger_ids: list[int] | None = None
+) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` with its declared schema, for all
+    ledgers or only ``ledger_ids`` (the filter is pushed into the Parquet scan)."""
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    if ledger_ids is not None and "ledger_id" in df.columns:
+        df = df.where(F.col("ledger_id").isin(list(ledger_ids)))
+    return df
 
 
 def read_expense_json(spark: SparkSession, path: str) -> DataFrame:
@@ -27,13 +34,15 @@ def read_expense_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data directory: ``Tables(spark, d).ledger_txns``."""
+    """Lazy access to the tables of one data directory: ``Tables(spark, d).ledger_txns``,
+    optionally limited to some ledgers."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, ledger_ids: list[int] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.ledger_ids = ledger_ids
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.data_dir, name, self.ledger_ids)

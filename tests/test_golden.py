@@ -258,3 +258,16 @@ def test_income_worked_example(spark):
     stored = txns(spark, [(1, -3, D(2024, 1, 1), 101, "Salary", "EUR", "One-time"), (1, 7, D(2024, 1, 1), 5, "x", "EUR", "x")])
     posted = {r.entry_id: (r.transaction_id, r.description) for r in income.post_income(income.valid_income(parsed), stored).collect()}
     assert posted == {1: (-4, "Salary"), 2: (-5, "Gifts"), 4: (-6, "Salary")}
+
+
+def test_named_ledger_with_empty_feed_loses_feed_rows(spark):
+    t = txns(spark, [(1, 5, D(2024, 1, 1), 3, "old", "EUR", "One-time"),
+                     (1, -2, D(2024, 1, 1), 101, "Salary", "EUR", "One-time"),
+                     (2, 6, D(2024, 1, 1), 3, "kept", "EUR", "One-time")])
+    s = shares(spark, [(1, 5, 0, 1, 1), (1, -2, 0, 9, 9), (2, 6, 0, 1, 1)])
+    feed = _feed(spark, [])
+    cats = spark.createDataFrame([(1, 1, "Home", [(3, "Rent")])], schemas.CATEGORY_FEED)
+    ledgers = spark.createDataFrame([(1,)], "ledger_id bigint")
+    new_t, new_s = sync.sync_ledger(t, s, feed, cats, ledgers)
+    assert sorted((r.ledger_id, r.transaction_id) for r in new_t.collect()) == [(1, -2), (2, 6)]
+    assert sorted((r.ledger_id, r.transaction_id) for r in new_s.collect()) == [(1, -2), (2, 6)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import cents
 from tallyspark.operators.asof import latest_on_or_before
+from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.ledger import K, ledger_lines
 from tallyspark.schemas import BASE_CURRENCY, RATE
 
@@ -61,9 +62,13 @@ def missing_rates(required: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def header_rates(txns: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Headers' keys with the rate that applies to them (NULL for EUR or unquoted)."""
+    """Headers' keys with the rate that applies to them (NULL for EUR or unquoted).
+
+    The resolved rates hold one row per distinct (currency, date), bounded by
+    the calendar; they are broadcast after a size check, so the headers are not
+    shuffled to meet them."""
     pairs = _needs_rate(txns).select("currency", "txn_date").distinct()
-    resolved = rates_as_of(pairs, quotes).select("currency", "txn_date", "rate")
+    resolved = broadcast_if_small(rates_as_of(pairs, quotes).select("currency", "txn_date", "rate"))
     return txns.select(*K, "currency", "txn_date").join(
         resolved, ["currency", "txn_date"], "left"
     )

@@ -19,6 +19,7 @@ from tallyspark import schemas
 from tallyspark.functions.classify import EXPENSE, INCOME, reconcile_flow
 from tallyspark.functions.money import cents, parse_amount
 from tallyspark.operators.latest import latest_by
+from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.income import local_id_base
 from tallyspark.plans.ledger import K
 
@@ -57,7 +58,7 @@ def latest_rates(quotes: DataFrame, as_of: dt.date) -> DataFrame:
 
 def value_at_latest_rate(debt: DataFrame, quotes: DataFrame, as_of: dt.date) -> DataFrame:
     """net x rate exactly; EUR at 1, unquoted currencies at 0."""
-    rates = latest_rates(quotes, as_of).select("currency", F.col("rate").alias("_rate"))
+    rates = broadcast_if_small(latest_rates(quotes, as_of).select("currency", F.col("rate").alias("_rate")))
     joined = debt.join(rates, "currency", "left")
     rate = F.when(F.col("currency") == F.lit(schemas.BASE_CURRENCY), F.lit(1).cast(schemas.RATE)).otherwise(
         F.col("_rate")

@@ -21,6 +21,7 @@ from tallyspark import schemas
 from tallyspark.functions.dates import iso_date, iso_timestamp
 from tallyspark.functions.money import parse_amount
 from tallyspark.operators.latest import latest_by
+from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.ledger import K
 from tallyspark.plans.taxonomy import subcategory_lookup
 
@@ -163,9 +164,9 @@ def apply_current_records(
     absent from the feed loses all its stored feed transactions.
     """
     if ledgers is None:
-        synced = synced_ledgers(current)
+        synced = broadcast_if_small(synced_ledgers(current))
     else:
-        synced = ledgers.select("ledger_id").distinct()
+        synced = broadcast_if_small(ledgers.select("ledger_id").distinct())
         current = current.join(synced, "ledger_id", "left_semi")
     records = live(current)
     headers = normalize_expenses(records, lookup)

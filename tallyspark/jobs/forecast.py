@@ -66,8 +66,8 @@ def expand_yearly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, ye
 
 def _flows(spark, data_dir, as_of, years):
     start, end = _horizon(as_of, years)
-    occ = plan.occurrences(_entries(spark, data_dir), start, end)
-    return plan.daily_flows(occ, Tables(spark, data_dir).subcategory_dim)
+    entries = plan.label_entries(_entries(spark, data_dir), Tables(spark, data_dir).subcategory_dim)
+    return plan.daily_flows(plan.occurrences(entries, start, end))
 
 
 def daily_flows(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:

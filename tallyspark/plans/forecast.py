@@ -62,12 +62,20 @@ def occurrences(entries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return recurrence.expand(entries, start, end)
 
 
-def daily_flows(occ: DataFrame, subcategories: DataFrame) -> DataFrame:
-    """Incomes, expenses and unpriced occurrences per ledger and day (forecast rule)."""
-    labelled = with_known_subcategory(occ, subcategories).withColumn("flow", forecast_flow())
-    counted = labelled.where(F.col("flow").isNotNull())
+def label_entries(entries: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Entries with their ``flow`` under the forecast rule; ignored entries dropped.
+
+    The label depends only on the entry, so it is decided before expansion and
+    the taxonomy join runs once per entry, not once per occurrence."""
+    labelled = with_known_subcategory(entries, subcategories).withColumn("flow", forecast_flow())
+    return labelled.where(F.col("flow").isNotNull()).drop("known_subcategory")
+
+
+def daily_flows(labelled_occ: DataFrame) -> DataFrame:
+    """Incomes, expenses and unpriced occurrences per ledger and day, from
+    occurrences of labelled entries."""
     value = F.coalesce(F.col("amount"), F.lit(0))
-    return counted.groupBy("ledger_id", "date").agg(
+    return labelled_occ.groupBy("ledger_id", "date").agg(
         F.sum(F.when(F.col("flow") == INCOME, value).otherwise(0)).cast(BASE_MONEY).alias("incomes"),
         F.sum(F.when(F.col("flow") == EXPENSE, value).otherwise(0)).cast(BASE_MONEY).alias("expenses"),
         F.sum(F.when(F.col("amount").isNull(), 1).otherwise(0)).cast("bigint").alias("n_unpriced"),
@@ -122,8 +130,8 @@ def forecast(
     """The daily forecast: one row per fact_balances ledger and day of the horizon."""
     horizon = forecast_horizon(fact_balances, as_of, years)
     end = horizon_end(as_of, check_years(years, MAX_YEARS))
-    occ = occurrences(recurring_entries(txns, shares), as_of, end)
-    flows = daily_flows(occ, subcategories)
+    entries = label_entries(recurring_entries(txns, shares), subcategories)
+    flows = daily_flows(occurrences(entries, as_of, end))
     return running_balance(fill_calendar(horizon, flows), as_of)
 
 
@@ -162,6 +170,7 @@ __all__ = [
     "forecast_horizon",
     "recurring_entries",
     "occurrences",
+    "label_entries",
     "daily_flows",
     "fill_calendar",
     "running_balance",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.classify import forecast_flow, reconcile_flow, report_flow
 from tallyspark.operators.latest import first_by
+from tallyspark.operators.sizing import broadcast_if_small
 
 K = ["ledger_id", "transaction_id"]
 
@@ -49,7 +50,7 @@ def classify_reconcile(txns: DataFrame) -> DataFrame:
 
 def classify_report(txns: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Headers with a known subcategory, labelled by the report rule."""
-    known = subcategories.select("subcategory_id")
+    known = broadcast_if_small(subcategories.select("subcategory_id"))
     return txns.join(known, "subcategory_id", "left_semi").select(
         *K, report_flow().alias("flow_type")
     )
@@ -57,7 +58,9 @@ def classify_report(txns: DataFrame, subcategories: DataFrame) -> DataFrame:
 
 def with_known_subcategory(df: DataFrame, subcategories: DataFrame) -> DataFrame:
     """Add boolean ``known_subcategory``: the id exists in the subcategory table."""
-    known = subcategories.select("subcategory_id", F.lit(True).alias("known_subcategory"))
+    known = broadcast_if_small(
+        subcategories.select("subcategory_id", F.lit(True).alias("known_subcategory"))
+    )
     return df.join(known, "subcategory_id", "left").withColumn(
         "known_subcategory", F.coalesce(F.col("known_subcategory"), F.lit(False))
     )

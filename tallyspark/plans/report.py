@@ -18,6 +18,7 @@ from tallyspark.functions.classify import EXPENSE, INCOME, report_flow
 from tallyspark.functions.dates import month_key, month_label
 from tallyspark.functions.money import euro_text, percent_tenths_text
 from tallyspark.operators.numbering import number_rows
+from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.ledger import K, paid_shares
 from tallyspark.schemas import BASE_MONEY
 
@@ -32,7 +33,7 @@ def report_lines(txns: DataFrame, shares: DataFrame, subcategories: DataFrame) -
         paid_shares(shares)
         .select(*K, "item_id", "base_amount")
         .join(headers, K, "inner")
-        .join(subcategories.select("subcategory_id", "subcategory"), "subcategory_id", "inner")
+        .join(broadcast_if_small(subcategories.select("subcategory_id", "subcategory")), "subcategory_id", "inner")
     )
     return lines.select(
         *K,

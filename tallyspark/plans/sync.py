@@ -83,7 +83,7 @@ def resolve_subcategory(feed: DataFrame, category_feed: DataFrame) -> DataFrame:
 def normalize_expenses(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Typed transaction headers from (live current) feed records."""
     named = records.withColumn("_name", F.col("category.name"))
-    joined = named.join(lookup.withColumnRenamed("name", "_name"), "_name", "left")
+    joined = named.join(broadcast_if_small(lookup.withColumnRenamed("name", "_name")), "_name", "left")
     interval = F.col("repeat_interval")
     return joined.select(
         "ledger_id",

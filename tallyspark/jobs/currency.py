@@ -39,6 +39,12 @@ def convert_to_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.convert_to_base(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
 
 
+def unpriced_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares normalisation cannot price, per ledger, currency and reason."""
+    t = Tables(spark, data_dir)
+    return plan.unpriced_shares(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
+
+
 def normalize_currency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set every share's base amount and store the shares table as a new version."""
     t = Tables(spark, data_dir)
@@ -103,3 +109,23 @@ NORMALIZE_CURRENCY_SQL = "WITH " + _PRICED + """
 SELECT ledger_id, transaction_id, item_id, user_id, amount,
        coalesce(new_base, base_amount) AS base_amount
 FROM priced"""
+
+UNPRICED_SHARES_SQL = "WITH " + _QUOTES + """,
+joined AS (
+  SELECT s.*, t.txn_date, t.currency, t.transaction_id IS NOT NULL AS has_header
+  FROM ledger_shares s
+  LEFT JOIN ledger_txns t ON t.ledger_id = s.ledger_id AND t.transaction_id = s.transaction_id
+),
+rated AS (
+  SELECT j.*, q.rate FROM joined j
+  ASOF LEFT JOIN quotes q ON q.currency = j.currency AND j.txn_date >= q.rate_date
+),
+reasons AS (
+  SELECT *, CASE WHEN NOT has_header THEN 'no header'
+                 WHEN amount IS NULL THEN 'no amount'
+                 WHEN txn_date IS NULL THEN 'no date'
+                 WHEN currency <> 'EUR' AND rate IS NULL THEN 'no quote' END AS reason
+  FROM rated
+)
+SELECT ledger_id, currency, reason, count(*) AS n_shares, count(base_amount) AS n_keeping_base
+FROM reasons WHERE reason IS NOT NULL GROUP BY ledger_id, currency, reason"""

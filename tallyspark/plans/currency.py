@@ -99,7 +99,39 @@ def normalize_currency(txns: DataFrame, shares: DataFrame, quotes: DataFrame) ->
     ).select(*shares.columns)
 
 
+UNPRICED_REASONS = ("no header", "no amount", "no date", "no quote")
+
+
+def unpriced_shares(txns: DataFrame, shares: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Shares that cannot be priced, counted per ledger, currency and first reason.
+
+    Reasons, checked in this order: the share has no header, no amount, its
+    header has no date, or its currency (not EUR) has no usable quote on or
+    before the date.  ``n_keeping_base`` counts those that keep a base amount
+    stored earlier.  Currency is NULL for shares without a header.
+    """
+    rated = header_rates(txns, quotes).withColumn("_has_header", F.lit(True))
+    lines = shares.join(rated, K, "left")
+    no_header, no_amount, no_date, no_quote = UNPRICED_REASONS
+    reason = (
+        F.when(F.col("_has_header").isNull(), F.lit(no_header))
+        .when(F.col("amount").isNull(), F.lit(no_amount))
+        .when(F.col("txn_date").isNull(), F.lit(no_date))
+        .when((F.col("currency") != F.lit(BASE_CURRENCY)) & F.col("rate").isNull(), F.lit(no_quote))
+    )
+    return (
+        lines.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .groupBy("ledger_id", "currency", "reason")
+        .agg(
+            F.count(F.lit(1)).alias("n_shares"),
+            F.count("base_amount").alias("n_keeping_base"),
+        )
+    )
+
+
 __all__ = [
+    "unpriced_shares",
     "usable_quotes",
     "required_rates",
     "rates_as_of",

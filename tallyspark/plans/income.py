@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.functions.dates import day_month_year
 from tallyspark.operators.numbering import id_buckets, number_rows
+from tallyspark.operators.sizing import broadcast_if_small
 
 # Typed income subcategories, chosen by id or by name.
 INCOME_SUBCATEGORIES = [
@@ -95,7 +96,7 @@ def allocate_ids(valid: DataFrame, txns: DataFrame) -> DataFrame:
     """``transaction_id = base - r`` for the r-th valid entry of a ledger by entry_id."""
     bucketed = valid.withColumn("_bucket", id_buckets(valid, "entry_id"))
     ranked = number_rows(bucketed, ["ledger_id"], "_bucket", [F.col("entry_id")], "_r").drop("_bucket")
-    base = local_id_base(txns)
+    base = broadcast_if_small(local_id_base(txns))
     joined = ranked.join(base, "ledger_id", "left")
     return joined.withColumn(
         "transaction_id", F.coalesce(F.col("id_base"), F.lit(0).cast("bigint")) - F.col("_r")

@@ -121,7 +121,7 @@ def stale_ids(txns: DataFrame, current: DataFrame) -> DataFrame:
     """Stored feed transactions of synced ledgers without a live current record."""
     candidates = (
         txns.where(F.col("transaction_id") >= 0)
-        .join(synced_ledgers(current), "ledger_id", "left_semi")
+        .join(broadcast_if_small(synced_ledgers(current)), "ledger_id", "left_semi")
         .select(*K)
     )
     status = current.select("ledger_id", F.col("id").alias("transaction_id"), "deleted")

@@ -106,6 +106,9 @@ def test_currency_worked_example(spark):
     assert out == {1: Decimal("12.34"), 2: Decimal("5.02"), 3: Decimal("5.08"), 4: None, 5: Decimal("7.00")}
     again = currency.normalize_currency(t, currency.normalize_currency(t, s, quotes), quotes)
     assert {r.transaction_id: r.base_amount for r in again.collect()} == out
+    unpriced = {(r.currency, r.reason): (r.n_shares, r.n_keeping_base)
+                for r in currency.unpriced_shares(t, s, quotes).collect()}
+    assert unpriced == {("USD", "no quote"): (1, 0), ("XXX", "no quote"): (1, 1)}
 
 
 def test_three_classification_rules(spark):

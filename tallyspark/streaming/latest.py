@@ -3,9 +3,11 @@
 A streaming aggregation keeps, per key, the record with the highest position
 (``max`` of ``struct(position, fields...)``) in Spark's fault-tolerant state
 store.  In update mode each micro-batch emits the keys whose record changed;
-``foreachBatch`` writes them into a ``batch_id`` partition of a *changes*
-dataset with dynamic partition overwrite, so replaying a batch after a restart
-rewrites the same partition instead of appending twice.  The final table is
+``foreachBatch`` appends them, tagged with their ``batch_id``, to a *changes*
+dataset.  A batch replayed after a restart recomputes the same rows from the
+same checkpointed state; appending them again cannot change a per-key
+maximum, so a replay has no effect on the result, and nothing written is
+ever deleted.  The final table is
 the per-key maximum over all change rows, which does not depend on batch
 boundaries or arrival order because ``max`` is associative and commutative.
 """
@@ -35,13 +37,12 @@ def latest_per_key(stream: DataFrame, keys: Sequence[str], position: Sequence[st
 
 
 def write_changes(path: str):
-    """A foreachBatch function storing each batch under its ``batch_id``, idempotently."""
+    """A foreachBatch function appending each batch's rows under its ``batch_id``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_id")
             .parquet(path)
         )
@@ -82,7 +83,7 @@ def read_latest(
     """The latest record per key over all stored changes (empty before any batch)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
-        changes = spark.read.schema(full).parquet(changes_path).drop("batch_id")
+        changes = spark.read.schema(full).parquet(changes_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return latest_by(changes, keys, position).select(*schema.fieldNames())
+    return latest_by(changes.drop("batch_id"), keys, position).select(*schema.fieldNames())

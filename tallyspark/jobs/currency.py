@@ -54,7 +54,7 @@ def normalize_currency(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 _QUOTES = """
 quotes AS (

@@ -133,7 +133,7 @@ def forecast_balances(
     return daily
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 # Occurrences are generated by stepping one period at a time (recursive CTE),
 # independently of the closed form used by the jobs.
 

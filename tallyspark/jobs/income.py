@@ -80,7 +80,7 @@ def record_income(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return posted
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 _PARSED = r"""
 trimmed AS (

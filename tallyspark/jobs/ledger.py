@@ -57,7 +57,7 @@ def write_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 LEDGER_LINES_SQL = """
 SELECT s.ledger_id, s.transaction_id, s.item_id, s.user_id, s.amount, s.base_amount,

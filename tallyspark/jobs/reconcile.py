@@ -104,7 +104,7 @@ def reconcile_ledgers(
     return gaps
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 _DEBT = """
 quotes AS (

@@ -92,7 +92,7 @@ def stream_latest_rates(
     return read_latest(spark, f"{work}/changes", LATEST_RATE, RATE_KEYS, ["rate_date", "rate"])
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 STREAM_SYNC_LEDGER_SQL = SYNC_LEDGER_SQL
 """After the whole feed has streamed in, the headers equal the batch sync's."""

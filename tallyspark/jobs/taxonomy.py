@@ -50,7 +50,7 @@ def sync_subcategories(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_version(spark, root, version, "subcategory_dim", schemas.SUBCATEGORY_DIM)
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------
+# DuckDB SQL stating what each job returns, used by the tests -----------------
 
 GROUPS_DIM_SQL = """
 SELECT ledger_id, id AS group_id, name AS group_name FROM (

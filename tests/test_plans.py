@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 PURE = [
     (m, n) for m in (ledger, forecast, income, taxonomy, sync, currency, reconcile, report)

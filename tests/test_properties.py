@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyspark.jobs.forecast import AS_OF
 from tallyspark.plans import currency, forecast, report, sync
 from tallyspark.sources.tables import Tables
-from tests.oracle import data_dir, normalized
+from tests.sql_check import data_dir, normalized
 
 
 def _t(spark):

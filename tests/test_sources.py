@@ -5,7 +5,7 @@ import tempfile
 from contextlib import redirect_stdout
 
 from tallyspark.sources.tables import Tables, read_expense_json, read_table
-from tests.oracle import data_dir, normalized
+from tests.sql_check import data_dir, normalized
 
 
 def test_expense_feed_json_round_trip(spark):

@@ -12,7 +12,7 @@ from tallyspark import schemas
 from tallyspark.jobs import report
 from tallyspark.sources.store import VersionWriter, export_run, is_committed, read_export, read_version
 from tallyspark.sources.tables import Tables
-from tests.oracle import data_dir, normalized
+from tests.sql_check import data_dir, normalized
 
 
 def test_uncommitted_version_is_not_read(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.jobs import streams
 from tallyspark.jobs.sync import SYNC_LEDGER_SQL
 from tallyspark.jobs.streams import STREAM_LATEST_RATES_SQL
-from tests.oracle import assert_same, data_dir
+from tests.sql_check import assert_same, data_dir
 
 
 def _land(spark, df, folder, parts, order_col):

@@ -1,15 +1,17 @@
 """Broadcast a join side only after checking its size.
 
 A side that is small by nature (one row per currency, per calendar day, per
-ledger) is materialised once with ``checkpoint()`` into the shared checkpoint
-folder, counted, and broadcast only when it has at most ``max_rows`` rows;
-otherwise it is returned as is and Spark plans a shuffle join (with adaptive
-skew handling).  Checkpointing also means the side is computed once, not once
-for the count and again for the join.
+ledger) is computed once and stored as Parquet in the shared checkpoint
+folder, which also cuts its lineage.  The stored copy is counted (from file
+footers) and hinted for broadcast only when it has at most ``max_rows`` rows;
+otherwise it is returned as is and Spark plans a shuffle join, with adaptive
+skew handling.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` materialised, hinted for broadcast when it has at most ``max_rows`` rows."""
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    """``df`` stored once, hinted for broadcast when it has at most ``max_rows`` rows."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tallyspark/_small/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

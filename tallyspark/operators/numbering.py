@@ -2,11 +2,11 @@
 
 A plain ``row_number()`` window over a ledger sends the whole ledger to one
 task; a ledger holding a large share of all rows would then bottleneck the job.
-Here each group is cut into *buckets* by a column that is monotone in the
-wanted order (a date, or an id range).  Level one counts rows per
-(group, bucket) - a partial aggregation - and turns the counts into running
-offsets with a window over each group's buckets, which is small.  Level two
-numbers rows within (group, bucket).  The row number is offset + local number.
+Here each group is cut into *buckets* by columns that are monotone in the
+wanted order (a date, then an id range sized from the data).  Rows are
+numbered within (group, bucket); the bucket sizes become running offsets with
+a window over each group's buckets, which has one row per bucket.  The row
+number is offset + local number.
 """
 
 from __future__ import annotations
@@ -22,16 +22,16 @@ TARGET_BUCKET_ROWS = 1 << 16
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
-    bucket_col: str,
+    buckets: Sequence[tuple[Column, bool]],
     order: Sequence[Column],
     name: str,
-    bucket_descending: bool = False,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per ``group_cols`` in the order (bucket, *order).
+    """Add ``name`` = 1, 2, ... per ``group_cols`` in the order (buckets, *order).
 
-    ``bucket_col`` must be non-NULL and non-decreasing (non-increasing with
-    ``bucket_descending``) along the wanted order, and ``order`` must be a total
-    order within a bucket for the numbers to be deterministic.
+    ``buckets`` are (expression, descending) pairs, coarsest first; together
+    they must be monotone along the wanted order (rows of an earlier bucket
+    come first).  ``order`` must be a total order within a bucket for the
+    numbers to be deterministic.
 
     Rows are numbered within (group, bucket); the bucket sizes are read back
     from those numbers, turned into running offsets over each group's buckets,
@@ -39,14 +39,15 @@ def number_rows(
     partitioned by (group, bucket), so the rows are shuffled only once.
     """
     group_cols = list(group_cols)
-    keys = group_cols + [bucket_col]
-    local = df.withColumn(
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    keys = group_cols + names
+    staged = df.select("*", *[expr.alias(n) for (expr, _), n in zip(buckets, names)])
+    local = staged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
     sizes = local.groupBy(*keys).agg(F.max("_local").alias("_n"))
-    bucket = F.col(bucket_col)
-    bucket_order = bucket.desc() if bucket_descending else bucket.asc()
-    before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(
+    bucket_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(buckets, names)]
+    before = Window.partitionBy(*group_cols).orderBy(*bucket_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -58,16 +59,20 @@ def number_rows(
 
 def id_buckets(df: DataFrame, id_col: str, target_rows: int = TARGET_BUCKET_ROWS) -> Column:
     """A bucket column for a numeric id: ``(id - min) div width``, with the width
-    chosen from the data so that a bucket holds about ``target_rows`` rows when
-    ids are spread evenly.  Uses scalar subqueries, not a join."""
+    chosen from ``df`` so that a bucket holds about ``target_rows`` rows when
+    ids are spread evenly, however the rows fall into groups.  Uses scalar
+    subqueries, not a join; apply it to ``df`` or to a frame with the same ids.
+    Arithmetic is exact on the full 64-bit range; NULL ids form bucket -1."""
+    exact = "decimal(38,0)"
     stats = df.agg(
-        F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(id_col).alias("n")
+        F.min(F.col(id_col).cast(exact)).alias("lo"),
+        F.max(F.col(id_col).cast(exact)).alias("hi"),
+        F.count(id_col).alias("n"),
     )
-    lo = stats.select("lo").scalar()
-    width = stats.select(
-        F.greatest(
-            F.lit(1),
-            F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(target_rows) / F.greatest(F.col("n"), F.lit(1))),
-        ).cast("bigint")
-    ).scalar()
-    return F.floor((F.col(id_col) - lo) / width).cast("bigint")
+    span = F.col("hi") - F.col("lo") + 1
+    width = F.greatest(
+        F.lit(1), F.ceil(span * F.lit(target_rows) / F.greatest(F.col("n"), F.lit(1)))
+    ).cast(exact)
+    params = stats.select(F.struct(F.col("lo").alias("lo"), width.alias("width"))).scalar()
+    bucket = F.floor((F.col(id_col).cast(exact) - params["lo"]) / params["width"]).cast("bigint")
+    return F.coalesce(bucket, F.lit(-1).cast("bigint"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.classify import EXPENSE, INCOME, report_flow
 from tallyspark.functions.dates import month_key, month_label
 from tallyspark.functions.money import euro_text, percent_tenths_text
-from tallyspark.operators.numbering import number_rows
+from tallyspark.operators.numbering import id_buckets, number_rows
 from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.ledger import K, paid_shares
 from tallyspark.schemas import BASE_MONEY
@@ -164,16 +164,16 @@ def fold_small_slices(spend: DataFrame, threshold: str = FOLD_THRESHOLD) -> Data
 
 def statement(lines: DataFrame) -> DataFrame:
     """Each ledger's lines newest first, numbered 1, 2, ... by date descending,
-    then transaction and item id.  Numbered per (ledger, day) and offset by the
-    counts of later days, so no task holds a whole ledger."""
+    then transaction and item id.  Numbered per (ledger, day, transaction-id
+    range) and offset by the sizes of the earlier buckets, so no task holds a
+    whole ledger, nor a whole busy day of one."""
     undated_last = F.coalesce(F.col("txn_date"), F.lit("0001-01-01").cast("date"))
     numbered = number_rows(
-        lines.withColumn("_day", undated_last),
+        lines,
         ["ledger_id"],
-        "_day",
+        [(undated_last, True), (id_buckets(lines, "transaction_id"), False)],
         [F.col("transaction_id").asc(), F.col("item_id").asc()],
         "line_no",
-        bucket_descending=True,
     )
     return numbered.select(
         "ledger_id", "line_no", "transaction_id", "item_id", "txn_date",

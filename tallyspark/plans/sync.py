@@ -60,19 +60,18 @@ def live_expenses(feed: DataFrame) -> DataFrame:
 def feed_page(feed: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
     """Records ``offset+1 .. offset+limit`` of each ledger in delivery order.
 
-    A dense rank over feed_pos counts verbatim copies once; the rank filter
-    lets Spark cut each ledger to ``limit + offset`` rows in every task before
-    the shuffle, so a busy ledger never reaches one task whole.
+    Verbatim copies are dropped first (a partial aggregation, so even a
+    record delivered very many times is reduced in every task); the rank
+    filter then lets Spark cut each ledger to ``limit + offset`` rows in every
+    task before the shuffle, so a busy ledger never reaches one task whole.
     """
+    records = feed.select(
+        "ledger_id", "feed_pos", "id", F.col("deleted_at").isNotNull().alias("deleted")
+    ).dropDuplicates(["ledger_id", "feed_pos"])
     w = Window.partitionBy("ledger_id").orderBy("feed_pos")
-    ranked = feed.select(
-        "ledger_id", "feed_pos", "id", F.col("deleted_at").isNotNull().alias("deleted"),
-        F.dense_rank().over(w).alias("rank"),
-    )
+    ranked = records.withColumn("rank", F.row_number().over(w))
     page = ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
-    return page.dropDuplicates(["ledger_id", "feed_pos"]).select(
-        "ledger_id", "feed_pos", "id", F.col("rank").cast("int").alias("rank"), "deleted"
-    )
+    return page.select("ledger_id", "feed_pos", "id", F.col("rank").cast("int").alias("rank"), "deleted")
 
 
 def resolve_subcategory(feed: DataFrame, category_feed: DataFrame) -> DataFrame:

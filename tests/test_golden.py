@@ -274,3 +274,13 @@ def test_named_ledger_with_empty_feed_loses_feed_rows(spark):
     new_t, new_s = sync.sync_ledger(t, s, feed, cats, ledgers)
     assert sorted((r.ledger_id, r.transaction_id) for r in new_t.collect()) == [(1, -2), (2, 6)]
     assert sorted((r.ledger_id, r.transaction_id) for r in new_s.collect()) == [(1, -2), (2, 6)]
+
+
+def test_numbering_with_extreme_ids(spark):
+    from tallyspark.operators.numbering import id_buckets, number_rows
+
+    ids = [-(2**63), -5, 0, 7, 2**63 - 1, None]
+    df = spark.createDataFrame([(1, i) for i in ids], "g bigint, id bigint")
+    out = number_rows(df, ["g"], [(id_buckets(df, "id", target_rows=2), False)], [F.col("id").asc_nulls_first()], "n")
+    got = [(r.id, r.n) for r in out.orderBy("n").collect()]
+    assert got == [(None, 1), (-(2**63), 2), (-5, 3), (0, 4), (7, 5), (2**63 - 1, 6)]

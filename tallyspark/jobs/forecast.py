@@ -80,6 +80,13 @@ def fill_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, ye
     return filled.drop("opening_balance")
 
 
+def unpriced_entries(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Recurring entries the forecast counts but cannot price, with their occurrences."""
+    start, end = _horizon(as_of, years)
+    entries = plan.label_entries(_entries(spark, data_dir), Tables(spark, data_dir).subcategory_dim)
+    return plan.unpriced_entries(entries, start, end)
+
+
 def _daily(spark, data_dir, as_of, years):
     t = Tables(spark, data_dir)
     return plan.forecast(t.ledger_txns, t.ledger_shares, t.subcategory_dim, t.fact_balances, as_of, years)
@@ -265,3 +272,9 @@ FROM (
 FORECAST_ANNIVERSARIES_SQL = "WITH RECURSIVE " + _balances_sql("2025-06-30", "2028-06-30") + """
 SELECT ledger_id, date, balance FROM daily
 WHERE date = DATE '2025-06-30' OR (month(date) = 6 AND day(date) = 30)"""
+
+UNPRICED_ENTRIES_SQL = "WITH RECURSIVE " + _flows_sql("2025-06-30", "2028-06-30") + """
+SELECT ledger_id, transaction_id, interval, subcategory_id, flow,
+       count(*) AS n_occurrences, min(date) AS first_date, max(date) AS last_date
+FROM labelled WHERE flow IS NOT NULL AND amount IS NULL
+GROUP BY ledger_id, transaction_id, interval, subcategory_id, flow"""

@@ -135,6 +135,18 @@ def forecast(
     return running_balance(fill_calendar(horizon, flows), as_of)
 
 
+def unpriced_entries(entries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Labelled entries without an EUR amount that occur inside the horizon:
+    how often, first and last date.  These are the occurrences counted in a
+    day's ``n_unpriced`` and left out of its sums."""
+    occ = occurrences(entries.where(F.col("amount").isNull()), start, end)
+    return occ.groupBy(*K, "interval", "subcategory_id", "flow").agg(
+        F.count(F.lit(1)).alias("n_occurrences"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
 def forecast_checkpoints(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """First day, every 1st of a month and last day, as a union that keeps both
     rows when the first or last day is a 1st."""
@@ -175,6 +187,7 @@ __all__ = [
     "fill_calendar",
     "running_balance",
     "forecast",
+    "unpriced_entries",
     "forecast_checkpoints",
     "forecast_anniversaries",
     "calendar_spine",

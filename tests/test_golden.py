@@ -284,3 +284,17 @@ def test_numbering_with_extreme_ids(spark):
     out = number_rows(df, ["g"], [(id_buckets(df, "id", target_rows=2), False)], [F.col("id").asc_nulls_first()], "n")
     got = [(r.id, r.n) for r in out.orderBy("n").collect()]
     assert got == [(None, 1), (-(2**63), 2), (-5, 3), (0, 4), (7, 5), (2**63 - 1, 6)]
+
+
+def test_unpriced_entries_are_listed_with_occurrences(spark):
+    t = txns(spark, [
+        (1, 1, D(2024, 1, 1), 1, "Gym", "USD", "weekly"),
+        (1, 2, D(2024, 1, 1), 1, "Rent", "EUR", "monthly"),
+        (1, 3, D(2024, 1, 1), None, "Odd", "USD", "monthly"),
+    ])
+    s = shares(spark, [(1, 1, 0, 10, None), (1, 2, 0, 500, 500), (1, 3, 0, 5, None)])
+    subs = subcategories(spark, [(1, "Sport")])
+    entries = forecast.label_entries(forecast.recurring_entries(t, s), subs)
+    got = [(r.transaction_id, r.n_occurrences, r.first_date, r.last_date)
+           for r in forecast.unpriced_entries(entries, D(2024, 1, 1), D(2024, 1, 31)).collect()]
+    assert got == [(1, 5, D(2024, 1, 1), D(2024, 1, 29))]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark import schemas
@@ -12,7 +13,7 @@ from tallyspark.plans import currency, taxonomy
 from tallyspark.plans import reconcile as plan
 from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import VersionWriter
-from tallyspark.sources.tables import Tables
+from tallyspark.sources.tables import Tables, table_path
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -79,17 +80,17 @@ def run_reconcile(
     """Reconcile every ledger and book its gap, as one new ledger version.
 
     The version holds the gaps, the booked adjustments, the headers and shares
-    with the adjustments appended, and the subcategory table with 99 and 106
-    seeded.  Returns (gaps, version path).
+    with the adjustments appended (only the new rows are written), and the
+    subcategory table with 99 and 106 seeded.  Returns (gaps, version path).
     """
     t = Tables(spark, data_dir)
     writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
     gaps = writer.write("reconcile_gaps", _gaps(t, as_of), GAPS)
     booked = writer.write("adjustments", plan.post_adjustment(gaps, t.ledger_txns, as_of), ADJUSTMENT)
-    writer.write("ledger_txns", t.ledger_txns.unionByName(schemas.conform(booked, schemas.LEDGER_TXNS)),
-                 schemas.LEDGER_TXNS)
-    shares = schemas.conform(booked.withColumn("item_id", booked["transaction_id"] * 0), schemas.LEDGER_SHARES)
-    writer.write("ledger_shares", t.ledger_shares.unionByName(shares), schemas.LEDGER_SHARES)
+    writer.append("ledger_txns", schemas.conform(booked, schemas.LEDGER_TXNS), schemas.LEDGER_TXNS,
+                  [table_path(data_dir, "ledger_txns")])
+    shares = schemas.conform(booked.withColumn("item_id", F.lit(0).cast("bigint")), schemas.LEDGER_SHARES)
+    writer.append("ledger_shares", shares, schemas.LEDGER_SHARES, [table_path(data_dir, "ledger_shares")])
     adjustment_ids = [i for i, _ in plan.ADJUSTMENTS.values()]
     writer.write("subcategory_dim", taxonomy.seed_subcategories(t.subcategory_dim, adjustment_ids),
                  schemas.SUBCATEGORY_DIM)

@@ -2,11 +2,15 @@
 
 Parquet has no MERGE or DELETE, and a job must never overwrite the input it is
 reading.  Each new state of the ledger is therefore written as a *version*: a
-folder holding one sub-folder per table plus a ``_committed`` marker that is
-written only after every table of the version has been written successfully.
-A reader opens a named version and refuses one without the marker, so an
-interrupted write leaves the previous version as the current one.  Choosing
-which version is current is left to the caller.
+folder holding one sub-folder per written table plus a ``_committed`` marker,
+written only after every table of the version has been written successfully,
+that names the folders ("parts") making up each table.  A table rewritten by
+the version has one part; a table the version only appends to lists the
+earlier state's parts followed by the new rows, so posting a few rows never
+copies the whole table.  Parts are never modified once written.  A reader opens
+a named version and refuses one without the marker, so an interrupted write
+leaves the previous version as the current one.  Choosing which version is
+current is left to the caller.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_committed"
+MARKER_SCHEMA = "version string, tables map<string, array<string>>"
 
 
 def version_path(root: str, version: str) -> str:
@@ -24,9 +29,12 @@ def version_path(root: str, version: str) -> str:
 class VersionWriter:
     """Writes the tables of one new version, then commits it.
 
-    ``write`` stores a table with its typed schema (created even when empty) and
-    returns the stored copy, so later tables of the same version can be built
-    from it without recomputing its lineage.  ``commit`` writes the marker; a
+    ``write`` stores a full table with its typed schema (created even when
+    empty); ``append`` stores only new rows and lists them after the parts of
+    an earlier state of the table, so appending costs as much as the new rows,
+    not the whole table.  Both return the version's table as stored, so later
+    tables of the same version can be built from it without recomputing its
+    lineage.  ``commit`` writes the marker naming every table's parts; a
     version without it was interrupted and is never read.
     """
 
@@ -35,21 +43,29 @@ class VersionWriter:
         self.root = root
         self.version = version
         self.path = version_path(root, version)
-        self.tables: dict[str, object] = {}
+        self.parts: dict[str, list[str]] = {}
 
-    def write(self, name: str, df: DataFrame, schema) -> DataFrame:
+    def _store(self, name: str, df: DataFrame, schema) -> str:
         from tallyspark.schemas import conform
 
-        if name in self.tables:
+        if name in self.parts:
             raise ValueError(f"table {name} already written in version {self.version}")
-        conform(df, schema).write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        self.tables[name] = schema
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        target = f"{self.path}/{name}"
+        conform(df, schema).write.mode("errorifexists").parquet(target)
+        return target
+
+    def write(self, name: str, df: DataFrame, schema) -> DataFrame:
+        self.parts[name] = [self._store(name, df, schema)]
+        return self.spark.read.schema(schema).parquet(*self.parts[name])
+
+    def append(self, name: str, df: DataFrame, schema, base_parts: list[str]) -> DataFrame:
+        """Store ``df`` as new rows of table ``name`` on top of ``base_parts``
+        (immutable folders holding the earlier state of the table)."""
+        self.parts[name] = list(base_parts) + [self._store(name, df, schema)]
+        return self.spark.read.schema(schema).parquet(*self.parts[name])
 
     def commit(self) -> str:
-        marker = self.spark.createDataFrame(
-            [(self.version, sorted(self.tables))], "version string, tables array<string>"
-        )
+        marker = self.spark.createDataFrame([(self.version, self.parts)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT_MARKER}")
         return self.path
 
@@ -67,21 +83,29 @@ def write_version(
     return writer.commit()
 
 
+def _marker(spark: SparkSession, root: str, version: str):
+    path = f"{version_path(root, version)}/{COMMIT_MARKER}"
+    rows = spark.read.schema(MARKER_SCHEMA).json(path).take(1)
+    return rows[0] if rows else None
+
+
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     try:
-        spark.read.json(f"{version_path(root, version)}/{COMMIT_MARKER}").take(1)
+        return _marker(spark, root, version) is not None
     except Exception:
         return False
-    return True
 
 
-def read_version(
-    spark: SparkSession, root: str, version: str, name: str, schema
-) -> DataFrame:
-    """Read table ``name`` of a committed version."""
+def table_parts(spark: SparkSession, root: str, version: str, name: str) -> list[str]:
+    """The folders holding table ``name`` of a committed version."""
     if not is_committed(spark, root, version):
         raise FileNotFoundError(f"version {version} under {root} is not committed")
-    return spark.read.schema(schema).parquet(f"{version_path(root, version)}/{name}")
+    return list(_marker(spark, root, version).tables[name])
+
+
+def read_version(spark: SparkSession, root: str, version: str, name: str, schema) -> DataFrame:
+    """Read table ``name`` of a committed version."""
+    return spark.read.schema(schema).parquet(*table_parts(spark, root, version, name))
 
 
 def export_run(df: DataFrame, path: str, run_date, fmt: str = "parquet") -> None:

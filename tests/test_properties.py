@@ -78,3 +78,24 @@ def test_one_ledgers_report_ignores_other_ledgers(spark):
     full = report.monthly_report(report.monthly_cells(report.report_lines(t.ledger_txns, t.ledger_shares, t.subcategory_dim)))
     alone = report.monthly_report(report.monthly_cells(report.report_lines(only(t.ledger_txns), only(t.ledger_shares), t.subcategory_dim)))
     assert normalized(only(full).collect()) == normalized(alone.collect())
+
+
+def test_second_reconciliation_books_nothing(spark, out_dir):
+    from tallyspark import schemas
+    from tallyspark.jobs import reconcile as reconcile_job
+    from tallyspark.plans import reconcile as reconcile_plan
+    from tallyspark.session import ledger_root
+    from tallyspark.sources.store import read_version
+
+    folder = data_dir("odd")
+    gaps, path = reconcile_job.run_reconcile(spark, folder, out_dir=out_dir)
+    assert gaps.where("gap <> 0").count() > 0
+    root, version = ledger_root(spark, out_dir), path.rstrip("/").rsplit("/", 1)[1]
+    txns = read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
+    shares = read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
+    t = Tables(spark, folder)
+    again = reconcile_plan.reconcile(txns, shares, t.friend_feed, currency.usable_quotes(t.fx_feed),
+                                     t.fact_balances, reconcile_job.AS_OF)
+    assert {r.gap for r in again.collect()} == {Decimal("0.00")}
+    assert reconcile_plan.post_adjustment(again, txns, reconcile_job.AS_OF).count() == 0
+    assert txns.count() == t.ledger_txns.count() + gaps.where("gap <> 0").count()

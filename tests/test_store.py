@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.jobs import report
-from tallyspark.sources.store import VersionWriter, export_run, is_committed, read_export, read_version
+from tallyspark.sources.store import VersionWriter, export_run, is_committed, read_export, read_version, table_parts
 from tallyspark.sources.tables import Tables
 from tests.sql_check import data_dir, normalized
 
@@ -45,3 +45,22 @@ def test_export_replaces_only_its_run_date(spark, fmt):
     back = read_export(spark, path, report.MONTHLY_REPORT_SCHEMA, fmt)
     got = sorted((r.run_date, r.ledger_id) for r in back.collect())
     assert got == [(dt.date(2024, 1, 31), 3), (dt.date(2024, 2, 29), 2)]
+
+
+def test_append_writes_only_new_rows(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    txns = Tables(spark, data_dir("sf0.001")).ledger_txns
+    first = VersionWriter(spark, root, "v1")
+    first.write("ledger_txns", txns, schemas.LEDGER_TXNS)
+    first.commit()
+    extra = txns.limit(2).withColumn("transaction_id", F.col("transaction_id") * -1 - 10**9)
+    second = VersionWriter(spark, root, "v2")
+    base = table_parts(spark, root, "v1", "ledger_txns")
+    second.append("ledger_txns", extra, schemas.LEDGER_TXNS, base)
+    second.commit()
+    assert table_parts(spark, root, "v2", "ledger_txns") == base + [f"{root}/v2/ledger_txns"]
+    own = spark.read.parquet(f"{root}/v2/ledger_txns")
+    assert own.count() == 2
+    both = read_version(spark, root, "v2", "ledger_txns", schemas.LEDGER_TXNS)
+    assert normalized(both.collect()) == normalized(txns.unionByName(extra).collect())
+    assert read_version(spark, root, "v1", "ledger_txns", schemas.LEDGER_TXNS).count() == txns.count()

@@ -18,23 +18,27 @@ def ingest_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-EUR (currency, date) pairs of the joined lines that need a rate, with their line counts."""
     t = Tables(spark, data_dir)
     return plan.required_rates(ledger_lines(t.ledger_txns, t.ledger_shares))
 
 
 def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each needed (currency, date), the latest usable quote on or before the date, if any."""
     t = Tables(spark, data_dir)
     required = plan.required_rates(ledger_lines(t.ledger_txns, t.ledger_shares))
     return plan.rates_as_of(required, plan.usable_quotes(t.fx_feed))
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Needed (currency, date) pairs with no usable quote on or before the date."""
     t = Tables(spark, data_dir)
     required = plan.required_rates(ledger_lines(t.ledger_txns, t.ledger_shares))
     return plan.missing_rates(required, plan.usable_quotes(t.fx_feed))
 
 
 def convert_to_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each share with a header, valued in EUR at its date's rate, without touching stored values."""
     t = Tables(spark, data_dir)
     return plan.convert_to_base(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
 

@@ -28,6 +28,7 @@ def _entries(spark, data_dir):
 
 
 def recurring_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring stored transactions as forecast entries: anchor, interval, subcategory, first share's amount."""
     return _entries(spark, data_dir)
 
 
@@ -37,6 +38,7 @@ def forecast_horizon(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
 
 
 def calendar_spine(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """One row per ledger with a real balance and day of the forecast horizon."""
     start, end = _horizon(as_of, years)
     return recurrence.calendar_spine(Tables(spark, data_dir).fact_balances, start, end)
 
@@ -49,18 +51,22 @@ def _expand(spark, data_dir, interval, as_of, years):
 
 
 def expand_weekly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Occurrences of weekly entries inside the horizon."""
     return _expand(spark, data_dir, "weekly", as_of, years)
 
 
 def expand_fortnightly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Occurrences of fortnightly entries inside the horizon."""
     return _expand(spark, data_dir, "fortnightly", as_of, years)
 
 
 def expand_monthly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Occurrences of monthly entries inside the horizon, sticking at the 28th once a month is short."""
     return _expand(spark, data_dir, "monthly", as_of, years)
 
 
 def expand_yearly(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Occurrences of yearly entries inside the horizon; a 29 February anchor falls on 28 February."""
     return _expand(spark, data_dir, "yearly", as_of, years)
 
 
@@ -71,10 +77,12 @@ def _flows(spark, data_dir, as_of, years):
 
 
 def daily_flows(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Forecast incomes, expenses and unpriced occurrences per ledger and day."""
     return _flows(spark, data_dir, as_of, years)
 
 
 def fill_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """Daily flows on each ledger's full forecast calendar, empty days as zero."""
     horizon = plan.forecast_horizon(Tables(spark, data_dir).fact_balances, as_of, years)
     filled = plan.fill_calendar(horizon, _flows(spark, data_dir, as_of, years))
     return filled.drop("opening_balance")
@@ -95,11 +103,13 @@ def _daily(spark, data_dir, as_of, years):
 def forecast_checkpoints(
     spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 7, 1), years: int = YEARS
 ) -> DataFrame:
+    """The forecast balance on its first day, every 1st of a month and its last day."""
     start, end = _horizon(as_of, years)
     return plan.forecast_checkpoints(_daily(spark, data_dir, as_of, years), start, end)
 
 
 def forecast_anniversaries(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """The forecast balance on the start day and on each yearly anniversary."""
     return plan.forecast_anniversaries(_daily(spark, data_dir, as_of, years), as_of)
 
 

@@ -44,14 +44,17 @@ def _parsed(spark, data_dir):
 
 
 def validate_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed income entries that pass every check, in typed form."""
     return plan.valid_income(_parsed(spark, data_dir)).select(*VALID_COLUMNS)
 
 
 def reject_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed income entries that fail a check, with every failed field."""
     return plan.rejected_income(_parsed(spark, data_dir))
 
 
 def allocate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative transaction ids for the valid income entries, below every stored id of their ledger."""
     valid = plan.valid_income(_parsed(spark, data_dir))
     ids = plan.allocate_ids(valid, Tables(spark, data_dir).ledger_txns)
     return ids.select("ledger_id", "entry_id", "transaction_id")

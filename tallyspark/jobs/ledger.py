@@ -13,38 +13,46 @@ from tallyspark.sources.tables import Tables
 
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shares joined to their transaction headers."""
     t = Tables(spark, data_dir)
     return plan.ledger_lines(t.ledger_txns, t.ledger_shares)
 
 
 def orphan_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shares whose transaction header is missing."""
     t = Tables(spark, data_dir)
     return plan.orphan_shares(t.ledger_txns, t.ledger_shares)
 
 
 def headers_without_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transaction headers that have no shares."""
     t = Tables(spark, data_dir)
     return plan.headers_without_shares(t.ledger_txns, t.ledger_shares)
 
 
 def paid_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shares with a positive amount (payers only)."""
     return plan.paid_shares(Tables(spark, data_dir).ledger_shares)
 
 
 def first_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first share (lowest item id) of each stored transaction, as the forecast uses it."""
     return plan.first_share(Tables(spark, data_dir).ledger_shares)
 
 
 def classify_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored header labelled by the reconciliation rule."""
     return plan.classify_reconcile(Tables(spark, data_dir).ledger_txns)
 
 
 def classify_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored headers with a known subcategory, labelled by the report rule."""
     t = Tables(spark, data_dir)
     return plan.classify_report(t.ledger_txns, t.subcategory_dim)
 
 
 def classify_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored header labelled by the forecast rule."""
     t = Tables(spark, data_dir)
     return plan.classify_forecast(t.ledger_txns, t.subcategory_dim)
 

@@ -35,30 +35,36 @@ ADJUSTMENT = T.StructType(
 
 
 def ingest_friend_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One signed balance row per entry of each friend's latest record."""
     return plan.friend_balances(Tables(spark, data_dir).friend_feed)
 
 
 def debt_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend balances netted per ledger and currency into owes, owed and net."""
     return plan.debt_by_currency(plan.friend_balances(Tables(spark, data_dir).friend_feed))
 
 
 def value_at_latest_rate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Net friend debt per ledger and currency valued in EUR at the latest known rate."""
     t = Tables(spark, data_dir)
     debt = plan.debt_by_currency(plan.friend_balances(t.friend_feed))
     return plan.value_at_latest_rate(debt, currency.usable_quotes(t.fx_feed), as_of)
 
 
 def net_debt(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Total friend debt in EUR per ledger; positive means the owner owes."""
     t = Tables(spark, data_dir)
     return plan.net_debt(t.friend_feed, currency.usable_quotes(t.fx_feed), as_of)
 
 
 def shares_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of headers that reconciliation counts as income or expense, labelled."""
     t = Tables(spark, data_dir)
     return plan.shares_of_type(t.ledger_txns, t.ledger_shares)
 
 
 def income_expense_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded EUR income and expenses per ledger under the reconciliation rule."""
     t = Tables(spark, data_dir)
     return plan.income_expense_totals(t.ledger_txns, t.ledger_shares)
 
@@ -70,6 +76,7 @@ def _gaps(t: Tables, as_of):
 
 
 def post_adjustment(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The one-time EUR adjustment that books each ledger's non-zero reconciliation gap."""
     t = Tables(spark, data_dir)
     return plan.post_adjustment(_gaps(t, as_of), t.ledger_txns, as_of)
 

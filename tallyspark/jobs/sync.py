@@ -9,7 +9,7 @@ from tallyspark import schemas
 from tallyspark.plans import sync as plan
 from tallyspark.plans.taxonomy import subcategory_lookup
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import VersionWriter, read_version, write_version
+from tallyspark.sources.store import VersionWriter, read_version
 from tallyspark.sources.tables import Tables
 
 CURRENT_COLUMNS = [
@@ -29,55 +29,69 @@ def current_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed expense records that are not soft-deleted, each copy counted once."""
     return plan.live_expenses(Tables(spark, data_dir).expense_feed)
 
 
 def feed_page(spark: SparkSession, data_dir: str, limit: int = 50, offset: int = 0) -> DataFrame:
+    """The first records of each ledger's expense feed in delivery order, one page."""
     return plan.feed_page(Tables(spark, data_dir).expense_feed, limit, offset)
 
 
 def resolve_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subcategory id for each subcategory name used in the expense feed."""
     t = Tables(spark, data_dir)
     return plan.resolve_subcategory(t.expense_feed, t.category_feed)
 
 
 def normalize_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transaction headers from the live current expense records."""
     t = Tables(spark, data_dir)
     return plan.normalize_expenses(plan.live(_current(spark, data_dir)), subcategory_lookup(t.category_feed))
 
 
 def explode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One share per participant of each live current expense record."""
     return plan.explode_shares(plan.live(_current(spark, data_dir)))
 
 
 def stale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored feed transactions of synced ledgers that the feed no longer holds as live."""
     return plan.stale_ids(Tables(spark, data_dir).ledger_txns, _current(spark, data_dir))
 
 
-def _store(spark, out_dir, txns, shares):
-    root, version = ledger_root(spark, out_dir), new_version_id()
-    write_version(spark, root, version, {
-        "ledger_txns": (txns, schemas.LEDGER_TXNS),
-        "ledger_shares": (shares, schemas.LEDGER_SHARES),
-    })
-    return root, version
+STALE = T.StructType(
+    [
+        T.StructField("ledger_id", T.LongType()),
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def propagate_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stale headers removed with their shares; both stored as a new version.
-    Returns the shares."""
+    """Stale headers removed with their shares, stored as one new version with
+    the stale ids (computed once, then applied to both tables).  Returns the shares."""
     t = Tables(spark, data_dir)
-    txns, shares = plan.propagate_deletes(t.ledger_txns, t.ledger_shares, _current(spark, data_dir))
-    root, version = _store(spark, out_dir, txns, shares)
-    return read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    stale = writer.write("stale_ids", plan.stale_ids(t.ledger_txns, _current(spark, data_dir)), STALE)
+    keys = stale.select("ledger_id", "transaction_id")
+    writer.write("ledger_txns", t.ledger_txns.join(keys, ["ledger_id", "transaction_id"], "left_anti"),
+                 schemas.LEDGER_TXNS)
+    shares = writer.write("ledger_shares", t.ledger_shares.join(keys, ["ledger_id", "transaction_id"], "left_anti"),
+                          schemas.LEDGER_SHARES)
+    writer.commit()
+    return shares
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored headers inserted or replaced by the live current records, nothing deleted."""
     t = Tables(spark, data_dir)
     return plan.upsert_transactions(t.ledger_txns, _current(spark, data_dir), subcategory_lookup(t.category_feed))
 
 
 def replace_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shares of each live synced transaction replaced by its feed shares."""
     t = Tables(spark, data_dir)
     return plan.replace_shares(t.ledger_shares, _current(spark, data_dir))
 

@@ -12,18 +12,22 @@ from tallyspark.sources.tables import Tables
 
 
 def groups_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger's groups from the landed feed; the first record of a group wins."""
     return plan.groups_dim(Tables(spark, data_dir).group_feed)
 
 
 def users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger's friends with display names; the first record of a friend wins."""
     return plan.users_dim(Tables(spark, data_dir).friend_feed)
 
 
 def ingest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level service categories from the landed taxonomy."""
     return plan.categories_from_feed(Tables(spark, data_dir).category_feed)
 
 
 def ingest_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per service subcategory id, named as first listed."""
     return plan.subcategories_from_feed(Tables(spark, data_dir).category_feed)
 
 

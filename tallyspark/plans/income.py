@@ -78,10 +78,12 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
 
 def valid_income(parsed: DataFrame) -> DataFrame:
+    """Parsed entries that passed every check."""
     return parsed.where(F.size("reasons") == 0).drop("reasons")
 
 
 def rejected_income(parsed: DataFrame) -> DataFrame:
+    """Parsed entries that failed a check, with their reasons."""
     return parsed.where(F.size("reasons") > 0).select("ledger_id", "entry_id", "reasons")
 
 
@@ -125,8 +127,10 @@ def post_income(valid: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def posted_headers(posted: DataFrame) -> DataFrame:
+    """Header rows of posted income, in the stored header schema."""
     return schemas.conform(posted, schemas.LEDGER_TXNS)
 
 
 def posted_shares(posted: DataFrame) -> DataFrame:
+    """The owner's share row of each posted income, in the stored share schema."""
     return schemas.conform(posted.withColumn("item_id", F.lit(0).cast("bigint")), schemas.LEDGER_SHARES)

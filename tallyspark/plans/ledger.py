@@ -45,6 +45,7 @@ def headers_without_shares(txns: DataFrame, shares: DataFrame) -> DataFrame:
 
 
 def classify_reconcile(txns: DataFrame) -> DataFrame:
+    """Every header labelled Income, Expense or NULL by the reconciliation rule."""
     return txns.select(*K, reconcile_flow().alias("flow_type"))
 
 
@@ -67,6 +68,7 @@ def with_known_subcategory(df: DataFrame, subcategories: DataFrame) -> DataFrame
 
 
 def classify_forecast(txns: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Every header labelled Income, Expense or NULL by the forecast rule."""
     labelled = with_known_subcategory(txns, subcategories)
     return labelled.select(
         *K, forecast_flow(interval="repeat_interval").alias("flow_type")

@@ -28,6 +28,7 @@ OTHERS = "Others"
 
 
 def report_lines(txns: DataFrame, shares: DataFrame, subcategories: DataFrame) -> DataFrame:
+    """Paid shares with header, subcategory name, month, flow type and EUR value (NULL as 0)."""
     headers = txns.select(*K, "txn_date", "subcategory_id")
     lines = (
         paid_shares(shares)

@@ -40,10 +40,12 @@ def current_records(feed: DataFrame, count_versions: bool = False) -> DataFrame:
 
 
 def live(current: DataFrame) -> DataFrame:
+    """Current records that are not deleted."""
     return current.where(~F.col("deleted"))
 
 
 def synced_ledgers(current: DataFrame) -> DataFrame:
+    """The ledgers that appear in the feed."""
     return current.select("ledger_id").distinct()
 
 
@@ -75,6 +77,7 @@ def feed_page(feed: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
 
 
 def resolve_subcategory(feed: DataFrame, category_feed: DataFrame) -> DataFrame:
+    """Each subcategory name used in the feed with its service id (NULL if unknown)."""
     names = feed.select(F.col("category.name").alias("name")).where(F.col("name").isNotNull()).distinct()
     return names.join(subcategory_lookup(category_feed), "name", "left")
 

@@ -35,6 +35,7 @@ def insert_missing(dim: DataFrame, incoming: DataFrame, key: str | list[str]) ->
 
 
 def groups_dim(group_feed: DataFrame) -> DataFrame:
+    """Groups per ledger, named by their first record in the feed."""
     first = first_by(group_feed, ["ledger_id", "id"], "feed_pos")
     return first.select("ledger_id", F.col("id").alias("group_id"), F.col("name").alias("group_name"))
 
@@ -50,6 +51,7 @@ def users_dim(friend_feed: DataFrame) -> DataFrame:
 
 
 def categories_from_feed(category_feed: DataFrame) -> DataFrame:
+    """Top-level categories, named by their first record in the feed."""
     first = first_by(category_feed.drop("subcategories"), ["id"], "feed_pos")
     return first.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
 
@@ -92,6 +94,7 @@ def seed_subcategories(subcategories: DataFrame, ids=None) -> DataFrame:
 
 
 def seed_categories(categories: DataFrame) -> DataFrame:
+    """The reserved Income category added where its id is absent."""
     reserved = _literal(categories, RESERVED_CATEGORIES, schemas.CATEGORY_DIM)
     return insert_missing(categories, reserved, "category_id")
 

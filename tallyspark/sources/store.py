@@ -23,6 +23,7 @@ MARKER_SCHEMA = "version string, tables map<string, array<string>>"
 
 
 def version_path(root: str, version: str) -> str:
+    """Folder of ``version`` under ``root``."""
     return f"{root.rstrip('/')}/{version}"
 
 
@@ -90,6 +91,7 @@ def _marker(spark: SparkSession, root: str, version: str):
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    """Whether ``version`` under ``root`` has its commit marker."""
     try:
         return _marker(spark, root, version) is not None
     except Exception:

@@ -14,6 +14,7 @@ from tallyspark.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data directory."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

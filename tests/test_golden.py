@@ -298,3 +298,14 @@ def test_unpriced_entries_are_listed_with_occurrences(spark):
     got = [(r.transaction_id, r.n_occurrences, r.first_date, r.last_date)
            for r in forecast.unpriced_entries(entries, D(2024, 1, 1), D(2024, 1, 31)).collect()]
     assert got == [(1, 5, D(2024, 1, 1), D(2024, 1, 29))]
+
+
+def test_anniversaries_from_a_leap_day(spark):
+    t = txns(spark, [(1, 1, D(2024, 1, 1), 1, "x", "EUR", "One-time")])
+    s = shares(spark, [(1, 1, 0, 1, 1)])
+    subs = subcategories(spark, [(1, "x")])
+    fb = spark.createDataFrame([(1, Decimal("10.00"))], schemas.FACT_BALANCES)
+    daily = forecast.forecast(t, s, subs, fb, D(2024, 2, 29), 3)
+    got = sorted(r.date for r in forecast.forecast_anniversaries(daily, D(2024, 2, 29)).collect())
+    assert got == [D(2024, 2, 29), D(2025, 2, 28), D(2026, 2, 28), D(2027, 2, 28)]
+    assert daily.count() == (D(2027, 2, 28) - D(2024, 2, 29)).days + 1

@@ -101,7 +101,13 @@ CURRENT_RECORDS = T.StructType(
 )
 
 
-def store_sync(spark: SparkSession, data_dir: str, current: DataFrame, out_dir: str | None = None) -> tuple[str, str]:
+def store_sync(
+    spark: SparkSession,
+    data_dir: str,
+    current: DataFrame,
+    out_dir: str | None = None,
+    delete_local: bool = False,
+) -> tuple[str, str]:
     """Merge current feed records into the stored ledger as one new version.
 
     The current records are stored first (they are read five times by the
@@ -111,7 +117,7 @@ def store_sync(spark: SparkSession, data_dir: str, current: DataFrame, out_dir:
     writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
     stored = writer.write("feed_current", current, CURRENT_RECORDS)
     txns, shares = plan.apply_current_records(
-        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed)
+        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed), delete_local=delete_local
     )
     writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
     writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
@@ -125,6 +131,16 @@ def run_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return store_sync(spark, data_dir, _current(spark, data_dir), out_dir)
 
 
+def sync_page(spark: SparkSession, data_dir: str, limit: int = 50, out_dir: str | None = None) -> DataFrame:
+    """Headers after a paged sync: only each ledger's first ``limit`` feed records
+    are merged, and every stored transaction of a synced ledger without a live
+    record among them is deleted, local ones included.  Stored as a new version."""
+    feed = Tables(spark, data_dir).expense_feed
+    current = plan.current_records(plan.first_records(feed, limit).drop("rank"))
+    root, version = store_sync(spark, data_dir, current, out_dir, delete_local=True)
+    return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
+
+
 def sync_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The header table after the sync, read back from the new version."""
     root, version = run_sync(spark, data_dir, out_dir)
@@ -236,3 +252,12 @@ UNION ALL
 SELECT s.* FROM ledger_shares s
 WHERE EXISTS (SELECT 1 FROM local_txns l WHERE l.ledger_id = s.ledger_id AND l.transaction_id = s.transaction_id)
 UNION ALL SELECT * FROM live_shares"""
+
+SYNC_PAGE_SQL = "WITH " + _CURRENT.replace(
+    "FROM expense_feed f) WHERE rn = 1",
+    """FROM (SELECT * EXCLUDE (pos_rank) FROM (
+              SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY feed_pos) AS pos_rank
+              FROM (SELECT DISTINCT * FROM expense_feed)) WHERE pos_rank <= 50) f) WHERE rn = 1""",
+) + """
+SELECT t.* FROM ledger_txns t WHERE t.ledger_id NOT IN (SELECT ledger_id FROM synced)
+UNION ALL SELECT * FROM live_headers"""

@@ -59,20 +59,23 @@ def live_expenses(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_page(feed: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
-    """Records ``offset+1 .. offset+limit`` of each ledger in delivery order.
+def first_records(feed: DataFrame, limit: int, offset: int = 0) -> DataFrame:
+    """Full feed rows of records ``offset+1 .. offset+limit`` of each ledger in
+    delivery order, verbatim copies counted once, with their ``rank``.
 
-    Verbatim copies are dropped first (a partial aggregation, so even a
-    record delivered very many times is reduced in every task); the rank
-    filter then lets Spark cut each ledger to ``limit + offset`` rows in every
-    task before the shuffle, so a busy ledger never reaches one task whole.
-    """
-    records = feed.select(
-        "ledger_id", "feed_pos", "id", F.col("deleted_at").isNotNull().alias("deleted")
-    ).dropDuplicates(["ledger_id", "feed_pos"])
-    w = Window.partitionBy("ledger_id").orderBy("feed_pos")
-    ranked = records.withColumn("rank", F.row_number().over(w))
-    page = ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
+    Copies are dropped first (a partial aggregation); the rank filter then lets
+    Spark cut each ledger to ``limit + offset`` rows in every task before the
+    shuffle, so a busy ledger never reaches one task whole."""
+    records = feed.dropDuplicates(["ledger_id", "feed_pos"])
+    ranked = records.withColumn("rank", F.row_number().over(Window.partitionBy("ledger_id").orderBy("feed_pos")))
+    return ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
+
+
+def feed_page(feed: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
+    """Records ``offset+1 .. offset+limit`` of each ledger in delivery order,
+    with their rank and deletion state (see :func:`first_records`)."""
+    slim = feed.select("ledger_id", "feed_pos", "id", F.col("deleted_at").isNotNull().alias("deleted"))
+    page = first_records(slim, limit, offset)
     return page.select("ledger_id", "feed_pos", "id", F.col("rank").cast("int").alias("rank"), "deleted")
 
 
@@ -158,12 +161,14 @@ def apply_current_records(
     current: DataFrame,
     lookup: DataFrame,
     ledgers: DataFrame | None = None,
+    delete_local: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """New (headers, shares) after merging the current records of the feed.
 
     ``ledgers`` (one ``ledger_id`` column) names the ledgers being synced;
     by default every ledger with a record in the feed.  A ledger named but
-    absent from the feed loses all its stored feed transactions.
+    absent from the feed loses all its stored feed transactions, and with
+    ``delete_local`` its locally created ones (id < 0) too.
     """
     if ledgers is None:
         synced = broadcast_if_small(synced_ledgers(current))
@@ -174,8 +179,9 @@ def apply_current_records(
     headers = normalize_expenses(records, lookup)
     live_keys = headers.select(*K)
     other_txns = txns.join(synced, "ledger_id", "left_anti")
+    local = F.lit(False) if delete_local else F.col("transaction_id") < 0
     local_txns = (
-        txns.where(F.col("transaction_id") < 0)
+        txns.where(local)
         .join(synced, "ledger_id", "left_semi")
         .join(live_keys, K, "left_anti")
     )
@@ -192,8 +198,17 @@ def sync_ledger(
     feed: DataFrame,
     category_feed: DataFrame,
     ledgers: DataFrame | None = None,
+    page_limit: int | None = None,
+    delete_local: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge the whole landed feed into every ledger it names (or into ``ledgers``)."""
+    """Merge the landed feed into every ledger it names (or into ``ledgers``).
+
+    By default the whole feed is merged and only feed transactions (id >= 0)
+    can be deleted.  ``page_limit`` merges only each ledger's first records in
+    delivery order, as a paged pull would see them; ``delete_local`` also
+    deletes local transactions missing from what was merged.
+    """
+    records = feed if page_limit is None else first_records(feed, page_limit).drop("rank")
     return apply_current_records(
-        txns, shares, current_records(feed), subcategory_lookup(category_feed), ledgers
+        txns, shares, current_records(records), subcategory_lookup(category_feed), ledgers, delete_local
     )

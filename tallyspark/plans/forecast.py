@@ -2,8 +2,9 @@
 
 An entry is a stored header with its first share (lowest item_id, whoever
 paid) whose lower-cased interval repeats; its amount is that share's EUR base
-amount.  Entries expand into occurrences inside the horizon, occurrences are
-classified by the forecast rule and summed per ledger and day, put on each
+amount.  Entries are labelled by the forecast rule (the label depends only
+on the entry, so ignored entries are dropped before they multiply), expanded
+into occurrences inside the horizon, summed per ledger and day, put on each
 ledger's full daily calendar, and accumulated into a running balance that
 starts from the ledger's real balance on the first day (whose own flows are
 not applied).

@@ -163,7 +163,7 @@ def fold_small_slices(spend: DataFrame, threshold: str = FOLD_THRESHOLD) -> Data
     )
 
 
-def statement(lines: DataFrame) -> DataFrame:
+def statement(lines: DataFrame, id_stats: DataFrame | None = None) -> DataFrame:
     """Each ledger's lines newest first, numbered 1, 2, ... by date descending,
     then transaction and item id.  Numbered per (ledger, day, transaction-id
     range) and offset by the sizes of the earlier buckets, so no task holds a
@@ -172,7 +172,7 @@ def statement(lines: DataFrame) -> DataFrame:
     numbered = number_rows(
         lines,
         ["ledger_id"],
-        [(undated_last, True), (id_buckets(lines, "transaction_id"), False)],
+        [(undated_last, True), (id_buckets(lines if id_stats is None else id_stats, "transaction_id"), False)],
         [F.col("transaction_id").asc(), F.col("item_id").asc()],
         "line_no",
     )

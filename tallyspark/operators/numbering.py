@@ -2,11 +2,13 @@
 
 A plain ``row_number()`` window over a ledger sends the whole ledger to one
 task; a ledger holding a large share of all rows would then bottleneck the job.
-Here each group is cut into *buckets* by columns that are monotone in the
-wanted order (a date, then an id range sized from the data).  Rows are
-numbered within (group, bucket); the bucket sizes become running offsets with
-a window over each group's buckets, which has one row per bucket.  The row
-number is offset + local number.
+Here each group is cut into nested *buckets* by columns that are monotone in
+the wanted order (a date, then an id range sized from the data, then one id
+and a block of item positions).  Rows are numbered within their finest bucket;
+at every level the bucket sizes become running offsets with a window over the
+buckets of the enclosing bucket only.  The row number is the sum of the
+offsets plus the local number, so no window or numbering group grows with a
+hot key.
 """
 
 from __future__ import annotations
@@ -17,41 +19,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_BUCKET_ROWS = 1 << 16
+ITEM_BLOCK = 1 << 16
+"""Item positions numbered together within one transaction."""
 
 
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
-    buckets: Sequence[tuple[Column, bool]],
+    levels: Sequence[Sequence[tuple[Column, bool]]],
     order: Sequence[Column],
     name: str,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group_cols`` in the order (buckets, *order).
 
-    ``buckets`` are (expression, descending) pairs, coarsest first; together
-    they must be monotone along the wanted order (rows of an earlier bucket
-    come first).  ``order`` must be a total order within a bucket for the
-    numbers to be deterministic.
+    ``levels`` are nested bucket levels, coarsest first; each is a list of
+    (expression, descending) pairs.  Together they must be monotone along the
+    wanted order (rows of an earlier bucket come first), and ``order`` must be
+    a total order within the finest bucket for the numbers to be deterministic.
 
-    Rows are numbered within (group, bucket); the bucket sizes are read back
-    from those numbers, turned into running offsets over each group's buckets,
-    and joined back on (group, bucket).  Both sides of that join are already
-    partitioned by (group, bucket), so the rows are shuffled only once.
+    Rows are numbered within their finest bucket.  For each level, the sizes
+    of its buckets become running offsets with a window over the buckets of the
+    enclosing bucket, so every window spans one level's buckets only.  The
+    offsets are added up per finest bucket and joined back on its keys; the
+    rows are partitioned by those keys already, so they are shuffled once.
     """
     group_cols = list(group_cols)
-    names = [f"_bucket{i}" for i in range(len(buckets))]
-    keys = group_cols + names
-    staged = df.select("*", *[expr.alias(n) for (expr, _), n in zip(buckets, names)])
+    names = [[f"_bucket{i}_{j}" for j in range(len(level))] for i, level in enumerate(levels)]
+    flat = [n for level in names for n in level]
+    keys = group_cols + flat
+    staged = df.select(
+        "*",
+        *[expr.alias(n) for level, level_names in zip(levels, names) for (expr, _), n in zip(level, level_names)],
+    )
     local = staged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
     sizes = local.groupBy(*keys).agg(F.max("_local").alias("_n"))
-    bucket_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(buckets, names)]
-    before = Window.partitionBy(*group_cols).orderBy(*bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, keys, "inner")
+    totals = sizes.select(*keys, F.lit(0).cast("bigint").alias("_offset"))
+    prefix = list(group_cols)
+    for i, (level, level_names) in enumerate(zip(levels, names)):
+        level_keys = prefix + level_names
+        level_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(level, level_names)]
+        before = Window.partitionBy(*prefix).orderBy(*level_order).rowsBetween(Window.unboundedPreceding, -1)
+        level_sizes = sizes.groupBy(*level_keys).agg(F.sum("_n").alias("_size"))
+        offsets = level_sizes.select(
+            *level_keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(f"_off{i}")
+        )
+        totals = totals.join(offsets, level_keys, "inner").select(
+            *keys, (F.col("_offset") + F.col(f"_off{i}")).alias("_offset")
+        )
+        prefix = level_keys
+    joined = local.join(totals, keys, "inner")
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
     )

@@ -96,8 +96,8 @@ def local_id_base(txns: DataFrame) -> DataFrame:
 
 def allocate_ids(valid: DataFrame, txns: DataFrame) -> DataFrame:
     """``transaction_id = base - r`` for the r-th valid entry of a ledger by entry_id."""
-    buckets = [(id_buckets(valid, "entry_id"), False)]
-    ranked = number_rows(valid, ["ledger_id"], buckets, [F.col("entry_id")], "_r")
+    levels = [[(id_buckets(valid, "entry_id"), False)]]
+    ranked = number_rows(valid, ["ledger_id"], levels, [F.col("entry_id")], "_r")
     base = broadcast_if_small(local_id_base(txns))
     joined = ranked.join(base, "ledger_id", "left")
     return joined.withColumn(

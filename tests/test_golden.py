@@ -281,7 +281,7 @@ def test_numbering_with_extreme_ids(spark):
 
     ids = [-(2**63), -5, 0, 7, 2**63 - 1, None]
     df = spark.createDataFrame([(1, i) for i in ids], "g bigint, id bigint")
-    out = number_rows(df, ["g"], [(id_buckets(df, "id", target_rows=2), False)], [F.col("id").asc_nulls_first()], "n")
+    out = number_rows(df, ["g"], [[(id_buckets(df, "id", target_rows=2), False)]], [F.col("id").asc_nulls_first()], "n")
     got = [(r.id, r.n) for r in out.orderBy("n").collect()]
     assert got == [(None, 1), (-(2**63), 2), (-5, 3), (0, 4), (7, 5), (2**63 - 1, 6)]
 
@@ -326,3 +326,16 @@ def test_paged_sync_deletes_everything_outside_the_page(spark):
     assert sorted(r.transaction_id for r in new_s.collect()) == [2, 5]
     kept_t, _ = sync.sync_ledger(t, s, feed, cats)
     assert sorted(r.transaction_id for r in kept_t.collect()) == [-1, 2, 5, 9]
+
+
+def test_numbering_nested_levels(spark):
+    from tallyspark.operators.numbering import number_rows
+
+    rows = [(1, d, t, i) for d in (3, 1, 2) for t in (20, 10) for i in range(3)] + [(2, 1, 5, 0)]
+    df = spark.createDataFrame(rows, "g bigint, day int, txn bigint, item bigint")
+    levels = [[(F.col("day"), True)], [(F.col("txn"), False), (F.floor(F.col("item") / 2), False)]]
+    out = number_rows(df, ["g"], levels, [F.col("txn"), F.col("item")], "n")
+    got = [(r.day, r.txn, r.item) for r in out.where("g = 1").orderBy("n").collect()]
+    assert got == sorted(((d, t, i) for _, d, t, i in rows if _ == 1), key=lambda x: (-x[0], x[1], x[2]))
+    assert [r.n for r in out.where("g = 1").orderBy("n").collect()] == list(range(1, 19))
+    assert out.where("g = 2").first().n == 1

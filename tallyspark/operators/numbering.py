@@ -54,21 +54,25 @@ def number_rows(
     local = staged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
-    sizes = local.groupBy(*keys).agg(F.max("_local").alias("_n"))
-    totals = sizes.select(*keys, F.lit(0).cast("bigint").alias("_offset"))
+    sizes = local.groupBy(*keys).agg(F.max("_local").alias("_size"))
+    level_offsets = []
     prefix = list(group_cols)
     for i, (level, level_names) in enumerate(zip(levels, names)):
         level_keys = prefix + level_names
         level_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(level, level_names)]
         before = Window.partitionBy(*prefix).orderBy(*level_order).rowsBetween(Window.unboundedPreceding, -1)
-        level_sizes = sizes.groupBy(*level_keys).agg(F.sum("_n").alias("_size"))
-        offsets = level_sizes.select(
+        finest = i == len(levels) - 1
+        level_sizes = sizes if finest else sizes.groupBy(*level_keys).agg(F.sum("_size").alias("_size"))
+        level_offsets.append((level_keys, level_sizes.select(
             *level_keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(f"_off{i}")
-        )
+        )))
+        prefix = level_keys
+    _, totals = level_offsets[-1]
+    totals = totals.withColumnRenamed(f"_off{len(levels) - 1}", "_offset")
+    for i, (level_keys, offsets) in reversed(list(enumerate(level_offsets[:-1]))):
         totals = totals.join(offsets, level_keys, "inner").select(
             *keys, (F.col("_offset") + F.col(f"_off{i}")).alias("_offset")
         )
-        prefix = level_keys
     joined = local.join(totals, keys, "inner")
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)

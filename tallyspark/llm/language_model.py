@@ -18,7 +18,7 @@ from tallyspark.llm.tables import read_table, stored
 
 #: Classes of words, and words in each; all other words are a class of their own.
 CLASSES, MEMBERS = 32, 32
-#: Rows of the weight tables to which features are hashed.
+#: Rows of the weight tables to which features are hashed, fewer than 2^16.
 ROWS = 1 << 13
 #: Passes over parts of the corpus; tokens per gradient step; its size.
 ROUNDS, STEP_TOKENS, RATE = 2, 8192, 0.15
@@ -79,8 +79,8 @@ def count_words(docs: DataFrame) -> Counts:
 class Model:
     """Weights of the class of the next word, and of the word within its class.
 
-    Features are the last word, the last two together, and skips: the second and third last
-    word alone.  Each is hashed to a row of weights.
+    Features are the last word, the last two together, and a skip to the second last alone.
+    Each is hashed to a row of weights.
     """
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray, total: int):
@@ -105,7 +105,7 @@ class Model:
     def features(found: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """Hashed context of every token; nothing before the start of a text counts."""
         place = np.arange(len(found)) - np.repeat(starts[:-1], np.diff(starts))
-        back = [np.where(place >= k, np.r_[np.zeros(k, np.uint64), found][: len(found)], np.uint64(k)) for k in (1, 2, 3)]
+        back = [np.where(place >= k, np.r_[np.zeros(k, np.uint64), found][: len(found)], np.uint64(k)) for k in (1, 2)]
         both = back[0] * MIX + back[1]
         return [(f ^ (f >> np.uint64(29))) * MIX + np.uint64(i) for i, f in enumerate([*back, both])]
 
@@ -158,7 +158,7 @@ class Model:
                 gradient = -self.softmax(weights, rows)
                 gradient[np.arange(len(target)), target] += 1
                 for row in rows:
-                    order = np.argsort(row, kind="stable")
+                    order = np.argsort(row.astype(np.uint16), kind="stable")
                     ranked = row[order]
                     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
                     total, at = np.add.reduceat(gradient[order], first, axis=0), ranked[first]

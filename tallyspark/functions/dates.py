@@ -29,7 +29,7 @@ def day_month_year(text) -> Column:
     """``D.M.YYYY`` text (one- or two-digit day and month) to a date, else NULL."""
     c = _col(text)
     return F.when(
-        c.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"),
+        c.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"),
         F.try_to_date(c, "d.M.yyyy"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tallyspark.operators import recurrence
 from tallyspark.plans import forecast as plan
-from tallyspark.session import run_dir
+from tallyspark.session import export_dir
 from tallyspark.sources.store import export_run, read_export
 from tallyspark.sources.tables import Tables
 
@@ -141,7 +141,7 @@ def forecast_balances(
     stored daily rows, so the forecast is computed once.
     """
     start, end = _horizon(as_of, years)
-    root = run_dir(spark, "forecast", out_dir)
+    root = export_dir(spark, "forecast", out_dir)
     export_run(_daily(spark, data_dir, as_of, years), f"{root}/daily", as_of, fmt)
     daily = read_export(spark, f"{root}/daily", DAILY_SCHEMA, fmt).where(
         F.col("run_date") == F.lit(as_of)

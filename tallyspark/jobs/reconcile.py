@@ -12,7 +12,7 @@ from tallyspark import schemas
 from tallyspark.plans import currency, taxonomy
 from tallyspark.plans import reconcile as plan
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import VersionWriter
+from tallyspark.sources.store import VersionWriter, read_version
 from tallyspark.sources.tables import Tables, table_path
 
 AS_OF = dt.date(2025, 6, 30)
@@ -75,10 +75,14 @@ def _gaps(t: Tables, as_of):
     )
 
 
-def post_adjustment(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The one-time EUR adjustment that books each ledger's non-zero reconciliation gap."""
-    t = Tables(spark, data_dir)
-    return plan.post_adjustment(_gaps(t, as_of), t.ledger_txns, as_of)
+def post_adjustment(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The one-time EUR adjustments that book each ledger's non-zero gap, read back
+    from the new ledger version whose tables hold them."""
+    _, path = run_reconcile(spark, data_dir, as_of, out_dir)
+    root, version = path.rstrip("/").rsplit("/", 1)
+    return read_version(spark, root, version, "adjustments", ADJUSTMENT)
 
 
 def run_reconcile(

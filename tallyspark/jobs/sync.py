@@ -18,8 +18,12 @@ CURRENT_COLUMNS = [
 ]
 
 
-def _current(spark, data_dir):
-    return plan.current_records(Tables(spark, data_dir).expense_feed)
+def _current(spark, data_dir, columns=None):
+    """Current records of the feed; with ``columns`` only those, the keys and the deletion state."""
+    feed = Tables(spark, data_dir).expense_feed
+    if columns is not None:
+        feed = feed.select("ledger_id", "id", "feed_pos", "deleted_at", *columns)
+    return plan.current_records(feed)
 
 
 def current_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +56,12 @@ def normalize_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """One share per participant of each live current expense record."""
-    return plan.explode_shares(plan.live(_current(spark, data_dir)))
+    return plan.explode_shares(plan.live(_current(spark, data_dir, ["users"])))
 
 
 def stale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored feed transactions of synced ledgers that the feed no longer holds as live."""
-    return plan.stale_ids(Tables(spark, data_dir).ledger_txns, _current(spark, data_dir))
+    return plan.stale_ids(Tables(spark, data_dir).ledger_txns, _current(spark, data_dir, []))
 
 
 STALE = T.StructType(
@@ -74,7 +78,7 @@ def propagate_deletes(spark: SparkSession, data_dir: str, out_dir: str | None =
     the stale ids (computed once, then applied to both tables).  Returns the shares."""
     t = Tables(spark, data_dir)
     writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
-    stale = writer.write("stale_ids", plan.stale_ids(t.ledger_txns, _current(spark, data_dir)), STALE)
+    stale = writer.write("stale_ids", plan.stale_ids(t.ledger_txns, _current(spark, data_dir, [])), STALE)
     keys = stale.select("ledger_id", "transaction_id")
     writer.write("ledger_txns", t.ledger_txns.join(keys, ["ledger_id", "transaction_id"], "left_anti"),
                  schemas.LEDGER_TXNS)
@@ -93,7 +97,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored shares of each live synced transaction replaced by its feed shares."""
     t = Tables(spark, data_dir)
-    return plan.replace_shares(t.ledger_shares, _current(spark, data_dir))
+    return plan.replace_shares(t.ledger_shares, _current(spark, data_dir, ["users"]))
 
 
 CURRENT_RECORDS = T.StructType(
@@ -106,7 +110,6 @@ def store_sync(
     data_dir: str,
     current: DataFrame,
     out_dir: str | None = None,
-    delete_local: bool = False,
 ) -> tuple[str, str]:
     """Merge current feed records into the stored ledger as one new version.
 
@@ -117,7 +120,7 @@ def store_sync(
     writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
     stored = writer.write("feed_current", current, CURRENT_RECORDS)
     txns, shares = plan.apply_current_records(
-        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed), delete_local=delete_local
+        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed)
     )
     writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
     writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
@@ -131,16 +134,6 @@ def run_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return store_sync(spark, data_dir, _current(spark, data_dir), out_dir)
 
 
-def sync_page(spark: SparkSession, data_dir: str, limit: int = 50, out_dir: str | None = None) -> DataFrame:
-    """Headers after a paged sync: only each ledger's first ``limit`` feed records
-    are merged, and every stored transaction of a synced ledger without a live
-    record among them is deleted, local ones included.  Stored as a new version."""
-    feed = Tables(spark, data_dir).expense_feed
-    current = plan.current_records(plan.first_records(feed, limit).drop("rank"))
-    root, version = store_sync(spark, data_dir, current, out_dir, delete_local=True)
-    return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
-
-
 def sync_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The header table after the sync, read back from the new version."""
     root, version = run_sync(spark, data_dir, out_dir)
@@ -252,12 +245,3 @@ UNION ALL
 SELECT s.* FROM ledger_shares s
 WHERE EXISTS (SELECT 1 FROM local_txns l WHERE l.ledger_id = s.ledger_id AND l.transaction_id = s.transaction_id)
 UNION ALL SELECT * FROM live_shares"""
-
-SYNC_PAGE_SQL = "WITH " + _CURRENT.replace(
-    "FROM expense_feed f) WHERE rn = 1",
-    """FROM (SELECT * EXCLUDE (pos_rank) FROM (
-              SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY feed_pos) AS pos_rank
-              FROM (SELECT DISTINCT * FROM expense_feed)) WHERE pos_rank <= 50) f) WHERE rn = 1""",
-) + """
-SELECT t.* FROM ledger_txns t WHERE t.ledger_id NOT IN (SELECT ledger_id FROM synced)
-UNION ALL SELECT * FROM live_headers"""

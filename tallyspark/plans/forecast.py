@@ -45,7 +45,7 @@ def forecast_horizon(fact_balances: DataFrame, as_of: dt.date, years: int) -> Da
 def recurring_entries(txns: DataFrame, shares: DataFrame) -> DataFrame:
     """Recurring headers with anchor, lower-cased interval, subcategory and the
     first share's base amount; one-time and unknown intervals give nothing."""
-    first = first_share(shares).select(*K, F.col("base_amount").alias("amount"))
+    first = first_share(shares.select(*K, "item_id", "base_amount")).select(*K, F.col("base_amount").alias("amount"))
     interval = F.lower(F.col("repeat_interval"))
     headers = txns.where(F.col("txn_date").isNotNull() & interval.isin(*RECURRING)).select(
         *K,

@@ -36,7 +36,7 @@ INTERVALS = ["One-time", "Weekly", "Fortnightly", "Monthly", "Yearly"]
 
 REASONS = ("category", "amount", "date", "interval")
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _EXACT = "decimal(38,18)"
 
 
@@ -50,7 +50,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
     ids = [i for i, _ in INCOME_SUBCATEGORIES]
     by_name = F.create_map(*[F.lit(x) for i, n in INCOME_SUBCATEGORIES for x in (n.lower(), i)])
-    as_id = F.when(category.rlike("^[0-9]+$"), category.try_cast("int"))
+    as_id = F.when(category.rlike(r"^[0-9]+\z"), category.try_cast("int"))
     subcategory_id = F.when(as_id.isin(*ids), as_id).otherwise(
         F.try_element_at(by_name, F.lower(category))
     )

@@ -86,9 +86,8 @@ def last_n_months(cells: DataFrame, n: int = 3) -> DataFrame:
 
 def monthly_report(cells: DataFrame, n: int = 3) -> DataFrame:
     """Income against expenses for each ledger's n latest active months, labelled."""
-    pivot = monthly_pivot(cells)
-    months = last_n_months(cells, n).select("ledger_id", "month")
-    return pivot.join(months, ["ledger_id", "month"], "left_semi").select(
+    latest = F.row_number().over(Window.partitionBy("ledger_id").orderBy(F.col("month").desc()))
+    return monthly_pivot(cells).withColumn("_rank", latest).where(F.col("_rank") <= n).select(
         "ledger_id",
         "month",
         month_label("month").alias("label"),
@@ -104,8 +103,9 @@ def totals_by_type(cells: DataFrame) -> DataFrame:
 
 def totals_last_n_months(cells: DataFrame, n: int = 3) -> DataFrame:
     """Value per ledger and flow type over its n latest active months."""
-    months = last_n_months(cells, n).select("ledger_id", "month")
-    return totals_by_type(cells.join(months, ["ledger_id", "month"], "left_semi"))
+    monthly = cells.groupBy("ledger_id", "month", "flow_type").agg(_sum_money().alias("amount"))
+    latest = F.dense_rank().over(Window.partitionBy("ledger_id").orderBy(F.col("month").desc()))
+    return totals_by_type(monthly.withColumn("_rank", latest).where(F.col("_rank") <= n))
 
 
 def spend_by_subcategory(cells: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def fold_small_slices(spend: DataFrame, threshold: str = FOLD_THRESHOLD) -> Data
     total = F.col("_total")
     labelled = spend.withColumn("_total", _month_total()).withColumn(
         "label",
-        F.when(F.col("amount") >= F.lit(threshold).cast("decimal(4,2)") * total, F.col("subcategory"))
+        F.when(F.col("amount") >= F.lit(threshold).cast("decimal(9,8)") * total, F.col("subcategory"))
         .otherwise(F.lit(OTHERS)),
     )
     folded = labelled.groupBy("ledger_id", "month", "label").agg(

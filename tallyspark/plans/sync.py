@@ -32,9 +32,9 @@ def current_records(feed: DataFrame, count_versions: bool = False) -> DataFrame:
     """Each expense's latest delivered record, with ``deleted`` and, when asked,
     ``n_versions`` (distinct feed positions; verbatim copies share one).
 
-    The versions are counted as the size of the per-expense set of positions,
-    computed in the same aggregation, so the feed is shuffled once."""
-    extra = [F.size(F.collect_set("feed_pos")).cast("bigint").alias("n_versions")] if count_versions else []
+    Versions are reduced to distinct positions before they are counted, so no
+    task holds all positions of an expense."""
+    extra = [F.count_distinct("feed_pos").alias("n_versions")] if count_versions else []
     current = latest_by(feed, ["ledger_id", "id"], "feed_pos", *extra)
     return current.withColumn("deleted", F.col("deleted_at").isNotNull())
 
@@ -63,12 +63,12 @@ def first_records(feed: DataFrame, limit: int, offset: int = 0) -> DataFrame:
     """Full feed rows of records ``offset+1 .. offset+limit`` of each ledger in
     delivery order, verbatim copies counted once, with their ``rank``.
 
-    Copies are dropped first (a partial aggregation); the rank filter then lets
-    Spark cut each ledger to ``limit + offset`` rows in every task before the
-    shuffle, so a busy ledger never reaches one task whole."""
-    records = feed.dropDuplicates(["ledger_id", "feed_pos"])
-    ranked = records.withColumn("rank", F.row_number().over(Window.partitionBy("ledger_id").orderBy("feed_pos")))
-    return ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
+    Copies share a dense rank, so the rank filter comes first: Spark cuts each
+    ledger to the page in every task before the shuffle, and copies are dropped
+    from what is left."""
+    ranked = feed.withColumn("rank", F.dense_rank().over(Window.partitionBy("ledger_id").orderBy("feed_pos")))
+    page = ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
+    return page.dropDuplicates(["ledger_id", "feed_pos"])
 
 
 def feed_page(feed: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:
@@ -161,14 +161,13 @@ def apply_current_records(
     current: DataFrame,
     lookup: DataFrame,
     ledgers: DataFrame | None = None,
-    delete_local: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """New (headers, shares) after merging the current records of the feed.
 
     ``ledgers`` (one ``ledger_id`` column) names the ledgers being synced;
     by default every ledger with a record in the feed.  A ledger named but
-    absent from the feed loses all its stored feed transactions, and with
-    ``delete_local`` its locally created ones (id < 0) too.
+    absent from the feed loses all its stored feed transactions.  Locally
+    created ones (id < 0) stay.
     """
     if ledgers is None:
         synced = broadcast_if_small(synced_ledgers(current))
@@ -179,9 +178,8 @@ def apply_current_records(
     headers = normalize_expenses(records, lookup)
     live_keys = headers.select(*K)
     other_txns = txns.join(synced, "ledger_id", "left_anti")
-    local = F.lit(False) if delete_local else F.col("transaction_id") < 0
     local_txns = (
-        txns.where(local)
+        txns.where(F.col("transaction_id") < 0)
         .join(synced, "ledger_id", "left_semi")
         .join(live_keys, K, "left_anti")
     )
@@ -198,17 +196,9 @@ def sync_ledger(
     feed: DataFrame,
     category_feed: DataFrame,
     ledgers: DataFrame | None = None,
-    page_limit: int | None = None,
-    delete_local: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the landed feed into every ledger it names (or into ``ledgers``).
 
-    By default the whole feed is merged and only feed transactions (id >= 0)
-    can be deleted.  ``page_limit`` merges only each ledger's first records in
-    delivery order, as a paged pull would see them; ``delete_local`` also
-    deletes local transactions missing from what was merged.
+    The whole feed is merged, and only feed transactions (id >= 0) can be deleted.
     """
-    records = feed if page_limit is None else first_records(feed, page_limit).drop("rank")
-    return apply_current_records(
-        txns, shares, current_records(records), subcategory_lookup(category_feed), ledgers, delete_local
-    )
+    return apply_current_records(txns, shares, current_records(feed), subcategory_lookup(category_feed), ledgers)

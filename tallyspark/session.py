@@ -36,6 +36,11 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return f"{root}/{job}/{uuid.uuid4().hex}"
 
 
+def export_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """Where ``job`` exports its tables: always ``out_dir/job``, or a fresh folder if unset."""
+    return f"{out_dir.rstrip('/')}/{job}" if out_dir else run_dir(spark, job)
+
+
 def ledger_root(spark: SparkSession, out_dir: str | None = None) -> str:
     """Folder under which new ledger versions are written."""
     return (out_dir or f"{shared_dir(spark)}/tallyspark").rstrip("/") + "/ledger"

@@ -15,6 +15,7 @@ current is left to the caller.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +95,10 @@ def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     """Whether ``version`` under ``root`` has its commit marker."""
     try:
         return _marker(spark, root, version) is not None
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def table_parts(spark: SparkSession, root: str, version: str, name: str) -> list[str]:

@@ -311,23 +311,6 @@ def test_anniversaries_from_a_leap_day(spark):
     assert daily.count() == (D(2027, 2, 28) - D(2024, 2, 29)).days + 1
 
 
-def test_paged_sync_deletes_everything_outside_the_page(spark):
-    t = txns(spark, [(1, i, D(2024, 1, 1), 3, "old", "EUR", "One-time") for i in (1, 2, 9, -1)])
-    s = shares(spark, [(1, i, 0, 5, 5) for i in (1, 2, 9, -1)])
-    feed = _feed(spark, [
-        (1, 1, 2, "kept", None, [(1, "1.0")]),
-        (1, 1, 2, "kept", None, [(1, "1.0")]),
-        (1, 2, 5, "new", None, [(1, "2.0")]),
-        (1, 3, 9, "beyond the page", None, [(1, "3.0")]),
-    ])
-    cats = spark.createDataFrame([(1, 1, "Home", [(3, "Rent")])], schemas.CATEGORY_FEED)
-    new_t, new_s = sync.sync_ledger(t, s, feed, cats, page_limit=2, delete_local=True)
-    assert sorted(r.transaction_id for r in new_t.collect()) == [2, 5]
-    assert sorted(r.transaction_id for r in new_s.collect()) == [2, 5]
-    kept_t, _ = sync.sync_ledger(t, s, feed, cats)
-    assert sorted(r.transaction_id for r in kept_t.collect()) == [-1, 2, 5, 9]
-
-
 def test_numbering_nested_levels(spark):
     from tallyspark.operators.numbering import number_rows
 

@@ -6,6 +6,7 @@ import codecs
 import json
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ PIECES = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Characters handled at a time, known pieces kept by a worker, bytes of text per Arrow batch.
-STRETCH, KNOWN_PIECES, BATCH_BYTES = 1 << 16, 300_000, 8 << 20
+STRETCH, KNOWN_PIECES, BATCH_BYTES = 1 << 16, 600_000, 8 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -107,6 +108,12 @@ class Transducer:
         return "".join(out) + machine.decode(b"", final=True)
 
 
+@lru_cache(maxsize=1)
+def transducer(vocabulary_json: str) -> Transducer:
+    """The transducer of a vocabulary, kept with its known pieces for a worker's later tasks."""
+    return Transducer(vocabulary_json)
+
+
 def stretches(text: str) -> Iterator[str]:
     """The text in parts of about ``STRETCH`` characters, cut only before white space that follows a word."""
     safe, start = regex.compile(r"(?<=\P{White_Space})\p{White_Space}"), 0
@@ -147,7 +154,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary("byte_bpe_50k.json", path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Transducer(shared.value)
+        coder = transducer(shared.value)
         for batch in batches:
             values = texts(batch)
             for start, stop in slices(values, BATCH_BYTES):
@@ -168,7 +175,7 @@ def decode_texts(encoded: DataFrame, path: str | None = None) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary("byte_bpe_50k.json", path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Transducer(shared.value)
+        coder = transducer(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

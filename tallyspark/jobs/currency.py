@@ -8,7 +8,7 @@ from tallyspark import schemas
 from tallyspark.plans import currency as plan
 from tallyspark.plans.ledger import ledger_lines
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import read_version, write_version
+from tallyspark.sources.store import VersionWriter
 from tallyspark.sources.tables import Tables
 
 
@@ -49,13 +49,16 @@ def unpriced_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.unpriced_shares(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
 
 
-def normalize_currency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def normalize_currency(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """Set every share's base amount and store the shares table as a new version."""
     t = Tables(spark, data_dir)
     shares = plan.normalize_currency(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
-    root, version = ledger_root(spark, out_dir), new_version_id()
-    write_version(spark, root, version, {"ledger_shares": (shares, schemas.LEDGER_SHARES)})
-    return read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
+    stored = writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
+    writer.commit()
+    return stored
 
 
 # DuckDB SQL stating what each job returns, used by the tests -----------------

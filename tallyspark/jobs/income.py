@@ -10,7 +10,7 @@ from tallyspark.plans import income as plan
 from tallyspark.plans import taxonomy
 from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import VersionWriter
-from tallyspark.sources.tables import Tables, table_path
+from tallyspark.sources.tables import Tables
 
 POSTED = T.StructType(
     [
@@ -60,7 +60,9 @@ def allocate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("ledger_id", "entry_id", "transaction_id")
 
 
-def record_income(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_income(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """Post every valid entry and reject the others, as one new ledger version.
 
     The version holds the headers and shares with the posted rows appended
@@ -71,13 +73,11 @@ def record_income(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     t = Tables(spark, data_dir)
     parsed = plan.parse_entries(t.income_entries)
-    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
     posted = writer.write("income_posted", plan.post_income(plan.valid_income(parsed), t.ledger_txns), POSTED)
     writer.write("income_rejected", plan.rejected_income(parsed), REJECTED)
-    writer.append("ledger_txns", plan.posted_headers(posted), schemas.LEDGER_TXNS,
-                  [table_path(data_dir, "ledger_txns")])
-    writer.append("ledger_shares", plan.posted_shares(posted), schemas.LEDGER_SHARES,
-                  [table_path(data_dir, "ledger_shares")])
+    writer.append("ledger_txns", plan.posted_headers(posted), schemas.LEDGER_TXNS)
+    writer.append("ledger_shares", plan.posted_shares(posted), schemas.LEDGER_SHARES)
     income_ids = [i for i, _ in plan.INCOME_SUBCATEGORIES]
     writer.write("subcategory_dim", taxonomy.seed_subcategories(t.subcategory_dim, income_ids), schemas.SUBCATEGORY_DIM)
     categories = taxonomy.seed_categories(taxonomy.categories_from_feed(t.category_feed))

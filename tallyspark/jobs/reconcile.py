@@ -13,7 +13,7 @@ from tallyspark.plans import currency, taxonomy
 from tallyspark.plans import reconcile as plan
 from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import VersionWriter, read_version
-from tallyspark.sources.tables import Tables, table_path
+from tallyspark.sources.tables import Tables
 
 AS_OF = dt.date(2025, 6, 30)
 
@@ -76,17 +76,19 @@ def _gaps(t: Tables, as_of):
 
 
 def post_adjustment(
-    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """The one-time EUR adjustments that book each ledger's non-zero gap, read back
     from the new ledger version whose tables hold them."""
-    _, path = run_reconcile(spark, data_dir, as_of, out_dir)
+    _, path = run_reconcile(spark, data_dir, as_of, out_dir, version)
     root, version = path.rstrip("/").rsplit("/", 1)
     return read_version(spark, root, version, "adjustments", ADJUSTMENT)
 
 
 def run_reconcile(
-    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None,
+    version: str | None = None,
 ) -> tuple[DataFrame, str]:
     """Reconcile every ledger and book its gap, as one new ledger version.
 
@@ -95,13 +97,12 @@ def run_reconcile(
     subcategory table with 99 and 106 seeded.  Returns (gaps, version path).
     """
     t = Tables(spark, data_dir)
-    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
     gaps = writer.write("reconcile_gaps", _gaps(t, as_of), GAPS)
     booked = writer.write("adjustments", plan.post_adjustment(gaps, t.ledger_txns, as_of), ADJUSTMENT)
-    writer.append("ledger_txns", schemas.conform(booked, schemas.LEDGER_TXNS), schemas.LEDGER_TXNS,
-                  [table_path(data_dir, "ledger_txns")])
+    writer.append("ledger_txns", schemas.conform(booked, schemas.LEDGER_TXNS), schemas.LEDGER_TXNS)
     shares = schemas.conform(booked.withColumn("item_id", F.lit(0).cast("bigint")), schemas.LEDGER_SHARES)
-    writer.append("ledger_shares", shares, schemas.LEDGER_SHARES, [table_path(data_dir, "ledger_shares")])
+    writer.append("ledger_shares", shares, schemas.LEDGER_SHARES)
     adjustment_ids = [i for i, _ in plan.ADJUSTMENTS.values()]
     writer.write("subcategory_dim", taxonomy.seed_subcategories(t.subcategory_dim, adjustment_ids),
                  schemas.SUBCATEGORY_DIM)
@@ -109,10 +110,11 @@ def run_reconcile(
 
 
 def reconcile_ledgers(
-    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None,
+    version: str | None = None,
 ) -> DataFrame:
     """Gap per real balance; each non-zero gap is booked in a new ledger version."""
-    gaps, _ = run_reconcile(spark, data_dir, as_of, out_dir)
+    gaps, _ = run_reconcile(spark, data_dir, as_of, out_dir, version)
     return gaps
 
 

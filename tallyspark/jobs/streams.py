@@ -10,7 +10,7 @@ from tallyspark import schemas
 from tallyspark.jobs.sync import SYNC_LEDGER_SQL, store_sync
 from tallyspark.session import run_dir
 from tallyspark.sources.store import read_version
-from tallyspark.sources.tables import table_path
+from tallyspark.sources.tables import table_folders
 from tallyspark.streaming.latest import read_latest, start_latest_stream
 
 EXPENSE_KEYS = ["ledger_id", "id"]
@@ -32,8 +32,11 @@ def _feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     return reader.parquet(source)
 
 
-def _landed(data_dir: str, name: str) -> str:
-    return table_path(data_dir, name) + "*"
+def _landed(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A pattern that only the feed's own path matches; file streams read a single
+    file only through a pattern."""
+    (path,) = table_folders(spark, data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def sync_from_stream(
@@ -67,7 +70,7 @@ def stream_sync_ledger(
     new ledger version and the headers are returned.
     """
     work = work or run_dir(spark, "stream_sync", out_dir)
-    current = sync_from_stream(spark, feed_source or _landed(data_dir, "expense_feed"), work, max_files_per_trigger)
+    current = sync_from_stream(spark, feed_source or _landed(spark, data_dir, "expense_feed"), work, max_files_per_trigger)
     root, version = store_sync(spark, data_dir, current, out_dir)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
@@ -82,7 +85,7 @@ def stream_latest_rates(
 ) -> DataFrame:
     """Per currency, the latest usable EUR quote of the rate feed read as a stream."""
     work = work or run_dir(spark, "stream_rates", out_dir)
-    stream = _feed_stream(spark, feed_source or _landed(data_dir, "fx_feed"), schemas.FX_FEED, max_files_per_trigger)
+    stream = _feed_stream(spark, feed_source or _landed(spark, data_dir, "fx_feed"), schemas.FX_FEED, max_files_per_trigger)
     rate = F.try_element_at(F.col("rates"), F.lit(schemas.BASE_CURRENCY)).cast(schemas.RATE)
     usable = stream.select("currency", "rate_date", rate.alias("rate")).where(
         F.col("rate").isNotNull() & (F.col("rate") != 0)

@@ -73,11 +73,13 @@ STALE = T.StructType(
 )
 
 
-def propagate_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def propagate_deletes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """Stale headers removed with their shares, stored as one new version with
     the stale ids (computed once, then applied to both tables).  Returns the shares."""
     t = Tables(spark, data_dir)
-    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
     stale = writer.write("stale_ids", plan.stale_ids(t.ledger_txns, _current(spark, data_dir, [])), STALE)
     keys = stale.select("ledger_id", "transaction_id")
     writer.write("ledger_txns", t.ledger_txns.join(keys, ["ledger_id", "transaction_id"], "left_anti"),
@@ -110,6 +112,7 @@ def store_sync(
     data_dir: str,
     current: DataFrame,
     out_dir: str | None = None,
+    version: str | None = None,
 ) -> tuple[str, str]:
     """Merge current feed records into the stored ledger as one new version.
 
@@ -117,7 +120,7 @@ def store_sync(
     merge), then the new headers and shares; the version is committed only
     after both are written.  Returns (root, version)."""
     t = Tables(spark, data_dir)
-    writer = VersionWriter(spark, ledger_root(spark, out_dir), new_version_id())
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
     stored = writer.write("feed_current", current, CURRENT_RECORDS)
     txns, shares = plan.apply_current_records(
         t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed)
@@ -128,21 +131,27 @@ def store_sync(
     return writer.root, writer.version
 
 
-def run_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
+def run_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> tuple[str, str]:
     """Merge the whole landed feed into the ledger as one new version (both
     tables or neither).  Returns (root, version)."""
-    return store_sync(spark, data_dir, _current(spark, data_dir), out_dir)
+    return store_sync(spark, data_dir, _current(spark, data_dir), out_dir, version)
 
 
-def sync_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sync_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """The header table after the sync, read back from the new version."""
-    root, version = run_sync(spark, data_dir, out_dir)
+    root, version = run_sync(spark, data_dir, out_dir, version)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 
-def sync_ledger_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sync_ledger_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """The shares table after the sync, read back from the new version."""
-    root, version = run_sync(spark, data_dir, out_dir)
+    root, version = run_sync(spark, data_dir, out_dir, version)
     return read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
 
 

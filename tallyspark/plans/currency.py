@@ -56,9 +56,11 @@ def rates_as_of(required: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def missing_rates(required: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Required pairs with no usable quote on or before their date."""
-    resolved = rates_as_of(required, quotes).where(F.col("rate").isNull())
-    return required.join(resolved.select("currency", "txn_date"), ["currency", "txn_date"], "left_semi")
+    """Required pairs with no usable quote on or before their date: those before
+    their currency's first quote."""
+    first = quotes.groupBy("currency").agg(F.min("rate_date").alias("_first"))
+    unquoted = F.col("_first").isNull() | (F.col("txn_date") < F.col("_first"))
+    return required.join(first, "currency", "left").where(unquoted).select(required.columns)
 
 
 def header_rates(txns: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -10,17 +10,20 @@ earlier state's parts followed by the new rows, so posting a few rows never
 copies the whole table.  Parts are never modified once written.  A reader opens
 a named version and refuses one without the marker, so an interrupted write
 leaves the previous version as the current one.  Choosing which version is
-current is left to the caller.
+current is left to the caller, who passes its folder to the next job as the
+data directory.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_MARKER = "_committed"
-MARKER_SCHEMA = "version string, tables map<string, array<string>>"
+from tallyspark.schemas import conform
+from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, read_marker, read_table
+
+LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
+"""The stored tables that a full ledger version names; all others are landed."""
 
 
 def version_path(root: str, version: str) -> str:
@@ -38,18 +41,30 @@ class VersionWriter:
     tables of the same version can be built from it without recomputing its
     lineage.  ``commit`` writes the marker naming every table's parts; a
     version without it was interrupted and is never read.
+
+    With ``source``, the data directory or version that the new state builds on,
+    the version becomes a full one: ``commit`` carries over the ledger tables
+    that were not written.  Parts of an earlier version are listed.  Tables of a
+    plain directory, which its owner may replace, are copied once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: str):
+    def __init__(self, spark: SparkSession, root: str, version: str, source: str | None = None):
         self.spark = spark
         self.root = root
         self.version = version
         self.path = version_path(root, version)
         self.parts: dict[str, list[str]] = {}
+        self.source = source
+        self.base = read_marker(spark, source) if source else None
 
-    def _store(self, name: str, df: DataFrame, schema) -> str:
-        from tallyspark.schemas import conform
+    def _source_parts(self, name: str) -> list[str]:
+        if self.base is not None and name in self.base.tables:
+            return list(self.base.tables[name])
+        target = f"{self.path}/earlier/{name}"
+        read_table(self.spark, self.source, name).write.mode("errorifexists").parquet(target)
+        return [target]
 
+    def _store(self, name: str, df: DataFrame, schema) -> str:
         if name in self.parts:
             raise ValueError(f"table {name} already written in version {self.version}")
         target = f"{self.path}/{name}"
@@ -60,14 +75,21 @@ class VersionWriter:
         self.parts[name] = [self._store(name, df, schema)]
         return self.spark.read.schema(schema).parquet(*self.parts[name])
 
-    def append(self, name: str, df: DataFrame, schema, base_parts: list[str]) -> DataFrame:
+    def append(self, name: str, df: DataFrame, schema, base_parts: list[str] | None = None) -> DataFrame:
         """Store ``df`` as new rows of table ``name`` on top of ``base_parts``
-        (immutable folders holding the earlier state of the table)."""
-        self.parts[name] = list(base_parts) + [self._store(name, df, schema)]
+        (immutable folders holding the earlier state of the table), by default
+        those of ``source``."""
+        own = self._store(name, df, schema)
+        self.parts[name] = [*(self._source_parts(name) if base_parts is None else base_parts), own]
         return self.spark.read.schema(schema).parquet(*self.parts[name])
 
     def commit(self) -> str:
-        marker = self.spark.createDataFrame([(self.version, self.parts)], MARKER_SCHEMA)
+        landed = self.base.landed if self.base is not None else self.source
+        if self.source:
+            for name in LEDGER_TABLES:
+                if name not in self.parts:
+                    self.parts[name] = self._source_parts(name)
+        marker = self.spark.createDataFrame([(self.version, landed, self.parts)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT_MARKER}")
         return self.path
 
@@ -85,27 +107,17 @@ def write_version(
     return writer.commit()
 
 
-def _marker(spark: SparkSession, root: str, version: str):
-    path = f"{version_path(root, version)}/{COMMIT_MARKER}"
-    rows = spark.read.schema(MARKER_SCHEMA).json(path).take(1)
-    return rows[0] if rows else None
-
-
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
     """Whether ``version`` under ``root`` has its commit marker."""
-    try:
-        return _marker(spark, root, version) is not None
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+    return read_marker(spark, version_path(root, version)) is not None
 
 
 def table_parts(spark: SparkSession, root: str, version: str, name: str) -> list[str]:
     """The folders holding table ``name`` of a committed version."""
-    if not is_committed(spark, root, version):
+    marker = read_marker(spark, version_path(root, version))
+    if marker is None:
         raise FileNotFoundError(f"version {version} under {root} is not committed")
-    return list(_marker(spark, root, version).tables[name])
+    return list(marker.tables[name])
 
 
 def read_version(spark: SparkSession, root: str, version: str, name: str, schema) -> DataFrame:

@@ -3,27 +3,58 @@
 A data directory holds one Parquet dataset per table, named ``<table>.parquet``.
 Reading with the declared schema (never inferring) keeps types stable and lets
 Parquet prune columns and push filters into the scan.
+
+A ledger version (see :mod:`tallyspark.sources.store`) is a data directory too:
+its stored tables come from the folders its marker names, and landed feeds from
+the directory they are delivered to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import TABLES
 
+COMMIT_MARKER = "_committed"
+MARKER_SCHEMA = "version string, landed string, tables map<string, array<string>>"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a data directory."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_marker(spark: SparkSession, path: str) -> Row | None:
+    """The commit marker of the ledger version at ``path``, or None if it has none."""
+    try:
+        rows = spark.read.schema(MARKER_SCHEMA).json(f"{path.rstrip('/')}/{COMMIT_MARKER}").take(1)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return rows[0] if rows else None
+
+
+def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The paths holding table ``name`` of a data directory or ledger version."""
+    marker = read_marker(spark, data_dir)
+    if marker is None:
+        return [table_path(data_dir, name)]
+    if name in marker.tables:
+        return list(marker.tables[name])
+    if marker.landed is None:
+        raise FileNotFoundError(f"the ledger version {data_dir} has no table {name}")
+    return [table_path(marker.landed, name)]
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, ledger_ids: list[int] | None = None
 ) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema, for all
     ledgers or only ``ledger_ids`` (the filter is pushed into the Parquet scan)."""
-    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLES[name]).parquet(*table_folders(spark, data_dir, name))
     if ledger_ids is not None and "ledger_id" in df.columns:
         df = df.where(F.col("ledger_id").isin(list(ledger_ids)))
     return df

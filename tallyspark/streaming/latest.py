@@ -1,47 +1,33 @@
-"""Keep the latest record per key of a stream, restartably.
-
-A streaming aggregation keeps, per key, the record with the highest position
-(``max`` of ``struct(position, fields...)``) in Spark's fault-tolerant state
-store.  In update mode each micro-batch emits the keys whose record changed;
-``foreachBatch`` appends them, tagged with their ``batch_id``, to a *changes*
-dataset.  A batch replayed after a restart recomputes the same rows from the
-same checkpointed state; appending them again cannot change a per-key
-maximum, so a replay has no effect on the result, and nothing written is
-ever deleted.  The final table is
-the per-key maximum over all change rows, which does not depend on batch
-boundaries or arrival order because ``max`` is associative and commutative.
+"""Keep the latest record per key of a stream, restartably and without state.
+
+``foreachBatch`` reduces each micro-batch to the record with the highest position
+per key and appends it, tagged with its ``batch_id``, to a *changes* dataset.  A
+batch replayed after a restart appends the same rows again, which cannot change
+a per-key maximum, and nothing written is ever deleted.  The final table is the
+per-key maximum over all change rows, which does not depend on batch boundaries
+or arrival order because ``max`` is associative and commutative.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tallyspark.operators.latest import latest_by
 
 
-def _record_fields(df: DataFrame, keys: Sequence[str], position: Sequence[str]) -> list[str]:
-    return list(position) + [c for c in df.columns if c not in keys and c not in position]
-
-
-def latest_per_key(stream: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:
-    """Streaming aggregate: the highest-position record per key."""
-    fields = _record_fields(stream, keys, position)
-    agg = stream.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_latest"))
-    return agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in fields])
-
-
-def write_changes(path: str):
-    """A foreachBatch function appending each batch's rows under its ``batch_id``."""
+def write_changes(path: str, keys: Sequence[str], position: Sequence[str]):
+    """A foreachBatch function appending each batch's latest records under its ``batch_id``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            latest_by(batch, keys, position)
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("append")
             .partitionBy("batch_id")
             .parquet(path)
@@ -61,9 +47,7 @@ def start_latest_stream(
 ) -> StreamingQuery:
     """Start the query that maintains the latest record per key into ``changes_path``."""
     writer = (
-        latest_per_key(stream, keys, position)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_changes(changes_path))
+        stream.writeStream.foreachBatch(write_changes(changes_path, keys, position))
         .option("checkpointLocation", checkpoint)
     )
     if processing_time:
@@ -84,6 +68,8 @@ def read_latest(
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         changes = spark.read.schema(full).parquet(changes_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return latest_by(changes.drop("batch_id"), keys, position).select(*schema.fieldNames())

@@ -6,10 +6,11 @@ from contextlib import redirect_stdout
 from decimal import Decimal
 
 from tallyspark import schemas
-from tallyspark.jobs import forecast, reconcile, report, sync
+from tallyspark.jobs import currency, forecast, income, reconcile, report, sync
 from tallyspark.plans import income as income_plan
 from tallyspark.plans import report as report_plan
 from tallyspark.sources.store import read_version
+from tallyspark.sources.tables import Tables
 from tests.sql_check import data_dir
 
 
@@ -60,3 +61,25 @@ def test_fold_threshold_below_one_percent(spark):
     rows = [(1, "2024-01", "Rent", Decimal("99.30")), (1, "2024-01", "Tea", Decimal("0.70"))]
     spend = spark.createDataFrame(rows, "ledger_id long, month string, subcategory string, amount decimal(18,2)")
     assert {r.label for r in report_plan.fold_small_slices(spend, "0.005").collect()} == {"Rent", "Tea"}
+
+
+def test_jobs_build_on_each_others_ledger(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path)
+    at = lambda version: f"{out}/ledger/{version}"
+    synced = sync.sync_ledger(spark, landed, out, version="synced").count()
+    posted = income.record_income(spark, at("synced"), out, version="paid")
+    currency.normalize_currency(spark, at("paid"), out, version="priced")
+    first = reconcile.reconcile_ledgers(spark, at("priced"), out_dir=out, version="booked")
+    again = reconcile.post_adjustment(spark, at("booked"), out_dir=out, version="booked_again")
+    gaps = first.where("gap <> 0").count()
+    assert gaps > 0 and again.count() == 0
+    ledger = Tables(spark, at("booked_again")).ledger_txns
+    assert ledger.count() == synced + posted.count() + gaps
+    assert ledger.select("ledger_id", "transaction_id").distinct().count() == ledger.count()
+    assert forecast.forecast_balances(spark, at("booked")).count() > 0
+    assert report.monthly_report(spark, at("booked")).count() > 0
+
+
+def test_missing_rates_read_the_shares_once(spark):
+    plan = plan_of(currency.missing_rates(spark, data_dir("sf0.001")))
+    assert plan.count("ledger_shares.parquet]") == 1

@@ -70,10 +70,10 @@ def count_words(docs: DataFrame) -> Counts:
     sizes = sorted(table.groupBy(step.alias("step")).count().collect(), reverse=True)
     fits = np.cumsum([r["count"] for r in sizes]) <= HEAD_WORDS
     least = min((r["step"] for r, fit in zip(sizes, fits) if fit), default=1 << 30)
-    head = table.where(step >= least).toPandas()
-    keys = head["word"].to_numpy(np.int64).view(np.uint64)
+    head = table.where(step >= least).toArrow()
+    keys = head["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Counts(table, keys[order], head["n"].to_numpy(np.int64)[order], total, types)
+    return Counts(table, keys[order], head["n"].to_numpy()[order], total, types)
 
 
 class Model:

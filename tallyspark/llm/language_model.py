@@ -158,7 +158,8 @@ class Model:
                 gradient = -self.softmax(weights, rows)
                 gradient[np.arange(len(target)), target] += 1
                 for row in rows:
-                    order = np.argsort(row.astype(np.uint16), kind="stable")
+                    # The bias that all tokens share needs no sorting.
+                    order = slice(None) if row.strides == (0,) else np.argsort(row.astype(np.uint16), kind="stable")
                     ranked = row[order]
                     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
                     total, at = np.add.reduceat(gradient[order], first, axis=0), ranked[first]

@@ -66,7 +66,7 @@ def record_income(
     """Post every valid entry and reject the others, as one new ledger version.
 
     The version holds the headers and shares with the posted rows appended
-    (only the new rows are written; the stored tables are listed as earlier parts),
+    (on an earlier version only the new rows are written; tables of a plain folder are copied once),
     the subcategory and category tables with the income ids seeded, the
     rejected entries with their reasons, and the posted rows themselves, which
     are returned.

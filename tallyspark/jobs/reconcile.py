@@ -93,7 +93,8 @@ def run_reconcile(
     """Reconcile every ledger and book its gap, as one new ledger version.
 
     The version holds the gaps, the booked adjustments, the headers and shares
-    with the adjustments appended (only the new rows are written), and the
+    with the adjustments appended (on an earlier version only the new rows are
+    written; tables of a plain folder are copied once), and the
     subcategory table with 99 and 106 seeded.  Returns (gaps, version path).
     """
     t = Tables(spark, data_dir)

@@ -15,6 +15,7 @@ from tallyspark.sources.store import export_run, read_export
 from tallyspark.sources.tables import Tables
 
 AS_OF = dt.date(2025, 6, 30)
+A_YEAR_AGO = dt.date(2024, 6, 30)
 YEARS = 3
 
 
@@ -113,6 +114,17 @@ def forecast_anniversaries(spark: SparkSession, data_dir: str, as_of: dt.date =
     return plan.forecast_anniversaries(_daily(spark, data_dir, as_of, years), as_of)
 
 
+def forecast_shortfalls(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, years: int = YEARS) -> DataFrame:
+    """When each ledger's forecast balance first falls below zero, and its lowest point."""
+    return plan.forecast_shortfalls(_daily(spark, data_dir, as_of, years))
+
+
+def forecast_vs_actual(spark: SparkSession, data_dir: str, as_of: dt.date = A_YEAR_AGO) -> DataFrame:
+    """A past year's forecast against the income and expenses then recorded, by month."""
+    t = Tables(spark, data_dir)
+    return plan.forecast_vs_actual(t.ledger_txns, t.ledger_shares, t.subcategory_dim, as_of)
+
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),
@@ -288,3 +300,37 @@ SELECT ledger_id, transaction_id, interval, subcategory_id, flow,
        count(*) AS n_occurrences, min(date) AS first_date, max(date) AS last_date
 FROM labelled WHERE flow IS NOT NULL AND amount IS NULL
 GROUP BY ledger_id, transaction_id, interval, subcategory_id, flow"""
+
+FORECAST_SHORTFALLS_SQL = "WITH RECURSIVE " + _balances_sql("2025-06-30", "2028-06-30") + """
+SELECT ledger_id, min(CASE WHEN balance < 0 THEN date END) AS first_negative,
+       (SELECT min(e.date) FROM daily e WHERE e.ledger_id = d.ledger_id AND e.balance = min(d.balance)) AS lowest_date,
+       min(balance) AS lowest_balance
+FROM daily d GROUP BY ledger_id"""
+
+FORECAST_VS_ACTUAL_SQL = "WITH RECURSIVE " + _flows_sql("2024-07-01", "2025-06-30").replace(
+    "WHERE t.txn_date IS NOT NULL", "WHERE t.txn_date <= DATE '2024-06-30'"
+) + """,
+forecast AS (
+  SELECT ledger_id, strftime(date, '%Y-%m') AS month, sum(incomes) AS incomes, sum(expenses) AS expenses
+  FROM flows GROUP BY ALL
+),
+actual AS (
+  SELECT s.ledger_id, strftime(t.txn_date, '%Y-%m') AS month,
+         sum(CASE WHEN t.subcategory_id BETWEEN 101 AND 106 THEN s.base_amount END) AS income,
+         sum(CASE WHEN t.subcategory_id BETWEEN 101 AND 106 THEN 0 ELSE s.base_amount END) AS expenses
+  FROM ledger_shares s
+  JOIN ledger_txns t ON t.ledger_id = s.ledger_id AND t.transaction_id = s.transaction_id
+  JOIN subcategory_dim d ON d.subcategory_id = t.subcategory_id
+  WHERE s.amount > 0 GROUP BY ALL
+),
+months AS (
+  SELECT l.ledger_id, strftime(g.m, '%Y-%m') AS month
+  FROM (SELECT DISTINCT ledger_id FROM ledger_txns) l,
+       generate_series(DATE '2024-07-01', DATE '2025-06-01', INTERVAL 1 MONTH) AS g(m)
+)
+SELECT m.ledger_id, m.month, coalesce(f.incomes, 0) AS forecast_income, coalesce(f.expenses, 0) AS forecast_expenses,
+       coalesce(a.income, 0) AS income, coalesce(a.expenses, 0) AS expenses,
+       coalesce(f.incomes, 0) - coalesce(f.expenses, 0) - (coalesce(a.income, 0) - coalesce(a.expenses, 0)) AS balance_error
+FROM months m
+LEFT JOIN forecast f ON f.ledger_id = m.ledger_id AND f.month = m.month
+LEFT JOIN actual a ON a.ledger_id = m.ledger_id AND a.month = m.month"""

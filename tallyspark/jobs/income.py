@@ -80,8 +80,7 @@ def record_income(
     writer.append("ledger_shares", plan.posted_shares(posted), schemas.LEDGER_SHARES)
     income_ids = [i for i, _ in plan.INCOME_SUBCATEGORIES]
     writer.write("subcategory_dim", taxonomy.seed_subcategories(t.subcategory_dim, income_ids), schemas.SUBCATEGORY_DIM)
-    categories = taxonomy.seed_categories(taxonomy.categories_from_feed(t.category_feed))
-    writer.write("category_dim", categories, schemas.CATEGORY_DIM)
+    writer.write("category_dim", taxonomy.seed_categories(t.category_dim), schemas.CATEGORY_DIM)
     writer.commit()
     return posted
 

@@ -65,6 +65,12 @@ def write_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 
+def group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every participant has paid in each group of a ledger, in EUR, with names."""
+    t = Tables(spark, data_dir)
+    return plan.group_costs(t.ledger_txns, t.ledger_shares, t.group_dim, t.user_dim)
+
+
 # DuckDB SQL stating what each job returns, used by the tests -----------------
 
 LEDGER_LINES_SQL = """
@@ -108,3 +114,14 @@ SELECT t.ledger_id, t.transaction_id,
 FROM ledger_txns t LEFT JOIN subcategory_dim d ON d.subcategory_id = t.subcategory_id"""
 
 WRITE_LEDGER_SQL = "SELECT * FROM ledger_txns"
+
+GROUP_COSTS_SQL = """
+SELECT s.ledger_id, t.group_id, s.user_id, g.group_name, u.name AS user_name,
+       coalesce(sum(s.base_amount), 0) AS paid,
+       count(*) FILTER (s.base_amount IS NULL AND s.amount IS DISTINCT FROM 0) AS n_unpriced
+FROM ledger_shares s
+JOIN ledger_txns t ON t.ledger_id = s.ledger_id AND t.transaction_id = s.transaction_id
+LEFT JOIN group_dim g ON g.ledger_id = t.ledger_id AND g.group_id = t.group_id
+LEFT JOIN user_dim u ON u.ledger_id = s.ledger_id AND u.user_id = s.user_id
+WHERE t.group_id IS NOT NULL
+GROUP BY s.ledger_id, t.group_id, s.user_id, g.group_name, u.name"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark import schemas
 from tallyspark.plans import sync as plan
+from tallyspark.plans import taxonomy
 from tallyspark.plans.taxonomy import subcategory_lookup
 from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import VersionWriter, read_version
@@ -155,6 +157,60 @@ def sync_ledger_shares(
     return read_version(spark, root, version, "ledger_shares", schemas.LEDGER_SHARES)
 
 
+CHANGES = T.StructType(
+    [
+        T.StructField("ledger_id", T.LongType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+    ]
+)
+
+
+def sync_all_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    version: str | None = None,
+    ledger_ids: list[int] | None = None,
+) -> DataFrame:
+    """Bring all six stored tables up to date as one new version (all or none).
+
+    Groups and friends are only ever added and keep their stored names.  With
+    ``ledger_ids`` only those ledgers are synced.  Returns the log of the version:
+    every group, friend and header that was added, changed or deleted.
+    """
+    t, chosen = Tables(spark, data_dir), Tables(spark, data_dir, ledger_ids)
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
+    current = writer.write("feed_current", plan.current_records(chosen.expense_feed), CURRENT_RECORDS)
+    ledgers = None if ledger_ids is None else spark.createDataFrame([(i,) for i in ledger_ids], "ledger_id long")
+    txns, shares = plan.apply_current_records(
+        t.ledger_txns, t.ledger_shares, current, subcategory_lookup(t.category_feed), ledgers
+    )
+    txns = writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
+    writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
+    groups = writer.write("groups_added", taxonomy.new_groups(t.group_dim, chosen.group_feed), schemas.GROUPS_DIM)
+    users = writer.write("users_added", taxonomy.new_users(t.user_dim, chosen.friend_feed), schemas.USERS_DIM)
+    writer.append("group_dim", groups, schemas.GROUPS_DIM)
+    writer.append("user_dim", users, schemas.USERS_DIM)
+    writer.write("category_dim", taxonomy.sync_categories(t.category_dim, t.category_feed), schemas.CATEGORY_DIM)
+    writer.write(
+        "subcategory_dim", taxonomy.sync_subcategories(t.subcategory_dim, t.category_feed), schemas.SUBCATEGORY_DIM
+    )
+    log = (
+        groups.select("ledger_id", F.lit("group_dim"), "group_id", F.lit("added"))
+        .union(users.select("ledger_id", F.lit("user_dim"), "user_id", F.lit("added")))
+        .union(
+            plan.changed_transactions(t.ledger_txns, txns).select(
+                "ledger_id", F.lit("ledger_txns"), "transaction_id", "action"
+            )
+        )
+    )
+    changes = writer.write("sync_changes", log.toDF(*CHANGES.names), CHANGES)
+    writer.commit()
+    return changes
+
+
 # DuckDB SQL stating what each job returns, used by the tests -----------------
 
 _CURRENT = """
@@ -254,3 +310,16 @@ UNION ALL
 SELECT s.* FROM ledger_shares s
 WHERE EXISTS (SELECT 1 FROM local_txns l WHERE l.ledger_id = s.ledger_id AND l.transaction_id = s.transaction_id)
 UNION ALL SELECT * FROM live_shares"""
+
+SYNC_ALL_TABLES_SQL = SYNC_LEDGER_SQL.replace("\nSELECT t.* FROM ledger_txns t WHERE t.ledger_id NOT IN", """,
+new_txns AS (SELECT t.* FROM ledger_txns t WHERE t.ledger_id NOT IN""") + """)
+SELECT DISTINCT ledger_id, 'group_dim' AS table_name, id AS row_id, 'added' AS action
+FROM group_feed f WHERE NOT EXISTS (FROM group_dim d WHERE d.ledger_id = f.ledger_id AND d.group_id = f.id)
+UNION ALL
+SELECT DISTINCT ledger_id, 'user_dim', id, 'added'
+FROM friend_feed f WHERE NOT EXISTS (FROM user_dim d WHERE d.ledger_id = f.ledger_id AND d.user_id = f.id)
+UNION ALL
+SELECT coalesce(o.ledger_id, n.ledger_id), 'ledger_txns', coalesce(o.transaction_id, n.transaction_id),
+       CASE WHEN o.ledger_id IS NULL THEN 'added' WHEN n.ledger_id IS NULL THEN 'deleted' ELSE 'changed' END
+FROM ledger_txns o FULL JOIN new_txns n ON n.ledger_id = o.ledger_id AND n.transaction_id = o.transaction_id
+WHERE o.ledger_id IS NULL OR n.ledger_id IS NULL OR o IS DISTINCT FROM n"""

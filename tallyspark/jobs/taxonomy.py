@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyspark import schemas
 from tallyspark.plans import taxonomy as plan
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import read_version, write_version
+from tallyspark.sources.store import VersionWriter
 from tallyspark.sources.tables import Tables
 
 
@@ -31,27 +31,62 @@ def ingest_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.subcategories_from_feed(Tables(spark, data_dir).category_feed)
 
 
-def seed_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reserved subcategories and the Income category added where absent; both
-    tables stored as a new version.  Returns the subcategory table."""
-    t = Tables(spark, data_dir)
-    subcategories = plan.seed_subcategories(t.subcategory_dim)
-    categories = plan.seed_categories(plan.categories_from_feed(t.category_feed))
-    root, version = ledger_root(spark, out_dir), new_version_id()
-    write_version(spark, root, version, {
-        "subcategory_dim": (subcategories, schemas.SUBCATEGORY_DIM),
-        "category_dim": (categories, schemas.CATEGORY_DIM),
-    })
-    return read_version(spark, root, version, "subcategory_dim", schemas.SUBCATEGORY_DIM)
+def _merge(spark, data_dir, out_dir, version) -> VersionWriter:
+    """A new version that stores only the merged tables and names the rest."""
+    return VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir, copy=False)
 
 
-def sync_subcategories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def seed_taxonomy(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Reserved subcategories and the Income category added to the stored tables where
+    absent; both stored as a new version.  Returns the subcategory table."""
+    t, writer = Tables(spark, data_dir), _merge(spark, data_dir, out_dir, version)
+    stored = writer.write("subcategory_dim", plan.seed_subcategories(t.subcategory_dim), schemas.SUBCATEGORY_DIM)
+    writer.write("category_dim", plan.seed_categories(t.category_dim), schemas.CATEGORY_DIM)
+    writer.commit()
+    return stored
+
+
+def sync_subcategories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
     """Service subcategories missing from the stored table added; stored as a new version."""
-    t = Tables(spark, data_dir)
+    t, writer = Tables(spark, data_dir), _merge(spark, data_dir, out_dir, version)
     merged = plan.sync_subcategories(t.subcategory_dim, t.category_feed)
-    root, version = ledger_root(spark, out_dir), new_version_id()
-    write_version(spark, root, version, {"subcategory_dim": (merged, schemas.SUBCATEGORY_DIM)})
-    return read_version(spark, root, version, "subcategory_dim", schemas.SUBCATEGORY_DIM)
+    stored = writer.write("subcategory_dim", merged, schemas.SUBCATEGORY_DIM)
+    writer.commit()
+    return stored
+
+
+def sync_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Service categories and the reserved Income category added where absent; stored as a new version."""
+    t, writer = Tables(spark, data_dir), _merge(spark, data_dir, out_dir, version)
+    stored = writer.write("category_dim", plan.sync_categories(t.category_dim, t.category_feed), schemas.CATEGORY_DIM)
+    writer.commit()
+    return stored
+
+
+def merge_groups_dim(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Landed groups added to the stored group table, whose names stay; stored as a new version."""
+    t, writer = Tables(spark, data_dir), _merge(spark, data_dir, out_dir, version)
+    stored = writer.append("group_dim", plan.new_groups(t.group_dim, t.group_feed), schemas.GROUPS_DIM)
+    writer.commit()
+    return stored
+
+
+def merge_users_dim(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
+) -> DataFrame:
+    """Landed friends added to the stored friend table, whose names stay; stored as a new version."""
+    t, writer = Tables(spark, data_dir), _merge(spark, data_dir, out_dir, version)
+    stored = writer.append("user_dim", plan.new_users(t.user_dim, t.friend_feed), schemas.USERS_DIM)
+    writer.commit()
+    return stored
 
 
 # DuckDB SQL stating what each job returns, used by the tests -----------------
@@ -100,3 +135,18 @@ SELECT subcategory_id, subcategory FROM subcategory_dim
 UNION ALL
 SELECT CAST(subcategory_id AS INTEGER), subcategory FROM reserved
 WHERE subcategory_id NOT IN (SELECT subcategory_id FROM subcategory_dim)"""
+
+SYNC_CATEGORIES_SQL = """
+WITH service AS (SELECT id, arg_min(name, feed_pos) AS name FROM category_feed GROUP BY id)
+SELECT category_id, category FROM category_dim
+UNION ALL SELECT id, name FROM service WHERE id NOT IN (SELECT category_id FROM category_dim)
+UNION ALL
+SELECT 100, 'Income' WHERE 100 NOT IN (SELECT category_id FROM category_dim UNION ALL SELECT id FROM service)"""
+
+MERGE_GROUPS_DIM_SQL = "WITH landed AS (" + GROUPS_DIM_SQL + """)
+SELECT ledger_id, group_id, group_name FROM group_dim
+UNION ALL SELECT * FROM landed ANTI JOIN group_dim USING (ledger_id, group_id)"""
+
+MERGE_USERS_DIM_SQL = "WITH landed AS (" + USERS_DIM_SQL + """)
+SELECT ledger_id, user_id, name FROM user_dim
+UNION ALL SELECT * FROM landed ANTI JOIN user_dim USING (ledger_id, user_id)"""

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.classify import EXPENSE, INCOME, forecast_flow
-from tallyspark.functions.dates import day_label
+from tallyspark.functions.dates import day_label, month_key
 from tallyspark.operators import recurrence
 from tallyspark.operators.recurrence import RECURRING, calendar_spine, check_years, horizon_end
 from tallyspark.plans.ledger import K, first_share, with_known_subcategory
+from tallyspark.plans.report import monthly_cells, monthly_pivot, report_lines
 from tallyspark.schemas import BASE_MONEY
 
 MAX_YEARS = 5
@@ -179,6 +180,49 @@ def forecast_anniversaries(daily: DataFrame, start: dt.date) -> DataFrame:
     return daily.where(is_anniversary).select("ledger_id", "date", "balance")
 
 
+def forecast_shortfalls(daily: DataFrame) -> DataFrame:
+    """Per ledger, the first day with a balance below zero (NULL if none) and the
+    earliest day of the lowest balance."""
+    lowest = F.min(F.struct("balance", "date"))
+    return daily.groupBy("ledger_id").agg(
+        F.min(F.when(F.col("balance") < 0, F.col("date"))).alias("first_negative"),
+        lowest["date"].alias("lowest_date"),
+        lowest["balance"].alias("lowest_balance"),
+    )
+
+
+def forecast_vs_actual(txns: DataFrame, shares: DataFrame, subcategories: DataFrame, as_of: dt.date) -> DataFrame:
+    """The year after ``as_of``, month by month: what the recurring entries dated up to
+    ``as_of`` forecast, and what the ledger then recorded under the report rule.
+
+    Every ledger with a header has a row for each month.  Forecast, records and empty
+    months are stacked and summed, so only monthly sums are shuffled for it."""
+    start, end = as_of + dt.timedelta(days=1), horizon_end(as_of, 1)
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    entries = recurring_entries(txns.where(F.col("txn_date") < first), shares)
+    occ = occurrences(label_entries(entries, subcategories), start, end)
+    flows = daily_flows(occ.withColumn("date", F.trunc("date", "month")))
+    recorded = txns.where(F.col("txn_date").between(first, last))
+    actual = monthly_pivot(monthly_cells(report_lines(recorded, shares, subcategories)))
+    months = F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")))
+    calendar = txns.select("ledger_id").distinct().select("ledger_id", months.alias("date"))
+
+    zero = F.lit(0).cast(BASE_MONEY)
+    columns = ["forecast_income", "forecast_expenses", "income", "expenses"]
+    stacked = (
+        calendar.select("ledger_id", month_key("date"), zero, zero, zero, zero)
+        .union(flows.select("ledger_id", month_key("date"), "incomes", "expenses", zero, zero))
+        .union(actual.select("ledger_id", "month", zero, zero, "income", "expense"))
+        .toDF("ledger_id", "month", *columns)
+    )
+    error = F.col("forecast_income") - F.col("forecast_expenses") - F.col("income") + F.col("expenses")
+    return (
+        stacked.groupBy("ledger_id", "month")
+        .agg(*[F.sum(c).cast(BASE_MONEY).alias(c) for c in columns])
+        .withColumn("balance_error", error.cast(BASE_MONEY))
+    )
+
+
 __all__ = [
     "forecast_horizon",
     "recurring_entries",
@@ -191,5 +235,7 @@ __all__ = [
     "unpriced_entries",
     "forecast_checkpoints",
     "forecast_anniversaries",
+    "forecast_shortfalls",
+    "forecast_vs_actual",
     "calendar_spine",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.classify import forecast_flow, reconcile_flow, report_flow
 from tallyspark.operators.latest import first_by
 from tallyspark.operators.sizing import broadcast_if_small
+from tallyspark.schemas import BASE_MONEY
 
 K = ["ledger_id", "transaction_id"]
 
@@ -73,3 +74,26 @@ def classify_forecast(txns: DataFrame, subcategories: DataFrame) -> DataFrame:
     return labelled.select(
         *K, forecast_flow(interval="repeat_interval").alias("flow_type")
     )
+
+
+def group_costs(txns: DataFrame, shares: DataFrame, groups: DataFrame, users: DataFrame) -> DataFrame:
+    """EUR paid by every participant of each group, with stored names where there are any.
+
+    ``n_unpriced`` counts the shares without an EUR value that are not zero.  Names are
+    joined after the sums, so they meet one row per group and participant."""
+    headers = txns.where(F.col("group_id").isNotNull()).select(*K, "group_id")
+    unpriced = F.col("base_amount").isNull() & ~F.col("amount").eqNullSafe(F.lit(0))
+    costs = (
+        shares.select(*K, "user_id", "amount", "base_amount")
+        .join(headers, K)
+        .groupBy("ledger_id", "group_id", "user_id")
+        .agg(
+            F.coalesce(F.sum("base_amount"), F.lit(0)).cast(BASE_MONEY).alias("paid"),
+            F.count_if(unpriced).alias("n_unpriced"),
+        )
+    )
+    return (
+        costs.join(groups.select("ledger_id", "group_id", "group_name"), ["ledger_id", "group_id"], "left")
+        .join(users.select("ledger_id", "user_id", F.col("name").alias("user_name")), ["ledger_id", "user_id"], "left")
+        .select("ledger_id", "group_id", "user_id", "group_name", "user_name", "paid", "n_unpriced")
+    )

@@ -190,6 +190,20 @@ def apply_current_records(
     return new_txns, new_shares
 
 
+def changed_transactions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(ledger_id, transaction_id, action) of headers that ``new`` added, changed or
+    deleted; two NULLs count as equal."""
+    rest = [c for c in old.columns if c not in K]
+    before = old.select(*K, F.struct(*rest).alias("_old"))
+    both = before.join(new.select(*K, F.struct(*rest).alias("_new")), K, "full")
+    action = (
+        F.when(F.col("_old").isNull(), F.lit("added"))
+        .when(F.col("_new").isNull(), F.lit("deleted"))
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("changed"))
+    )
+    return both.select(*K, action.alias("action")).where(F.col("action").isNotNull())
+
+
 def sync_ledger(
     txns: DataFrame,
     shares: DataFrame,

@@ -27,11 +27,15 @@ RESERVED_SUBCATEGORIES = [
 RESERVED_CATEGORIES = [(100, "Income")]
 
 
+def missing_rows(dim: DataFrame, incoming: DataFrame, key: str | list[str]) -> DataFrame:
+    """Rows of ``incoming`` whose key ``dim`` lacks."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return incoming.select(*dim.columns).join(dim.select(*keys), keys, "left_anti")
+
+
 def insert_missing(dim: DataFrame, incoming: DataFrame, key: str | list[str]) -> DataFrame:
     """Rows of ``incoming`` whose key ``dim`` lacks, appended to ``dim`` unchanged."""
-    keys = [key] if isinstance(key, str) else list(key)
-    new = incoming.select(*dim.columns).join(dim.select(*keys), keys, "left_anti")
-    return dim.unionByName(new)
+    return dim.unionByName(missing_rows(dim, incoming, key))
 
 
 def groups_dim(group_feed: DataFrame) -> DataFrame:
@@ -102,3 +106,18 @@ def seed_categories(categories: DataFrame) -> DataFrame:
 def sync_subcategories(subcategories: DataFrame, category_feed: DataFrame) -> DataFrame:
     """Service subcategories the stored table lacks, added; stored names never replaced."""
     return insert_missing(subcategories, subcategories_from_feed(category_feed), "subcategory_id")
+
+
+def new_groups(groups: DataFrame, group_feed: DataFrame) -> DataFrame:
+    """Landed groups that the stored table lacks, under their first name."""
+    return missing_rows(groups, groups_dim(group_feed), ["ledger_id", "group_id"])
+
+
+def new_users(users: DataFrame, friend_feed: DataFrame) -> DataFrame:
+    """Landed friends that the stored table lacks, under their first name."""
+    return missing_rows(users, users_dim(friend_feed), ["ledger_id", "user_id"])
+
+
+def sync_categories(categories: DataFrame, category_feed: DataFrame) -> DataFrame:
+    """Service categories and the reserved Income category added where absent; stored names stay."""
+    return seed_categories(insert_missing(categories, categories_from_feed(category_feed), "category_id"))

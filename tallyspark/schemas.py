@@ -156,6 +156,9 @@ TABLES = {
     "ledger_txns": LEDGER_TXNS,
     "ledger_shares": LEDGER_SHARES,
     "subcategory_dim": SUBCATEGORY_DIM,
+    "category_dim": CATEGORY_DIM,
+    "group_dim": GROUPS_DIM,
+    "user_dim": USERS_DIM,
     "fact_balances": FACT_BALANCES,
     "expense_feed": EXPENSE_FEED,
     "group_feed": GROUP_FEED,

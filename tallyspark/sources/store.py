@@ -23,7 +23,10 @@ from tallyspark.schemas import conform
 from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, read_marker, read_table
 
 LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
-"""The stored tables that a full ledger version names; all others are landed."""
+"""The stored tables that every full ledger version names."""
+NAME_TABLES = ("group_dim", "user_dim", "category_dim")
+"""Stored names, which a version has once a job has merged them; until then they are
+read from the landed directory."""
 
 
 def version_path(root: str, version: str) -> str:
@@ -45,10 +48,12 @@ class VersionWriter:
     With ``source``, the data directory or version that the new state builds on,
     the version becomes a full one: ``commit`` carries over the ledger tables
     that were not written.  Parts of an earlier version are listed.  Tables of a
-    plain directory, which its owner may replace, are copied once.
+    plain directory, which its owner may replace, are copied once, unless ``copy``
+    is off: then only the tables written here are stored and all others are still
+    read from that directory.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: str, source: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, version: str, source: str | None = None, copy: bool = True):
         self.spark = spark
         self.root = root
         self.version = version
@@ -56,6 +61,7 @@ class VersionWriter:
         self.parts: dict[str, list[str]] = {}
         self.source = source
         self.base = read_marker(spark, source) if source else None
+        self.copy = copy
 
     def _source_parts(self, name: str) -> list[str]:
         if self.base is not None and name in self.base.tables:
@@ -85,10 +91,11 @@ class VersionWriter:
 
     def commit(self) -> str:
         landed = self.base.landed if self.base is not None else self.source
-        if self.source:
-            for name in LEDGER_TABLES:
-                if name not in self.parts:
-                    self.parts[name] = self._source_parts(name)
+        earlier = self.base.tables if self.base is not None else {}
+        for name in LEDGER_TABLES + NAME_TABLES:
+            missing = self.source and self.copy and name in LEDGER_TABLES
+            if name not in self.parts and (name in earlier or missing):
+                self.parts[name] = self._source_parts(name)
         marker = self.spark.createDataFrame([(self.version, landed, self.parts)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/{COMMIT_MARKER}")
         return self.path

@@ -12,6 +12,7 @@ import duckdb
 PROJECT_TABLES = [
     "expense_feed", "ledger_txns", "ledger_shares", "group_feed", "friend_feed",
     "income_entries", "fact_balances", "category_feed", "subcategory_dim", "fx_feed",
+    "group_dim", "user_dim", "category_dim",
 ]
 
 

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 from decimal import Decimal
 
 from tallyspark import schemas
-from tallyspark.jobs import currency, forecast, income, reconcile, report, sync
+from tallyspark.jobs import currency, forecast, income, reconcile, refresh, report, sync
 from tallyspark.plans import income as income_plan
 from tallyspark.plans import report as report_plan
 from tallyspark.sources.store import read_version
@@ -83,3 +83,29 @@ def test_jobs_build_on_each_others_ledger(spark, tmp_path):
 def test_missing_rates_read_the_shares_once(spark):
     plan = plan_of(currency.missing_rates(spark, data_dir("sf0.001")))
     assert plan.count("ledger_shares.parquet]") == 1
+
+
+def test_refresh_leaves_nothing_to_reconcile(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path)
+    summary = refresh.refresh_ledgers(spark, landed, out_dir=out, run="june").collect()
+    final = f"{out}/ledger/june-reconciled"
+    assert len(summary) == Tables(spark, landed).fact_balances.count()
+    assert all((r.adjustment_id is None) == (r.gap == 0) and r.end_balance is not None for r in summary)
+    assert reconcile.reconcile_ledgers(spark, final, out_dir=out).where("gap <> 0").count() == 0
+    assert spark.read.parquet(f"{out}/report/monthly_report").count() > 0
+
+
+def test_second_sync_of_all_tables_changes_nothing(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path)
+    assert sync.sync_all_tables(spark, landed, out, "first").count() > 0
+    assert sync.sync_all_tables(spark, f"{out}/ledger/first", out, "second").count() == 0
+    stored = lambda folder: {(r.ledger_id, r.group_id): r.group_name for r in Tables(spark, folder).group_dim.collect()}
+    assert stored(landed).items() <= stored(f"{out}/ledger/second").items()
+
+
+def test_sync_of_chosen_ledgers_leaves_others(spark, tmp_path):
+    landed = data_dir("sf0.001")
+    changed = {r.ledger_id for r in sync.sync_all_tables(spark, landed, str(tmp_path / "all")).collect()}
+    chosen = min(changed)
+    some = sync.sync_all_tables(spark, landed, str(tmp_path / "some"), ledger_ids=[chosen])
+    assert len(changed) > 1 and {r.ledger_id for r in some.collect()} == {chosen}

@@ -60,6 +60,20 @@ def test_repeated_passage_stays_once(spark):
     assert repeated_passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeats_without_punctuation_or_spaces():
+    # Random words and characters, made up for the test.
+    plain = lambda seed, n: prose(seed, n).replace(".", "")
+    chinese = lambda seed, n: "".join(random.Random(seed).choices([chr(c) for c in range(0x4E00, 0x5600)], k=n))
+    for make, n, space in ((plain, 50, " "), (chinese, 100, "")):
+        for i in range(100):
+            passage = make(i, n)
+            first, second = (space.join([make(1000 + i + j, 30 + i % 17), passage, make(2000 + i + j, 40)]) for j in (0, 500))
+            text, _, removed = repeated_passages.without_repeats(second, repeated_passages.runs(first)[-1])
+            middle = passage[len(passage) * 2 // 5 : len(passage) * 3 // 5]
+            assert removed and middle not in text
+            assert text.startswith(second[:60] if space else second[:20]) and text.endswith(second[-60:] if space else second[-20:])
+
+
 def test_compression_scores_on_unseen_texts(spark):
     junk = lambda i: " ".join(w + random.Random(i).choice(["$$", "##"]) for w in prose(i, 120).split())
     model = compression_quality.fit([(prose(i, 120).encode(), 1) for i in range(150)] + [(junk(i).encode(), 0) for i in range(150)])

@@ -45,6 +45,23 @@ def test_large_groups_are_dealt_into_blocks(spark, monkeypatch):
     check_links(spark)
 
 
+def test_blocks_of_pages_with_one_template_stay_small(spark, monkeypatch):
+    most, seen, confirmed = 4000, [], near_duplicates.confirmed_links
+
+    def spied(docs, members, size, percent):
+        blocks = members.select("cluster", F.explode("blocks").alias("block"))
+        seen.append(blocks.groupBy("cluster", "block").count().agg(F.max("count")).first()[0])
+        return confirmed(docs, members, size, percent)
+
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", most)
+    monkeypatch.setattr(near_duplicates, "confirmed_links", spied)
+    texts = [f"{prose(500, 160)} {prose(600 + i, 40)}" for i in range(100)]
+    texts[99] = edited(texts[3], 1, 2)
+    got = near_duplicates.near_duplicates(documents(spark, texts), size=4).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_by_hand(texts, 4)
+    assert len(seen) == 2 and max(seen) * 197 < 2 * most
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

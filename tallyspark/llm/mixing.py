@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import WORD, read_table, stored
+from tallyspark.operators.sizing import broadcast_if_small
 
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Words of the mix as a share of all words, and how often a source may be repeated.
@@ -17,6 +19,16 @@ SHARE, MOST_REPEATS = 1.5, 2.0
 BLOCKS = 64
 
 
+def origin() -> Column:
+    """A document's source as a text that is never null and sorts a missing source last."""
+    return F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
+
+
+def size() -> Column:
+    """Words of a document."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def source_targets(
     sources: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS
 ) -> DataFrame:
@@ -47,6 +59,13 @@ def source_targets(
     )
 
 
+def copies(place: Column, most: float, seed: int) -> Column:
+    """Whole numbers that the stretch of the document at ``place`` (1, 2, ...) of its source crosses."""
+    rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(most)))
+    offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return F.floor(offset + rate * place) - F.floor(offset + rate * (place - 1))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -73,8 +92,8 @@ def mix_sources(
     sized = stored(
         docs.select(
             "doc_id",
-            F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("origin"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            origin().alias("origin"),
+            size().alias("size"),
         ),
         "sizes",
     )
@@ -90,18 +109,10 @@ def mix_sources(
     starts = blocks.select(*block, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")).join(targets, "origin")
 
     place = F.col("start") + F.row_number().over(W.partitionBy(block).orderBy("size", "doc_id"))
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "origin"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
         keyed.join(starts, block)
         .withColumn("place", place)
-        .withColumn("rate", F.least(rate, F.lit(float(most))))
-        .withColumn("offset", offset)
-        .withColumn(
-            "copies",
-            F.floor(F.col("offset") + F.col("rate") * F.col("place"))
-            - F.floor(F.col("offset") + F.col("rate") * (F.col("place") - 1)),
-        )
+        .withColumn("copies", copies(F.col("place"), most, seed))
         .select(
             "doc_id",
             F.when(F.col("origin").startswith("0"), F.substring("origin", 2, 1 << 30)).alias("source"),
@@ -114,11 +125,49 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
-    taken = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(stored(taken, "mix"), "doc_id")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+def file_runs(docs: DataFrame) -> DataFrame:
+    """Rows and words of each source in each file that ``docs`` is read from, and where the source starts there."""
+    rows = docs.select("_metadata.file_path", "_metadata.row_index", origin().alias("origin"), size().alias("size"))
+    return rows.groupBy("file_path", "origin").agg(
+        F.count("*").alias("n"), F.sum("size").alias("words"), F.min("row_index").alias("first"), F.max("row_index").alias("last")
+    )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = WEIGHTS,
+    share: float = SHARE,
+    most: float = MOST_REPEATS,
+    seed: int = 0,
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as systematic sampling along its source takes it.
+
+    Sources are walked through file by file.  Where every source's rows lie together in each
+    file, a row's place in its source follows from its place in the file and one number for
+    each file and source, so texts are not moved.  Other rows are first stored that way.
+
+    Odd rows are treated as in ``mix_sources``; repeated rows have places of their own.
+    """
+    try:
+        runs = stored(file_runs(docs), "runs")
+        together = runs.where("last - first + 1 <> n").isEmpty()
+    except AnalysisException:  # these rows are not read from files
+        together = False
+    if not together:
+        docs = stored(docs.sortWithinPartitions("source"), "by_source")
+        runs = stored(file_runs(docs), "runs")
+    targets = source_targets(runs.groupBy("origin").agg(F.sum("words").alias("source_size")), weights, share, most)
+    earlier = W.partitionBy("origin").orderBy("file_path").rowsBetween(W.unboundedPreceding, -1)
+    starts = runs.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).join(targets, "origin")
+    starts = starts.select("file_path", "origin", "start", "source_size", "target")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "_metadata.file_path", "_metadata.row_index", origin().alias("origin"))
+    return (
+        rows.join(broadcast_if_small(starts), ["file_path", "origin"])
+        .withColumn("copies", copies(F.col("start") + F.col("row_index"), most, seed))
+        .where("copies > 0")
+        .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+        .select("document.*")
+    )
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

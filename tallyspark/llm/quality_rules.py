@@ -9,12 +9,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tallyspark.llm.tables import WORD, read_table, stored
+from tallyspark.operators.sizing import broadcast_if_small
 
 #: Words in a repeated window (a power of two), and the share of such words (in hundredths) that fails a text.
 WINDOW, MOST_REPEATED = 8, 30
 LEAST_WORDS = 20
-#: Most frequent words of a language that make up its word histogram, and their longest length.
-COMMON_WORDS, COMMON_LENGTH = 32, 6
+#: Most frequent words of a language that make up its word histogram.
+COMMON_WORDS = 32
 #: Jensen-Shannon distances (0 to 1) beyond which a document is rejected, each with the
 #: number of words from which the histogram is long enough to be judged.
 MOST_CLASS_DISTANCE, CLASS_LEAST_WORDS = 0.15, 40
@@ -67,11 +68,22 @@ def distance(terms: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), terms / 2))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """Per document: its counts, characters in each class, and its short words."""
+def usual_words(docs: DataFrame) -> DataFrame:
+    """(lang, word, usual): each language's most frequent words and their shares of all its words."""
+    found = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    counted = stored(found.groupBy("lang", "word").count(), "words")
+    ranked = counted.withColumn("place", F.row_number().over(W.partitionBy("lang").orderBy(F.desc("count"), "word")))
+    totals = counted.groupBy("lang").agg(F.sum("count").alias("all_words"))
+    common = ranked.where(F.col("place") <= COMMON_WORDS).join(totals, "lang")
+    return stored(common.select("lang", "word", (F.col("count") / F.col("all_words")).alias("usual")), "usual_words")
+
+
+def measured(docs: DataFrame, usual: DataFrame) -> DataFrame:
+    """Per document: its counts, characters in each class, and those of its words that are usual."""
     text = F.coalesce("text", F.lit(""))
     without = lambda c, pattern: F.regexp_replace(c, pattern, "")
-    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text"))
+    common = broadcast_if_small(usual.groupBy("lang").agg(F.collect_set("word").alias("common")))
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), text.alias("text")).join(common, "lang", "left")
     return (
         with_windows(rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))))
         .withColumn("no_letters", without(F.col("text"), r"[\p{L}\p{M}]+"))
@@ -83,7 +95,7 @@ def measured(docs: DataFrame) -> DataFrame:
             "doc_id",
             "lang",
             F.monotonically_increasing_id().alias("row"),
-            F.filter("words", lambda w: F.length(w) <= COMMON_LENGTH).alias("short_words"),
+            F.filter("words", lambda w: F.array_contains("common", w)).alias("common_words"),
             F.size("words").cast("long").alias("n_words"),
             (F.length("text") - F.length("no_letters") + F.length("no_space")).cast("long").alias("word_chars"),
             (F.length("no_space") - F.length("no_symbols")).cast("long").alias("n_symbols"),
@@ -104,31 +116,21 @@ def class_distances(measures: DataFrame) -> DataFrame:
     """Adds ``class_distance``: character classes against the median document of the language."""
     all_chars = sum((F.get("classes", F.lit(i)) for i in range(1, 5)), F.get("classes", F.lit(0)))
     shares = [F.coalesce(F.try_divide(F.get("classes", F.lit(i)), all_chars), F.lit(0.0)) for i in range(5)]
-    rows = measures.select("*", *[c.alias(f"share{i}") for i, c in enumerate(shares)]).drop("classes", "short_words")
-    usual = stored(
-        rows.groupBy("lang").agg(*[F.percentile_approx(f"share{i}", 0.5, 1000).alias(f"usual{i}") for i in range(5)]),
-        "usual_characters",
-    )
+    rows = measures.select("*", *[c.alias(f"share{i}") for i, c in enumerate(shares)]).drop("classes", "common_words")
+    medians = rows.groupBy("lang").agg(*[F.percentile_approx(f"share{i}", 0.5, 1000).alias(f"usual{i}") for i in range(5)])
+    whole = sum((F.col(f"usual{i}") for i in range(1, 5)), F.col("usual0"))
+    usual = stored(medians.select("lang", *[F.coalesce(F.try_divide(f"usual{i}", whole), F.lit(0.0)).alias(f"usual{i}") for i in range(5)]), "usual_characters")
     terms = sum((term(F.col(f"share{i}"), F.col(f"usual{i}")) for i in range(1, 5)), term(F.col("share0"), F.col("usual0")))
     return rows.join(usual, "lang").withColumn("class_distance", distance(terms)).drop(
         *[f"share{i}" for i in range(5)], *[f"usual{i}" for i in range(5)]
     )
 
 
-def word_distances(measures: DataFrame) -> DataFrame:
-    """(row, word_distance): frequent short words against all documents of the language."""
-    ranked = W.partitionBy("lang").orderBy(F.desc("count"), "word")
-    short = measures.select("row", "lang", "n_words", F.explode("short_words").alias("word"))
-    counted = short.groupBy("lang", "word").count().withColumn("place", F.row_number().over(ranked))
-    totals = measures.groupBy("lang").agg(F.sum("n_words").alias("all_words"))
-    usual = stored(
-        counted.where(F.col("place") <= COMMON_WORDS)
-        .join(totals, "lang")
-        .select("lang", "word", (F.col("count") / F.col("all_words")).alias("usual")),
-        "usual_words",
-    )
+def word_distances(measures: DataFrame, usual: DataFrame) -> DataFrame:
+    """(row, word_distance): the language's most frequent words against all its documents."""
+    common = measures.select("row", "lang", "n_words", F.explode("common_words").alias("word"))
     here = (
-        short.join(usual, ["lang", "word"])
+        common.join(usual, ["lang", "word"])
         .groupBy("row", "n_words", "lang", "word", "usual")
         .count()
         .withColumn("share", F.col("count") / F.col("n_words"))
@@ -163,7 +165,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     A document fails outright with fewer than ``LEAST_WORDS`` words, or when over
     ``MOST_REPEATED`` percent of its words lie in repeated windows.  Every other document is
     compared with its language: the shares of letters, white space, symbols, digits and other
-    characters, and those of the language's most frequent short words.  It is rejected when a
+    characters, and those of the language's most frequent words.  It is rejected when a
     Jensen-Shannon distance exceeds its limit, provided that the text is long enough for it.
     The references cover all documents.
 
@@ -174,14 +176,15 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, class_distance, word_distance.
     """
-    measures = stored(measured(docs), "text_measures")
+    usual = usual_words(docs)
+    measures = stored(measured(docs, usual), "text_measures")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     far = ((F.col("n_words") >= CLASS_LEAST_WORDS) & (F.col("class_distance") > MOST_CLASS_DISTANCE)) | (
         (F.col("n_words") >= WORD_LEAST_WORDS) & (F.col("word_distance") > MOST_WORD_DISTANCE)
     )
     return (
         class_distances(measures)
-        .join(word_distances(measures), "row")
+        .join(word_distances(measures, usual), "row")
         .withColumn("base_failed", failed)
         .select(
             "doc_id",

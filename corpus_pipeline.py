@@ -2,6 +2,10 @@
 
 Every stage takes the documents that its predecessor kept, and all but the last return the
 columns of documents.  Each result is written as Parquet and read back for the next stage.
+
+Documents with null or empty texts fail the quality rules and go.  Repeated rows count as equal
+documents, of which deduplication keeps one doc_id with all its rows.  Null languages and sources
+are a language and a source of their own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keeps one document of each group of near copies, sorted by source as mixing needs it."""
+    return near_duplicates.drop_near_duplicates(docs).sortWithinPartitions("source")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,7 +63,10 @@ def allocate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_income(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
 ) -> DataFrame:
-    """Post every valid entry and reject the others, as one new ledger version.
+    """Post every valid entry once and reject the others, as one new ledger version.
+
+    A version remembers the ids of the entries posted so far, and later runs on it skip
+    them: running again posts only entries that landed since.
 
     The version holds the headers and shares with the posted rows appended
     (on an earlier version only the new rows are written; tables of a plain folder are copied once),
@@ -72,10 +75,14 @@ def record_income(
     are returned.
     """
     t = Tables(spark, data_dir)
-    parsed = plan.parse_entries(t.income_entries)
     writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
+    entries, before = t.income_entries, writer.earlier_parts("posted_entries")
+    if before:
+        entries = plan.not_posted(entries, t.posted_entries)
+    parsed = plan.parse_entries(entries)
     posted = writer.write("income_posted", plan.post_income(plan.valid_income(parsed), t.ledger_txns), POSTED)
     writer.write("income_rejected", plan.rejected_income(parsed), REJECTED)
+    writer.append("posted_entries", posted, schemas.POSTED_ENTRIES, before)
     writer.append("ledger_txns", plan.posted_headers(posted), schemas.LEDGER_TXNS)
     writer.append("ledger_shares", plan.posted_shares(posted), schemas.LEDGER_SHARES)
     income_ids = [i for i, _ in plan.INCOME_SUBCATEGORIES]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.functions.dates import day_month_year
+from tallyspark.functions.money import cents_of_text
 from tallyspark.operators.numbering import id_buckets, number_rows
 from tallyspark.operators.sizing import broadcast_if_small
 
@@ -37,7 +38,6 @@ INTERVALS = ["One-time", "Weekly", "Fortnightly", "Monthly", "Yearly"]
 REASONS = ("category", "amount", "date", "interval")
 
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_EXACT = "decimal(38,18)"
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     subcategory_id = F.when(as_id.isin(*ids), as_id).otherwise(
         F.try_element_at(by_name, F.lower(category))
     )
-    exact = F.when(amount_text.rlike(_NUMBER), amount_text.try_cast(_EXACT))
-    amount = F.bround(exact, 2).try_cast(schemas.BASE_MONEY)
+    amount = F.when(amount_text.rlike(_NUMBER), cents_of_text(amount_text))
     intervals = F.create_map(*[F.lit(x) for name in INTERVALS for x in (name.lower(), name)])
     interval = F.try_element_at(intervals, F.lower(interval_text))
     txn_date = day_month_year(date_text)
@@ -87,6 +86,11 @@ def rejected_income(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size("reasons") > 0).select("ledger_id", "entry_id", "reasons")
 
 
+def not_posted(entries: DataFrame, posted: DataFrame) -> DataFrame:
+    """Entries whose id is not among the ``posted`` ones (ledger_id, entry_id)."""
+    return entries.join(posted.select("ledger_id", "entry_id"), ["ledger_id", "entry_id"], "left_anti")
+
+
 def local_id_base(txns: DataFrame) -> DataFrame:
     """Per ledger, the least of 0 and its stored transaction ids."""
     return txns.groupBy("ledger_id").agg(

@@ -137,6 +137,12 @@ INCOME_ENTRIES = _fields(
     ("entered_at", T.TimestampNTZType()),
 )
 
+POSTED_ENTRIES = _fields(
+    ("ledger_id", T.LongType()),
+    ("entry_id", T.LongType()),
+)
+"""Typed income entries that a ledger version has posted already."""
+
 # Derived tables -------------------------------------------------------------
 
 FX_RATES = _fields(
@@ -166,6 +172,7 @@ TABLES = {
     "category_feed": CATEGORY_FEED,
     "fx_feed": FX_FEED,
     "income_entries": INCOME_ENTRIES,
+    "posted_entries": POSTED_ENTRIES,
 }
 """Schema of every table a job can read from a data directory, by name."""
 

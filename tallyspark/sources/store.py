@@ -27,6 +27,8 @@ LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
 NAME_TABLES = ("group_dim", "user_dim", "category_dim")
 """Stored names, which a version has once a job has merged them; until then they are
 read from the landed directory."""
+STATE_TABLES = ("posted_entries",)
+"""What earlier jobs did, which only versions have."""
 
 
 def version_path(root: str, version: str) -> str:
@@ -63,6 +65,10 @@ class VersionWriter:
         self.base = read_marker(spark, source) if source else None
         self.copy = copy
 
+    def earlier_parts(self, name: str) -> list[str]:
+        """Folders of a table that only versions have, as ``source`` has it; none on a plain folder."""
+        return list(self.base.tables.get(name, [])) if self.base is not None else []
+
     def _source_parts(self, name: str) -> list[str]:
         if self.base is not None and name in self.base.tables:
             return list(self.base.tables[name])
@@ -92,7 +98,7 @@ class VersionWriter:
     def commit(self) -> str:
         landed = self.base.landed if self.base is not None else self.source
         earlier = self.base.tables if self.base is not None else {}
-        for name in LEDGER_TABLES + NAME_TABLES:
+        for name in LEDGER_TABLES + NAME_TABLES + STATE_TABLES:
             missing = self.source and self.copy and name in LEDGER_TABLES
             if name not in self.parts and (name in earlier or missing):
                 self.parts[name] = self._source_parts(name)

@@ -80,6 +80,32 @@ def test_jobs_build_on_each_others_ledger(spark, tmp_path):
     assert report.monthly_report(spark, at("booked")).count() > 0
 
 
+def test_income_is_posted_once(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path)
+    at = lambda version: f"{out}/ledger/{version}"
+    first = income.record_income(spark, landed, out, version="first")
+    assert first.count() > 0
+    # Other jobs in between keep what was posted.
+    sync.sync_ledger(spark, at("first"), out, version="synced")
+    assert income.record_income(spark, at("synced"), out, version="second").count() == 0
+    assert Tables(spark, at("second")).ledger_txns.count() == Tables(spark, at("synced")).ledger_txns.count()
+
+
+def test_only_new_income_is_posted(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path / "out")
+    t = Tables(spark, landed)
+    folder = tmp_path / "landed"
+    for name in ("ledger_txns", "ledger_shares", "subcategory_dim", "category_dim"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    t.income_entries.where("entry_id % 2 = 0").write.parquet(f"{folder}/income_entries.parquet")
+    first = income.record_income(spark, str(folder), out, version="first").collect()
+    t.income_entries.where("entry_id % 2 = 1").write.mode("append").parquet(f"{folder}/income_entries.parquet")
+    second = income.record_income(spark, f"{out}/ledger/first", out, version="second").collect()
+    assert {r.entry_id % 2 for r in first} == {0} and {r.entry_id % 2 for r in second} == {1}
+    ids = [(r.ledger_id, r.transaction_id) for r in first + second]
+    assert len(set(ids)) == len(ids) == income.validate_income(spark, landed).count()
+
+
 def test_missing_rates_read_the_shares_once(spark):
     plan = plan_of(currency.missing_rates(spark, data_dir("sf0.001")))
     assert plan.count("ledger_shares.parquet]") == 1
@@ -92,6 +118,10 @@ def test_refresh_leaves_nothing_to_reconcile(spark, tmp_path):
     assert len(summary) == Tables(spark, landed).fact_balances.count()
     assert all((r.adjustment_id is None) == (r.gap == 0) and r.end_balance is not None for r in summary)
     assert reconcile.reconcile_ledgers(spark, final, out_dir=out).where("gap <> 0").count() == 0
+    again = refresh.refresh_ledgers(spark, final, out_dir=out, run="july").collect()
+    assert all(r.adjustment_id is None for r in again)
+    count = lambda folder: Tables(spark, folder).ledger_txns.count()
+    assert count(f"{out}/ledger/july-reconciled") == count(final)
     assert spark.read.parquet(f"{out}/report/monthly_report").count() > 0
 
 

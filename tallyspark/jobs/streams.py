@@ -71,7 +71,7 @@ def stream_sync_ledger(
     """
     work = work or run_dir(spark, "stream_sync", out_dir)
     current = sync_from_stream(spark, feed_source or _landed(spark, data_dir, "expense_feed"), work, max_files_per_trigger)
-    root, version = store_sync(spark, data_dir, current, out_dir)
+    root, version = store_sync(spark, data_dir, current, out_dir, latest=lambda records: records)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 

@@ -11,7 +11,7 @@ from tallyspark.plans import sync as plan
 from tallyspark.plans import taxonomy
 from tallyspark.plans.taxonomy import subcategory_lookup
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import VersionWriter, read_version
+from tallyspark.sources.store import VersionWriter, ledger_bucket, read_version
 from tallyspark.sources.tables import Tables
 
 CURRENT_COLUMNS = [
@@ -109,26 +109,58 @@ CURRENT_RECORDS = T.StructType(
 )
 
 
+def feed_positions(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """How far each ledger's feed goes, and a hash of the subcategory names that its records are given."""
+    names = F.sort_array(F.collect_list(F.struct("name", "subcategory_id")))
+    taxonomy = lookup.agg(F.xxhash64(names).alias("taxonomy")).scalar()
+    return records.groupBy("ledger_id").agg(F.max("feed_pos").alias("feed_pos")).withColumn("taxonomy", taxonomy)
+
+
+def merge_feed(
+    writer: VersionWriter, records: DataFrame, ledger_ids: list[int] | None = None, latest=plan.current_records
+) -> tuple[DataFrame, DataFrame]:
+    """Merge feed ``records`` into the headers and shares of a new version.
+
+    A version knows how far it has merged each ledger's feed.  Later syncs on it merge only
+    ledgers with newer records, and write only the buckets that hold them; all ledgers are
+    merged again if subcategory names have changed.  ``ledger_ids`` names the ledgers
+    instead.  The current records (``latest`` of the records) are stored first, because the merge reads them five
+    times.  Returns the headers before and after, of the buckets written."""
+    spark, t = writer.spark, Tables(writer.spark, writer.source)
+    lookup = subcategory_lookup(t.category_feed)
+    positions, ledgers = feed_positions(records, lookup), None
+    if writer.earlier_parts("synced_feed"):
+        if ledger_ids is not None:
+            chosen = F.col("ledger_id").isin(ledger_ids)
+            positions = t.synced_feed.where(~chosen).unionByName(positions.where(chosen))
+        positions = writer.write("synced_feed", positions, schemas.SYNCED_FEED)
+        ledgers = positions.join(t.synced_feed, schemas.SYNCED_FEED.names, "left_anti").select("ledger_id")
+        records = records.join(ledgers, "ledger_id", "left_semi") if ledger_ids is None else records
+    else:
+        writer.write("synced_feed", positions, schemas.SYNCED_FEED)
+    if ledger_ids is not None:
+        ledgers = spark.createDataFrame([(i,) for i in ledger_ids], "ledger_id long")
+    current = writer.write("feed_current", latest(records), CURRENT_RECORDS)
+    buckets = None if ledgers is None else {r[0] for r in ledgers.select(ledger_bucket()).distinct().collect()}
+    before = writer.open_buckets("ledger_txns", schemas.LEDGER_TXNS, buckets)
+    shares = writer.open_buckets("ledger_shares", schemas.LEDGER_SHARES, buckets)
+    txns, shares = plan.apply_current_records(before, shares, current, lookup, ledgers)
+    writer.rewrite("ledger_shares", shares, schemas.LEDGER_SHARES)
+    return before, writer.rewrite("ledger_txns", txns, schemas.LEDGER_TXNS)
+
+
 def store_sync(
     spark: SparkSession,
     data_dir: str,
-    current: DataFrame,
+    records: DataFrame,
     out_dir: str | None = None,
     version: str | None = None,
+    latest=plan.current_records,
 ) -> tuple[str, str]:
-    """Merge current feed records into the stored ledger as one new version.
-
-    The current records are stored first (they are read five times by the
-    merge), then the new headers and shares; the version is committed only
-    after both are written.  Returns (root, version)."""
-    t = Tables(spark, data_dir)
+    """Merge feed records into the stored ledger as one new version, committed only
+    after both tables are written.  Returns (root, version)."""
     writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
-    stored = writer.write("feed_current", current, CURRENT_RECORDS)
-    txns, shares = plan.apply_current_records(
-        t.ledger_txns, t.ledger_shares, stored, subcategory_lookup(t.category_feed)
-    )
-    writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
-    writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
+    merge_feed(writer, records, latest=latest)
     writer.commit()
     return writer.root, writer.version
 
@@ -136,9 +168,9 @@ def store_sync(
 def run_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
 ) -> tuple[str, str]:
-    """Merge the whole landed feed into the ledger as one new version (both
+    """Merge the landed feed into the ledger as one new version (both
     tables or neither).  Returns (root, version)."""
-    return store_sync(spark, data_dir, _current(spark, data_dir), out_dir, version)
+    return store_sync(spark, data_dir, Tables(spark, data_dir).expense_feed, out_dir, version)
 
 
 def sync_ledger(
@@ -182,13 +214,7 @@ def sync_all_tables(
     """
     t, chosen = Tables(spark, data_dir), Tables(spark, data_dir, ledger_ids)
     writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
-    current = writer.write("feed_current", plan.current_records(chosen.expense_feed), CURRENT_RECORDS)
-    ledgers = None if ledger_ids is None else spark.createDataFrame([(i,) for i in ledger_ids], "ledger_id long")
-    txns, shares = plan.apply_current_records(
-        t.ledger_txns, t.ledger_shares, current, subcategory_lookup(t.category_feed), ledgers
-    )
-    txns = writer.write("ledger_txns", txns, schemas.LEDGER_TXNS)
-    writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
+    before, txns = merge_feed(writer, chosen.expense_feed, ledger_ids)
     groups = writer.write("groups_added", taxonomy.new_groups(t.group_dim, chosen.group_feed), schemas.GROUPS_DIM)
     users = writer.write("users_added", taxonomy.new_users(t.user_dim, chosen.friend_feed), schemas.USERS_DIM)
     writer.append("group_dim", groups, schemas.GROUPS_DIM)
@@ -201,7 +227,7 @@ def sync_all_tables(
         groups.select("ledger_id", F.lit("group_dim"), "group_id", F.lit("added"))
         .union(users.select("ledger_id", F.lit("user_dim"), "user_id", F.lit("added")))
         .union(
-            plan.changed_transactions(t.ledger_txns, txns).select(
+            plan.changed_transactions(before, txns).select(
                 "ledger_id", F.lit("ledger_txns"), "transaction_id", "action"
             )
         )

@@ -143,6 +143,13 @@ POSTED_ENTRIES = _fields(
 )
 """Typed income entries that a ledger version has posted already."""
 
+SYNCED_FEED = _fields(
+    ("ledger_id", T.LongType()),
+    ("feed_pos", T.LongType()),
+    ("taxonomy", T.LongType()),
+)
+"""How far a ledger version has merged each ledger's feed, and a hash of the subcategory names it used."""
+
 # Derived tables -------------------------------------------------------------
 
 FX_RATES = _fields(
@@ -173,6 +180,7 @@ TABLES = {
     "fx_feed": FX_FEED,
     "income_entries": INCOME_ENTRIES,
     "posted_entries": POSTED_ENTRIES,
+    "synced_feed": SYNCED_FEED,
 }
 """Schema of every table a job can read from a data directory, by name."""
 

@@ -7,7 +7,10 @@ written only after every table of the version has been written successfully,
 that names the folders ("parts") making up each table.  A table rewritten by
 the version has one part; a table the version only appends to lists the
 earlier state's parts followed by the new rows, so posting a few rows never
-copies the whole table.  Parts are never modified once written.  A reader opens
+copies the whole table.  A sync writes the ledger tables by *bucket*, a hash of
+the ledger id: buckets of ledgers without changes are listed as they are, and
+rows that were appended since are sorted into buckets on the way.  Parts are
+never modified once written.  A reader opens
 a named version and refuses one without the marker, so an interrupted write
 leaves the previous version as the current one.  Choosing which version is
 current is left to the caller, who passes its folder to the next job as the
@@ -16,21 +19,39 @@ data directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import conform
-from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, read_marker, read_table
+from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, read_marker, read_table, table_folders
 
 LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
 """The stored tables that every full ledger version names."""
 NAME_TABLES = ("group_dim", "user_dim", "category_dim")
 """Stored names, which a version has once a job has merged them; until then they are
 read from the landed directory."""
-STATE_TABLES = ("posted_entries",)
+STATE_TABLES = ("posted_entries", "synced_feed")
 """What earlier jobs did, which only versions have."""
 
 
+BUCKETS = 16
+"""Buckets of ledgers in which a sync writes the ledger tables."""
+
+
+def ledger_bucket() -> Column:
+    """The bucket of a row's ledger."""
+    return F.pmod(F.xxhash64("ledger_id"), F.lit(BUCKETS)).cast("int")
+
+
+def bucket_of(part: str) -> int | None:
+    """The bucket whose rows a folder holds, or None if it may hold rows of any ledger."""
+    found = re.search(r"/bucket=(\d+)$", part)
+    return int(found[1]) if found else None
+
+
 def version_path(root: str, version: str) -> str:
     """Folder of ``version`` under ``root``."""
     return f"{root.rstrip('/')}/{version}"
@@ -64,6 +85,7 @@ class VersionWriter:
         self.source = source
         self.base = read_marker(spark, source) if source else None
         self.copy = copy
+        self.unchanged: dict[str, list[str]] = {}
 
     def earlier_parts(self, name: str) -> list[str]:
         """Folders of a table that only versions have, as ``source`` has it; none on a plain folder."""
@@ -95,6 +117,27 @@ class VersionWriter:
         self.parts[name] = [*(self._source_parts(name) if base_parts is None else base_parts), own]
         return self.spark.read.schema(schema).parquet(*self.parts[name])
 
+    def open_buckets(self, name: str, schema, buckets: Collection[int] | None = None) -> DataFrame:
+        """Rows of ``source``'s table that :meth:`rewrite` must write again: those of ``buckets``
+        (by default all), and those of parts that are not in buckets yet."""
+        stored = self.base is not None and name in self.base.tables
+        parts = list(self.base.tables[name]) if stored else table_folders(self.spark, self.source, name)
+        rest = [p for p in parts if buckets is None or bucket_of(p) in (None, *buckets)]
+        self.unchanged[name] = [p for p in parts if p not in rest]
+        return self.spark.read.schema(schema).parquet(*rest) if rest else self.spark.createDataFrame([], schema)
+
+    def rewrite(self, name: str, df: DataFrame, schema) -> DataFrame:
+        """Store what became of the rows of :meth:`open_buckets`, by bucket; all other buckets are listed.
+
+        Spark splits the bucket of a very busy ledger over several tasks.  Returns the rows written."""
+        target = f"{self.path}/{name}"
+        rows = conform(df, schema).withColumn("bucket", ledger_bucket()).hint("rebalance", "bucket")
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(target)
+        written = self.spark.read.schema(rows.schema).parquet(target)
+        own = [f"{target}/bucket={r.bucket}" for r in written.select("bucket").distinct().collect()]
+        self.parts[name] = sorted(self.unchanged.pop(name) + own) or [target]
+        return written.drop("bucket")
+
     def commit(self) -> str:
         landed = self.base.landed if self.base is not None else self.source
         earlier = self.base.tables if self.base is not None else {}

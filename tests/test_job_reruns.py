@@ -5,13 +5,15 @@ import io
 from contextlib import redirect_stdout
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tallyspark import schemas
 from tallyspark.jobs import currency, forecast, income, reconcile, refresh, report, sync
 from tallyspark.plans import income as income_plan
 from tallyspark.plans import report as report_plan
-from tallyspark.sources.store import read_version
+from tallyspark.sources.store import ledger_bucket, read_version
 from tallyspark.sources.tables import Tables
-from tests.sql_check import data_dir
+from tests.sql_check import data_dir, normalized
 
 
 def plan_of(df):
@@ -80,6 +82,31 @@ def test_jobs_build_on_each_others_ledger(spark, tmp_path):
     assert report.monthly_report(spark, at("booked")).count() > 0
 
 
+def test_sync_writes_only_buckets_of_changed_ledgers(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path / "out")
+    t, folder = Tables(spark, landed), tmp_path / "landed"
+    for name in ("ledger_txns", "ledger_shares", "subcategory_dim", "category_feed", "expense_feed", "income_entries", "category_dim"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    sync.sync_ledger(spark, str(folder), out, version="first")
+    # Posted income lies outside the buckets until the next sync sorts it in.
+    income.record_income(spark, f"{out}/ledger/first", out, version="paid")
+    synced = sync.sync_ledger(spark, f"{out}/ledger/paid", out, version="second").count()
+    assert synced == Tables(spark, f"{out}/ledger/paid").ledger_txns.count()
+    record = t.expense_feed.where("deleted_at is null").orderBy("ledger_id", "feed_pos").limit(1)
+    changed = record.withColumn("feed_pos", F.lit(10**12)).withColumn("id", F.lit(10**12)).cache()
+    changed.write.mode("append").parquet(f"{folder}/expense_feed.parquet")
+    third = sync.sync_ledger(spark, f"{out}/ledger/second", out, version="third")
+    ledger_id = changed.first().ledger_id
+    assert third.where("transaction_id = 1000000000000").collect()[0].ledger_id == ledger_id
+    assert third.count() == synced + 1
+    own = spark.createDataFrame([(ledger_id,)], "ledger_id long").select(ledger_bucket()).first()[0]
+    for name in ("ledger_txns", "ledger_shares"):
+        written = [p.name for p in (tmp_path / "out/ledger/third" / name).iterdir() if p.is_dir()]
+        assert written == [f"bucket={own}"]
+    full = sync.sync_ledger(spark, str(folder), out, version="full")
+    assert normalized(full.where("transaction_id >= 0").collect()) == normalized(third.where("transaction_id >= 0").collect())
+
+
 def test_income_is_posted_once(spark, tmp_path):
     landed, out = data_dir("sf0.001"), str(tmp_path)
     at = lambda version: f"{out}/ledger/{version}"

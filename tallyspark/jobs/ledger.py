@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schemas
 from tallyspark.plans import ledger as plan
+from tallyspark.plans.currency import normalize_currency, usable_quotes
+from tallyspark.plans.settle import group_positions, settling_payments
 from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import read_version, write_version
 from tallyspark.sources.tables import Tables
@@ -71,6 +73,13 @@ def group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.group_costs(t.ledger_txns, t.ledger_shares, t.group_dim, t.user_dim)
 
 
+def settle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who should pay whom in each group, in EUR, so that every expense is borne in equal parts."""
+    t = Tables(spark, data_dir)
+    priced = normalize_currency(t.ledger_txns, t.ledger_shares, usable_quotes(t.fx_feed))
+    return settling_payments(group_positions(t.ledger_txns, priced))
+
+
 # DuckDB SQL stating what each job returns, used by the tests -----------------
 
 LEDGER_LINES_SQL = """

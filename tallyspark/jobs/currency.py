@@ -8,7 +8,7 @@ from tallyspark import schemas
 from tallyspark.plans import currency as plan
 from tallyspark.plans.ledger import ledger_lines
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import VersionWriter
+from tallyspark.sources.store import VersionWriter, ledger_bucket
 from tallyspark.sources.tables import Tables
 
 
@@ -52,13 +52,21 @@ def unpriced_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_currency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None
 ) -> DataFrame:
-    """Set every share's base amount and store the shares table as a new version."""
+    """Set every share's base amount and store the shares table as a new version.
+
+    A version keeps the quotes it was priced with.  Later runs on it price and write only the
+    buckets of ledgers that new or changed quotes, or shares without a value, affect.
+    """
     t = Tables(spark, data_dir)
-    shares = plan.normalize_currency(t.ledger_txns, t.ledger_shares, plan.usable_quotes(t.fx_feed))
     writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
-    stored = writer.write("ledger_shares", shares, schemas.LEDGER_SHARES)
-    writer.commit()
-    return stored
+    quotes = writer.write("priced_quotes", plan.usable_quotes(t.fx_feed), schemas.FX_RATES)
+    txns, buckets = t.ledger_txns, None
+    if writer.earlier_parts("priced_quotes"):
+        ledgers = plan.ledgers_to_price(txns, t.ledger_shares, t.priced_quotes, quotes)
+        buckets = [r[0] for r in ledgers.select(ledger_bucket()).distinct().collect()]
+    shares = writer.open_buckets("ledger_shares", schemas.LEDGER_SHARES, buckets)
+    writer.rewrite("ledger_shares", plan.normalize_currency(txns, shares, quotes), schemas.LEDGER_SHARES)
+    return Tables(spark, writer.commit()).ledger_shares
 
 
 # DuckDB SQL stating what each job returns, used by the tests -----------------

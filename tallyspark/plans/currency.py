@@ -101,6 +101,22 @@ def normalize_currency(txns: DataFrame, shares: DataFrame, quotes: DataFrame) ->
     ).select(*shares.columns)
 
 
+def ledgers_to_price(txns: DataFrame, shares: DataFrame, before: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Ledgers with shares whose EUR value may differ since they were priced with the quotes ``before``.
+
+    The rate of a currency and date holds from one quote to the next, so it is resolved with both
+    sets of quotes for every date in use, a table bounded by the calendar.  Headers whose rate
+    differs are affected, and so are shares without a value that can have one now.
+    """
+    pairs = _needs_rate(txns).select("currency", "txn_date").distinct()
+    old = rates_as_of(pairs, before).select("currency", "txn_date", F.col("rate").alias("_old"))
+    moved = rates_as_of(pairs, quotes).join(old, ["currency", "txn_date"]).where(~F.col("rate").eqNullSafe(F.col("_old")))
+    repriced = txns.join(broadcast_if_small(moved.select("currency", "txn_date")), ["currency", "txn_date"], "left_semi")
+    empty = shares.where("base_amount is null and amount is not null").select(*K, "amount").join(header_rates(txns, quotes), K)
+    priceable = empty.where(F.col("txn_date").isNotNull() & base_value().isNotNull())
+    return repriced.select("ledger_id").union(priceable.select("ledger_id")).distinct()
+
+
 UNPRICED_REASONS = ("no header", "no amount", "no date", "no quote")
 
 

@@ -150,6 +150,31 @@ SYNCED_FEED = _fields(
 )
 """How far a ledger version has merged each ledger's feed, and a hash of the subcategory names it used."""
 
+REPORT_SUMS = _fields(
+    ("ledger_id", T.LongType()),
+    ("month", T.StringType()),
+    ("flow_type", T.StringType()),
+    ("subcategory", T.StringType()),
+    ("amount", BASE_MONEY),
+    ("n_lines", T.LongType()),
+)
+"""Sum and number of report lines, as of the ledger version that stores them."""
+
+REPORT_CHANGES = _fields(
+    ("ledger_id", T.LongType()),
+    ("month", T.StringType()),
+    ("flow_type", T.StringType()),
+    ("subcategory", T.StringType()),
+    ("old_amount", BASE_MONEY),
+    ("amount", BASE_MONEY),
+    ("old_lines", T.LongType()),
+    ("n_lines", T.LongType()),
+)
+TRANSACTION_KEYS = _fields(
+    ("ledger_id", T.LongType()),
+    ("transaction_id", T.LongType()),
+)
+
 # Derived tables -------------------------------------------------------------
 
 FX_RATES = _fields(
@@ -166,6 +191,8 @@ FRIEND_BALANCES = _fields(
 )
 
 TABLES = {
+    "priced_quotes": FX_RATES,
+    "report_sums": REPORT_SUMS,
     "ledger_txns": LEDGER_TXNS,
     "ledger_shares": LEDGER_SHARES,
     "subcategory_dim": SUBCATEGORY_DIM,

@@ -33,7 +33,7 @@ LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
 NAME_TABLES = ("group_dim", "user_dim", "category_dim")
 """Stored names, which a version has once a job has merged them; until then they are
 read from the landed directory."""
-STATE_TABLES = ("posted_entries", "synced_feed")
+STATE_TABLES = ("posted_entries", "synced_feed", "priced_quotes", "report_sums")
 """What earlier jobs did, which only versions have."""
 
 

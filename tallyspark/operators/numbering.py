@@ -1,14 +1,12 @@
-"""Exact row numbers within large groups, without one task per group.
+"""Exact row numbers within groups of any size, without one task per group.
 
 A plain ``row_number()`` window over a ledger sends the whole ledger to one
 task; a ledger holding a large share of all rows would then bottleneck the job.
-Here each group is cut into nested *buckets* by columns that are monotone in
-the wanted order (a date, then an id range sized from the data, then one id
-and a block of item positions).  Rows are numbered within their finest bucket;
-at every level the bucket sizes become running offsets with a window over the
-buckets of the enclosing bucket only.  The row number is the sum of the
-offsets plus the local number, so no window or numbering group grows with a
-hot key.
+Here all rows are range-partitioned in the wanted order and stored once, sorted.
+A group then lies in consecutive stretches, at most one per file, and a row's
+number is its place in its stretch plus the lengths of the group's earlier
+stretches.  Rows move once, however ids and dates relate, and the only window
+spans one row per group and file.
 """
 
 from __future__ import annotations
@@ -18,83 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TARGET_BUCKET_ROWS = 1 << 16
-ITEM_BLOCK = 1 << 16
-"""Item positions numbered together within one transaction."""
+from tallyspark.operators.sizing import broadcast_if_small
+from tallyspark.session import run_dir
 
 
-def number_rows(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    levels: Sequence[Sequence[tuple[Column, bool]]],
-    order: Sequence[Column],
-    name: str,
-) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per ``group_cols`` in the order (buckets, *order).
+def number_rows(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... per ``group_cols`` (never null) in the given order.
 
-    ``levels`` are nested bucket levels, coarsest first; each is a list of
-    (expression, descending) pairs.  Together they must be monotone along the
-    wanted order (rows of an earlier bucket come first), and ``order`` must be
-    a total order within the finest bucket for the numbers to be deterministic.
-
-    Rows are numbered within their finest bucket.  For each level, the sizes
-    of its buckets become running offsets with a window over the buckets of the
-    enclosing bucket, so every window spans one level's buckets only.  The
-    offsets are added up per finest bucket and joined back on its keys; the
-    rows are partitioned by those keys already, so they are shuffled once.
+    ``order`` must be a total order within a group for the numbers to be deterministic.
     """
-    group_cols = list(group_cols)
-    names = [[f"_bucket{i}_{j}" for j in range(len(level))] for i, level in enumerate(levels)]
-    flat = [n for level in names for n in level]
-    keys = group_cols + flat
-    staged = df.select(
-        "*",
-        *[expr.alias(n) for level, level_names in zip(levels, names) for (expr, _), n in zip(level, level_names)],
-    )
-    local = staged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    )
-    sizes = local.groupBy(*keys).agg(F.max("_local").alias("_size"))
-    level_offsets = []
-    prefix = list(group_cols)
-    for i, (level, level_names) in enumerate(zip(levels, names)):
-        level_keys = prefix + level_names
-        level_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(level, level_names)]
-        before = Window.partitionBy(*prefix).orderBy(*level_order).rowsBetween(Window.unboundedPreceding, -1)
-        finest = i == len(levels) - 1
-        level_sizes = sizes if finest else sizes.groupBy(*level_keys).agg(F.sum("_size").alias("_size"))
-        level_offsets.append((level_keys, level_sizes.select(
-            *level_keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias(f"_off{i}")
-        )))
-        prefix = level_keys
-    _, totals = level_offsets[-1]
-    totals = totals.withColumnRenamed(f"_off{len(levels) - 1}", "_offset")
-    for i, (level_keys, offsets) in reversed(list(enumerate(level_offsets[:-1]))):
-        totals = totals.join(offsets, level_keys, "inner").select(
-            *keys, (F.col("_offset") + F.col(f"_off{i}")).alias("_offset")
-        )
-    joined = local.join(totals, keys, "inner")
-    return joined.select(
-        *df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name)
-    )
-
-
-def id_buckets(df: DataFrame, id_col: str, target_rows: int = TARGET_BUCKET_ROWS) -> Column:
-    """A bucket column for a numeric id: ``(id - min) div width``, with the width
-    chosen from ``df`` so that a bucket holds about ``target_rows`` rows when
-    ids are spread evenly, however the rows fall into groups.  Uses scalar
-    subqueries, not a join; apply it to ``df`` or to a frame with the same ids.
-    Arithmetic is exact on the full 64-bit range; NULL ids form bucket -1."""
-    exact = "decimal(38,0)"
-    stats = df.agg(
-        F.min(F.col(id_col).cast(exact)).alias("lo"),
-        F.max(F.col(id_col).cast(exact)).alias("hi"),
-        F.count(id_col).alias("n"),
-    )
-    span = F.col("hi") - F.col("lo") + 1
-    width = F.greatest(
-        F.lit(1), F.ceil(span * F.lit(target_rows) / F.greatest(F.col("n"), F.lit(1)))
-    ).cast(exact)
-    params = stats.select(F.struct(F.col("lo").alias("lo"), width.alias("width"))).scalar()
-    bucket = F.floor((F.col(id_col).cast(exact) - params["lo"]) / params["width"]).cast("bigint")
-    return F.coalesce(bucket, F.lit(-1).cast("bigint"))
+    spark, group_cols = df.sparkSession, list(group_cols)
+    full_order = [F.col(c).asc() for c in group_cols] + list(order)
+    path = run_dir(spark, "numbered")
+    ranged = df.repartitionByRange(*full_order).sortWithinPartitions(*full_order).withColumn("_part", F.spark_partition_id())
+    ranged.write.parquet(path)
+    stored = spark.read.schema(ranged.schema).parquet(path)
+    rows = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    stretches = rows.groupBy(*group_cols, "_part", "_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
+    starts = broadcast_if_small(stretches.select(*group_cols, "_file", before.alias("_start")))
+    return rows.join(starts, [*group_cols, "_file"]).select(*df.columns, (F.col("_start") + F.col("_at")).cast("int").alias(name))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyspark import schemas
 from tallyspark.functions.dates import day_month_year
 from tallyspark.functions.money import cents_of_text
-from tallyspark.operators.numbering import id_buckets, number_rows
+from tallyspark.operators.numbering import number_rows
 from tallyspark.operators.sizing import broadcast_if_small
 
 # Typed income subcategories, chosen by id or by name.
@@ -100,8 +100,7 @@ def local_id_base(txns: DataFrame) -> DataFrame:
 
 def allocate_ids(valid: DataFrame, txns: DataFrame) -> DataFrame:
     """``transaction_id = base - r`` for the r-th valid entry of a ledger by entry_id."""
-    levels = [[(id_buckets(valid, "entry_id"), False)]]
-    ranked = number_rows(valid, ["ledger_id"], levels, [F.col("entry_id")], "_r")
+    ranked = number_rows(valid, ["ledger_id"], [F.col("entry_id")], "_r")
     base = broadcast_if_small(local_id_base(txns))
     joined = ranked.join(base, "ledger_id", "left")
     return joined.withColumn(

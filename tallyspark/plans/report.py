@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.classify import EXPENSE, INCOME, report_flow
 from tallyspark.functions.dates import month_key, month_label
 from tallyspark.functions.money import euro_text, percent_tenths_text
-from tallyspark.operators.numbering import ITEM_BLOCK, id_buckets, number_rows
+from tallyspark.operators.numbering import number_rows
 from tallyspark.operators.sizing import broadcast_if_small
 from tallyspark.plans.ledger import K, paid_shares
 from tallyspark.schemas import BASE_MONEY
@@ -163,23 +163,11 @@ def fold_small_slices(spend: DataFrame, threshold: str = FOLD_THRESHOLD) -> Data
     )
 
 
-def statement(lines: DataFrame, id_stats: DataFrame | None = None) -> DataFrame:
-    """Each ledger's lines newest first, numbered 1, 2, ... by date descending,
-    then transaction and item id.  Numbered per (ledger, day, transaction-id
-    range, transaction, item block) and offset by the sizes of the earlier
-    buckets at each level, so no task holds a whole ledger, a whole busy day
-    of one, or a whole huge transaction."""
-    undated_last = F.coalesce(F.col("txn_date"), F.lit("0001-01-01").cast("date"))
-    numbered = number_rows(
-        lines,
-        ["ledger_id"],
-        [
-            [(undated_last, True), (id_buckets(lines if id_stats is None else id_stats, "transaction_id"), False)],
-            [(F.col("transaction_id"), False), (F.floor(F.col("item_id") / ITEM_BLOCK), False)],
-        ],
-        [F.col("transaction_id").asc(), F.col("item_id").asc()],
-        "line_no",
-    )
+def statement(lines: DataFrame) -> DataFrame:
+    """Each ledger's lines newest first, numbered 1, 2, ... by date descending (undated
+    lines last), then transaction and item id."""
+    order = [F.col("txn_date").desc_nulls_last(), F.col("transaction_id").asc(), F.col("item_id").asc()]
+    numbered = number_rows(lines, ["ledger_id"], order, "line_no")
     return numbered.select(
         "ledger_id", "line_no", "transaction_id", "item_id", "txn_date",
         "subcategory", "flow_type", "amount",

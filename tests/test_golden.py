@@ -277,11 +277,11 @@ def test_named_ledger_with_empty_feed_loses_feed_rows(spark):
 
 
 def test_numbering_with_extreme_ids(spark):
-    from tallyspark.operators.numbering import id_buckets, number_rows
+    from tallyspark.operators.numbering import number_rows
 
     ids = [-(2**63), -5, 0, 7, 2**63 - 1, None]
     df = spark.createDataFrame([(1, i) for i in ids], "g bigint, id bigint")
-    out = number_rows(df, ["g"], [[(id_buckets(df, "id", target_rows=2), False)]], [F.col("id").asc_nulls_first()], "n")
+    out = number_rows(df, ["g"], [F.col("id").asc_nulls_first()], "n")
     got = [(r.id, r.n) for r in out.orderBy("n").collect()]
     assert got == [(None, 1), (-(2**63), 2), (-5, 3), (0, 4), (7, 5), (2**63 - 1, 6)]
 
@@ -311,14 +311,31 @@ def test_anniversaries_from_a_leap_day(spark):
     assert daily.count() == (D(2027, 2, 28) - D(2024, 2, 29)).days + 1
 
 
-def test_numbering_nested_levels(spark):
+def test_numbering_by_several_columns(spark):
     from tallyspark.operators.numbering import number_rows
 
     rows = [(1, d, t, i) for d in (3, 1, 2) for t in (20, 10) for i in range(3)] + [(2, 1, 5, 0)]
     df = spark.createDataFrame(rows, "g bigint, day int, txn bigint, item bigint")
-    levels = [[(F.col("day"), True)], [(F.col("txn"), False), (F.floor(F.col("item") / 2), False)]]
-    out = number_rows(df, ["g"], levels, [F.col("txn"), F.col("item")], "n")
+    out = number_rows(df, ["g"], [F.col("day").desc(), F.col("txn"), F.col("item")], "n")
     got = [(r.day, r.txn, r.item) for r in out.where("g = 1").orderBy("n").collect()]
     assert got == sorted(((d, t, i) for _, d, t, i in rows if _ == 1), key=lambda x: (-x[0], x[1], x[2]))
     assert [r.n for r in out.where("g = 1").orderBy("n").collect()] == list(range(1, 19))
     assert out.where("g = 2").first().n == 1
+
+
+def test_a_large_group_is_numbered_across_partitions(spark):
+    from tallyspark.operators.numbering import number_rows
+
+    # Ids that have nothing to do with the dates, nearly all in one group.
+    df = spark.range(5000).select(
+        (F.col("id") % 500 == 0).cast("int").alias("g"), F.xxhash64("id").alias("txn"), F.pmod(F.hash("id"), F.lit(40)).alias("day")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = number_rows(df, ["g"], [F.col("day").desc(), F.col("txn")], "n").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for group in (0, 1):
+        got = sorted((r for r in out if r.g == group), key=lambda r: r.n)
+        assert [r.n for r in got] == list(range(1, len(got) + 1))
+        assert got == sorted(got, key=lambda r: (-r.day, r.txn))

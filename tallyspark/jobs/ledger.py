@@ -10,7 +10,7 @@ from tallyspark.plans import ledger as plan
 from tallyspark.plans.currency import normalize_currency, usable_quotes
 from tallyspark.plans.settle import group_positions, settling_payments
 from tallyspark.session import ledger_root, new_version_id
-from tallyspark.sources.store import read_version, write_version
+from tallyspark.sources.store import VersionWriter, read_version, write_version
 from tallyspark.sources.tables import Tables
 
 
@@ -67,6 +67,22 @@ def write_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_version(spark, root, version, "ledger_txns", schemas.LEDGER_TXNS)
 
 
+def cluster_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str | None = None, buckets: int = 64
+) -> str:
+    """Store headers and shares side by side, by hash of the transaction key, as a new version.
+
+    Jobs that read this version join the two tables without shuffling either.  It pays off when
+    several jobs read one state; a sync on it writes buckets of ledgers again.  Aim at
+    100 to 200 MB of shares per bucket.  Returns the version's folder.
+    """
+    t = Tables(spark, data_dir)
+    writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
+    writer.cluster("ledger_txns", t.ledger_txns, schemas.LEDGER_TXNS, buckets)
+    writer.cluster("ledger_shares", t.ledger_shares, schemas.LEDGER_SHARES, buckets)
+    return writer.commit()
+
+
 def group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every participant has paid in each group of a ledger, in EUR, with names."""
     t = Tables(spark, data_dir)

@@ -11,7 +11,7 @@ from tallyspark.jobs.sync import SYNC_LEDGER_SQL, store_sync
 from tallyspark.session import run_dir
 from tallyspark.sources.store import read_version
 from tallyspark.sources.tables import table_folders
-from tallyspark.streaming.latest import read_latest, start_latest_stream
+from tallyspark.streaming.latest import fold_changes, read_latest, start_latest_stream
 
 EXPENSE_KEYS = ["ledger_id", "id"]
 RATE_KEYS = ["currency"]
@@ -44,13 +44,17 @@ def sync_from_stream(
     feed_source: str,
     work: str,
     max_files_per_trigger: int | None = None,
+    fold_after: int = 20,
 ) -> DataFrame:
     """Run the expense-feed stream until all available files are processed and
     return each expense's current record (with ``deleted``).  Progress and
-    state live under ``work``; calling again with the same ``work`` resumes."""
+    state live under ``work``; calling again with the same ``work`` resumes.
+    Once ``fold_after`` batches have come in, they are folded into the current
+    records, so that later runs do not read all history again."""
     stream = _feed_stream(spark, feed_source, schemas.EXPENSE_FEED, max_files_per_trigger)
     query = start_latest_stream(stream, EXPENSE_KEYS, ["feed_pos"], f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
+    fold_changes(spark, f"{work}/changes", schemas.EXPENSE_FEED, EXPENSE_KEYS, ["feed_pos"], fold_after)
     current = read_latest(spark, f"{work}/changes", schemas.EXPENSE_FEED, EXPENSE_KEYS, ["feed_pos"])
     return current.withColumn("deleted", F.col("deleted_at").isNotNull())
 

@@ -20,13 +20,14 @@ data directory.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import conform
-from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, read_marker, read_table, table_folders
+from tallyspark.sources.tables import COMMIT_MARKER, MARKER_SCHEMA, TRANSACTION_KEY, read_marker, read_table, table_folders
 
 LEDGER_TABLES = ("ledger_txns", "ledger_shares", "subcategory_dim")
 """The stored tables that every full ledger version names."""
@@ -138,6 +139,16 @@ class VersionWriter:
         self.parts[name] = sorted(self.unchanged.pop(name) + own) or [target]
         return written.drop("bucket")
 
+    def cluster(self, name: str, df: DataFrame, schema, buckets: int) -> None:
+        """Store a full table by hash of the transaction key (see ``clustered_table``)."""
+        target = f"{self.path}/{name}/clustered={buckets}"
+        rows = conform(df, schema).repartition(buckets, *TRANSACTION_KEY)
+        table = f"writing_{uuid.uuid4().hex}"
+        writer = rows.write.format("parquet").bucketBy(buckets, *TRANSACTION_KEY).sortBy(*TRANSACTION_KEY)
+        writer.option("path", target).saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")  # forgets the name; the files stay
+        self.parts[name] = [target]
+
     def commit(self) -> str:
         landed = self.base.landed if self.base is not None else self.source
         earlier = self.base.tables if self.base is not None else {}

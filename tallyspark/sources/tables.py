@@ -11,12 +11,16 @@ the directory they are delivered to.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.schemas import TABLES
 
+TRANSACTION_KEY = ("ledger_id", "transaction_id")
 COMMIT_MARKER = "_committed"
 MARKER_SCHEMA = "version string, landed string, tables map<string, array<string>>"
 
@@ -49,12 +53,31 @@ def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     return [table_path(marker.landed, name)]
 
 
+def clustered_table(spark: SparkSession, folder: str, buckets: int, schema) -> DataFrame:
+    """A dataset stored by hash of the transaction key, so that joins on the key need no shuffle.
+
+    The session's own catalog is told how the files are laid out; nothing is written."""
+    name = f"clustered_{hashlib.md5(folder.encode()).hexdigest()}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+    key = ", ".join(TRANSACTION_KEY)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{folder}'"
+    )
+    return spark.table(name)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, ledger_ids: list[int] | None = None
 ) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema, for all
     ledgers or only ``ledger_ids`` (the filter is pushed into the Parquet scan)."""
-    df = spark.read.schema(TABLES[name]).parquet(*table_folders(spark, data_dir, name))
+    folders = table_folders(spark, data_dir, name)
+    clustered = re.search(r"/clustered=(\d+)$", folders[0]) if len(folders) == 1 else None
+    if clustered:
+        df = clustered_table(spark, folders[0], int(clustered[1]), TABLES[name])
+    else:
+        df = spark.read.schema(TABLES[name]).parquet(*folders)
     if ledger_ids is not None and "ledger_id" in df.columns:
         df = df.where(F.col("ledger_id").isin(list(ledger_ids)))
     return df

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
-from tallyspark.jobs import currency, forecast, income, reconcile, refresh, report, sync
+from tallyspark.jobs import currency, forecast, income, ledger, reconcile, refresh, report, sync
 from tallyspark.plans import income as income_plan
 from tallyspark.plans import report as report_plan
 from tallyspark.sources.store import ledger_bucket, read_version
@@ -75,13 +75,29 @@ def test_jobs_build_on_each_others_ledger(spark, tmp_path):
     again = reconcile.post_adjustment(spark, at("booked"), out_dir=out, version="booked_again")
     gaps = first.where("gap <> 0").count()
     assert gaps > 0 and again.count() == 0
-    ledger = Tables(spark, at("booked_again")).ledger_txns
-    assert ledger.count() == synced + posted.count() + gaps
-    assert ledger.select("ledger_id", "transaction_id").distinct().count() == ledger.count()
+    headers = Tables(spark, at("booked_again")).ledger_txns
+    assert headers.count() == synced + posted.count() + gaps
+    assert headers.select("ledger_id", "transaction_id").distinct().count() == headers.count()
     assert forecast.forecast_balances(spark, at("booked")).count() > 0
     assert report.monthly_report(spark, at("booked")).count() > 0
 
 
+def test_clustered_ledger_is_joined_without_a_shuffle(spark, tmp_path):
+    landed, out = data_dir("sf0.001"), str(tmp_path)
+    folder = ledger.cluster_ledger(spark, landed, out, "clustered", buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = ledger.ledger_lines(spark, folder)
+        assert "SortMergeJoin" in plan_of(lines) and "Exchange" not in plan_of(lines)
+        assert "Exchange" in plan_of(ledger.ledger_lines(spark, landed))
+        assert normalized(lines.collect()) == normalized(ledger.ledger_lines(spark, landed).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Later jobs build on it as on any version.
+    assert income.record_income(spark, folder, out, version="paid").count() > 0
+    assert sync.sync_ledger(spark, f"{out}/ledger/paid", out, version="synced").count() > 0
+
+
 def test_sync_writes_only_buckets_of_changed_ledgers(spark, tmp_path):
     landed, out = data_dir("sf0.001"), str(tmp_path / "out")
     t, folder = Tables(spark, landed), tmp_path / "landed"

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tallyspark.llm.arrow_text import slices, texts, words
 from tallyspark.llm.tables import read_table, stored
 
-#: Classes of words, and words in each; all other words are a class of their own.
-CLASSES, MEMBERS = 32, 32
-#: Rows of the weight tables to which features are hashed, fewer than 2^16.
-ROWS = 1 << 13
+#: Classes of frequent words in a small corpus; a large one has more.
+LEAST_CLASSES = 32
+#: Rows of weights to which features are hashed, for each word that has a probability of its own.
+ROWS_PER_WORD = 8
+#: Changes of the model that one task adds up.
+SUMMED = 64
 #: Passes over parts of the corpus; tokens per gradient step; its size.
 ROUNDS, STEP_TOKENS, RATE = 2, 8192, 0.15
 #: Word counts that every task holds; the others are joined.
@@ -79,22 +81,27 @@ def count_words(docs: DataFrame) -> Counts:
 class Model:
     """Weights of the class of the next word, and of the word within its class.
 
-    Features are the last word, the last two together, and a skip to the second last alone.
-    Each is hashed to a row of weights.
+    The model grows with the corpus: of V distinct words the sqrt(V) most frequent, and 1,024
+    at least, have a probability of their own, in as many classes as each has members; all others are one class.
+
+    Features are the last word, the last two together, and skips to the second last and to the
+    third last alone.  Each is hashed to a row of weights.
     """
 
-    def __init__(self, frequent: np.ndarray, counts: np.ndarray, total: int):
-        best = np.lexsort((frequent, -counts))[: CLASSES * MEMBERS]
+    def __init__(self, frequent: np.ndarray, counts: np.ndarray, total: int, types: int):
+        self.size = size = max(LEAST_CLASSES, int(np.ceil(types**0.25)))
+        self.hashed = 1 << int(np.ceil(np.log2(ROWS_PER_WORD * size * size)))
+        best = np.lexsort((frequent, -counts))[: size * size]
         self.order = np.argsort(frequent[best])
         self.known = frequent[best][self.order]
-        share = np.zeros(CLASSES * MEMBERS)
+        share = np.zeros(size * size)
         share[: len(best)] = counts[best]
-        share = share.reshape(CLASSES, MEMBERS)
+        share = share.reshape(size, size)
         # The first rows are biases, which start at the words' own frequencies.
-        self.classes = np.zeros((ROWS + 1, CLASSES + 1), np.float32)
-        self.members = np.zeros((ROWS + CLASSES, MEMBERS), np.float32)
+        self.classes = np.zeros((self.hashed + 1, size + 1), np.float32)
+        self.members = np.zeros((self.hashed + size, size), np.float32)
         self.classes[0] = np.log(np.r_[max(total - share.sum(), 0), share.sum(axis=1)] + 0.5)
-        self.members[:CLASSES] = np.log(share + 1e-3)
+        self.members[:size] = np.log(share + 1e-3)
 
     def targets(self, found: np.ndarray) -> np.ndarray:
         """Rank of each token among the frequent words, or -1."""
@@ -105,15 +112,14 @@ class Model:
     def features(found: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         """Hashed context of every token; nothing before the start of a text counts."""
         place = np.arange(len(found)) - np.repeat(starts[:-1], np.diff(starts))
-        back = [np.where(place >= k, np.r_[np.zeros(k, np.uint64), found][: len(found)], np.uint64(k)) for k in (1, 2)]
+        back = [np.where(place >= k, np.r_[np.zeros(k, np.uint64), found][: len(found)], np.uint64(k)) for k in (1, 2, 3)]
         both = back[0] * MIX + back[1]
         return [(f ^ (f >> np.uint64(29))) * MIX + np.uint64(i) for i, f in enumerate([*back, both])]
 
-    @staticmethod
-    def rows(features: list[np.ndarray], biases: int, own: np.ndarray | int) -> list[np.ndarray]:
+    def rows(self, features: list[np.ndarray], biases: int, own: np.ndarray | int) -> list[np.ndarray]:
         """Rows of weights: the bias, and one for each feature joined with ``own``."""
         key = np.asarray(own, np.uint64) * MIX
-        hashed = [((f ^ key) * MIX >> np.uint64(40)).astype(np.int64) % ROWS + biases for f in features]
+        hashed = [((f ^ key) * MIX >> np.uint64(40)).astype(np.int64) % self.hashed + biases for f in features]
         return [np.broadcast_to(np.asarray(own, np.int64), hashed[0].shape), *hashed]
 
     @staticmethod
@@ -133,15 +139,15 @@ class Model:
             here = slice(at, at + STEP_TOKENS)
             rank, some = target[here], [f[here] for f in features]
             inner = [f[rank >= 0] for f in some]
-            yield here, rank, self.rows(some, 1, 0), self.rows(inner, CLASSES, rank[rank >= 0] // MEMBERS)
+            yield here, rank, self.rows(some, 1, 0), self.rows(inner, self.size, rank[rank >= 0] // self.size)
 
     def log_probabilities(self, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 of each token's probability; for a rare word that of the class of rare words."""
         out = np.zeros(len(found))
         for here, rank, outer, inner in self.parts(found, starts):
-            p = self.softmax(self.classes, outer)[np.arange(len(rank)), rank // MEMBERS + 1].astype(float)
+            p = self.softmax(self.classes, outer)[np.arange(len(rank)), rank // self.size + 1].astype(float)
             frequent = rank[rank >= 0]
-            p[rank >= 0] *= self.softmax(self.members, inner)[np.arange(len(frequent)), frequent % MEMBERS]
+            p[rank >= 0] *= self.softmax(self.members, inner)[np.arange(len(frequent)), frequent % self.size]
             out[here] = np.log10(np.maximum(p, 1e-30))
         return out
 
@@ -150,16 +156,17 @@ class Model:
         for _, rank, outer, inner in self.parts(found, starts):
             frequent = rank[rank >= 0]
             for weights, squares, rows, target in (
-                (self.classes, seen[0], outer, rank // MEMBERS + 1),
-                (self.members, seen[1], inner, frequent % MEMBERS),
+                (self.classes, seen[0], outer, rank // self.size + 1),
+                (self.members, seen[1], inner, frequent % self.size),
             ):
                 if not len(target):
                     continue
                 gradient = -self.softmax(weights, rows)
                 gradient[np.arange(len(target)), target] += 1
+                narrow = np.uint16 if len(weights) <= 1 << 16 else np.uint32
                 for row in rows:
                     # The bias that all tokens share needs no sorting.
-                    order = slice(None) if row.strides == (0,) else np.argsort(row.astype(np.uint16), kind="stable")
+                    order = slice(None) if row.strides == (0,) else np.argsort(row.astype(narrow), kind="stable")
                     ranked = row[order]
                     first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
                     total, at = np.add.reduceat(gradient[order], first, axis=0), ranked[first]
@@ -168,15 +175,18 @@ class Model:
 
 
 def summed(changes: DataFrame) -> dict[int, np.ndarray]:
-    """Sum of the tasks' changes (task, part, values), first in groups of tasks, then over all."""
+    """Sum of the tasks' changes (task, part, values), added up in groups of tasks until one is left."""
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.sum([np.frombuffer(v, np.float32) for v in rows["values"]], axis=0, dtype=np.float32)
-        return pd.DataFrame({"task": [rows["task"].iloc[0] // 64], "part": [rows["part"].iloc[0]], "values": [values.tobytes()]})
+        return pd.DataFrame({"task": [rows["task"].iloc[0] // SUMMED], "part": [rows["part"].iloc[0]], "values": [values.tobytes()]})
 
     schema = "task long, part int, values binary"
-    some = changes.groupBy("part", F.floor(F.col("task") / 64)).applyInPandas(lambda _, rows: total(rows), schema)
-    done = some.groupBy("part").applyInPandas(lambda _, rows: total(rows), schema)
+    tasks = changes.rdd.getNumPartitions()
+    while tasks > SUMMED:
+        changes = changes.groupBy("part", F.floor(F.col("task") / SUMMED)).applyInPandas(lambda _, rows: total(rows), schema)
+        tasks //= SUMMED
+    done = changes.groupBy("part").applyInPandas(lambda _, rows: total(rows), schema)
     return {r.part: np.frombuffer(r["values"], np.float32) for r in done.collect()}
 
 
@@ -184,9 +194,10 @@ def train(docs: DataFrame, counts: Counts) -> Model:
     """Fits the model on all of ``docs`` (doc_id, text).
 
     In every round each task takes gradient steps over its share of one part of the corpus.
-    The changes, weighted by tokens, are summed on the cluster; the model's size is fixed.
+    The changes, weighted by tokens, are summed on the cluster.  The model grows more slowly
+    than the vocabulary: about 200 MB for a billion distinct words.
     """
-    model = Model(counts.words, counts.counts, counts.tokens)
+    model = Model(counts.words, counts.counts, counts.tokens, counts.types)
     context = docs.sparkSession.sparkContext
     for turn in range(ROUNDS):
         start = context.broadcast(model)

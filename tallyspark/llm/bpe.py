@@ -24,6 +24,8 @@ PIECES = (
 )
 #: Characters handled at a time, known pieces kept by a worker, bytes of text per Arrow batch.
 STRETCH, KNOWN_PIECES, BATCH_BYTES = 1 << 16, 600_000, 8 << 20
+#: Characters up to which a piece is kept for later texts.
+KNOWN_LENGTH = 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -92,9 +94,13 @@ class Transducer:
                 continue
             for stretch in stretches(part):
                 found = self.pieces.findall(stretch)
-                for piece in set(found).difference(known):
+                new = set(found).difference(known)
+                for piece in new:
                     known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
                 yield b"".join(map(known.__getitem__, found))
+                for piece in new:
+                    if len(piece) > KNOWN_LENGTH:
+                        del known[piece]
             if len(known) > KNOWN_PIECES:
                 known.clear()
 

@@ -116,8 +116,10 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores all documents with a model learnt from two thirds of the labels."""
+    """Scores all documents with a model learnt from two thirds of the labels; no documents give no scores."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
-    model = fit(labelled_sample(docs, labels.where(~held_out)))
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    columns = ["doc_id", held_out.alias("held_out"), "score", "predicted"]
+    if docs.isEmpty():  # nothing to learn from, and nothing to score
+        return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).select(columns)
+    return score_quality(docs, fit(labelled_sample(docs, labels.where(~held_out)))).select(columns)

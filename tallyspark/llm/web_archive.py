@@ -79,6 +79,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
     The payload is the html in UTF-8; null counts as empty.  Of equal payloads of
     ``LEAST_SHARED`` bytes or more, the one with the largest page_id is stored and the others
     refer to it.  Rows that repeat that page_id are all stored.  Other columns are ignored.
+    An empty table writes no packages.
 
     Returns the packages: path, records.
     """
@@ -139,6 +140,8 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
                 wide = list(struct.unpack_from(f"<{n // 8}Q", extra, 4))
                 full, packed, header = (wide.pop(0) if x == 0xFFFFFFFF else x for x in (full, packed, header))
             extra = extra[4 + n :]
+        if method and name.startswith(("archive/", "indexes/")):
+            raise ValueError(f"{name} is compressed; only stored members can be read in ranges")
         if method == 0:
             lengths = struct.unpack_from("<2H", file.read_at(30, header), 26)
             found[name] = (header + 30 + sum(lengths), packed)
@@ -146,20 +149,48 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def indexed(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """Start and length of every record of a package, archive member by archive member.
+
+    An index line names its member (``filename``) if there are several.  Records without an index would
+    be lost, so a member that its lines do not cover from end to end is an error.
+    """
+    found = members(file)
+    archives = {n.removeprefix("archive/"): at for n, at in found.items() if n.startswith("archive/")}
+    lines: dict[str, list[tuple[int, int]]] = {name: [] for name in archives}
+    for name, (start, size) in found.items():
+        for line in file.read_at(size, start).splitlines() if name.startswith("indexes/") else []:
+            entry = json.loads(line)
+            member = entry.get("filename") or (next(iter(archives)) if len(archives) == 1 else None)
+            if member not in lines:
+                raise ValueError(f"an index line names no archive member: {entry}")
+            lines[member].append((entry["offset"], entry["length"]))
+    for member, (start, size) in archives.items():
+        at = 0
+        for offset, length in sorted(lines[member]):
+            if offset != at:
+                break
+            yield start + offset, length
+            at += length
+        if at != size:
+            raise ValueError(f"archive/{member} is not covered by its index from byte {at}")
+
+
 def ranges(path: str) -> Iterator[dict]:
     """Consecutive records of a package in ranges of about ``RANGE_BYTES``."""
     store, name = opened(path)
     with store.open_input_file(name) as file:
-        stored_members = members(file)
-        (records, _), (index, size) = stored_members[RECORDS], stored_members[INDEX]
-        start, lengths = records, []
-        for line in file.read_at(size, index).splitlines():
-            lengths.append(json.loads(line)["length"])
-            if sum(lengths) >= RANGE_BYTES:
-                yield {"path": path, "start": start, "lengths": lengths}
-                start, lengths = start + sum(lengths), []
+        first, size, lengths = 0, 0, []
+        for start, length in indexed(file):
+            if lengths and (size >= RANGE_BYTES or start != first + size):
+                yield {"path": path, "start": first, "lengths": lengths}
+                lengths = []
+            if not lengths:
+                first, size = start, 0
+            lengths.append(length)
+            size += length
         if lengths:
-            yield {"path": path, "start": start, "lengths": lengths}
+            yield {"path": path, "start": first, "lengths": lengths}
 
 
 def parsed(record: bytes) -> dict:
@@ -189,7 +220,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the packages (``*.wacz``) in ``folder``, read in ranges without unpacking.
 
     Returns record_id, record_type, refers_to, url, payload_digest, payload_bytes and payload
-    (null for revisits).  A folder without packages gives an empty result.
+    (null for revisits).  All stored members under ``archive/`` are read, as the indexes under
+    ``indexes/`` list their records; what cannot be read is an error.  A folder without packages
+    gives an empty result.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,3 +113,10 @@ def test_language_scores(spark, monkeypatch):
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / every) for w in found), rel_tol=1e-9)
         assert r.score < 0
     assert language_model.language_scores(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
+
+
+def test_quality_of_no_documents(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = compression_quality.score_documents(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "held_out", "score", "predicted"] and got.count() == 0

@@ -1,6 +1,8 @@
 import hashlib
+import json
 import os
 import random
+import zipfile
 
 import pytest
 from tokenizers import Tokenizer
@@ -57,6 +59,39 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(got[f"<urn:page:{page}>"].record_type == "response" for page in (3, 4, 5))
 
 
+def record(page, payload):
+    row = {"page_id": page, "url": "u", "refers_to": None, "payload": payload, "payload_bytes": len(payload), "payload_digest": "x"}
+    return web_archive.warc_record(row, "2000-01-01T00:00:00Z")
+
+
+def package(path, archives, covered=True):
+    """A package with several archive members, and one index for all."""
+    with zipfile.ZipFile(path, "w") as out:
+        lines = []
+        for name, records in archives.items():
+            out.writestr(f"archive/{name}", b"".join(records))
+            ends = [sum(map(len, records[:i])) for i in range(len(records))]
+            lines += [json.dumps({"filename": name, "offset": at, "length": len(r)}) for at, r in zip(ends, records)]
+        out.writestr("indexes/all.cdxj", "\n".join(lines if covered else lines[:-1]))
+
+
+def test_all_archive_members_are_read(spark, tmp_path):
+    (tmp_path / "whole").mkdir(), (tmp_path / "cut").mkdir()
+    archives = {"a.warc.gz": [record(i, b"p" * i) for i in range(5)], "b.warc.gz": [record(9, b"q")]}
+    package(tmp_path / "whole/one.wacz", archives)
+    got = {r.record_id: r.payload_bytes for r in web_archive.read_archives(spark, f"file://{tmp_path}/whole").collect()}
+    assert got == {f"<urn:page:{i}>": i for i in range(5)} | {"<urn:page:9>": 1}
+    package(tmp_path / "cut/one.wacz", archives, covered=False)
+    with pytest.raises(Exception, match="not covered by its index"):
+        web_archive.read_archives(spark, f"file://{tmp_path}/cut").collect()
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    folder = f"file://{tmp_path}/none"
+    assert web_archive.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder).count() == 0
+    assert web_archive.read_archives(spark, folder).count() == 0
+
+
 def test_file_without_directory_is_refused(spark, tmp_path):
     (tmp_path / "broken.wacz").write_bytes(b"not a package")  # deliberately broken, made up for the test
     with pytest.raises(Exception, match="no ZIP directory"):

@@ -17,6 +17,9 @@ from tallyspark.llm.tables import read_table
 #: Labelled documents per class to learn from, and the longest (in characters) among them.
 SAMPLE_DOCUMENTS, SAMPLE_LENGTH = 2000, 20_000
 DICTIONARY_BYTES, LEVEL = 256 << 10, 3
+#: Texts are compressed in windows of about this many bytes.  A dictionary saves the more the
+#: shorter a text is, so scores of whole texts would depend on their length.
+WINDOW_BYTES = 2048
 
 
 class Model(NamedTuple):
@@ -39,10 +42,15 @@ class Compressors:
             self.both.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False))
 
     def __call__(self, text: bytes) -> float:
-        """Over 0 if the good dictionary helps more; at most 1 and at least -1."""
+        """Over 0 if the good dictionary helps more; at most 1 and at least -1.
+
+        Sizes are added up over windows of equal length that together cover the whole text.
+        """
         if not text:
             return 0.0
-        bad, good = (len(c.compress(text)) for c in self.both)
+        n = -(-len(text) // WINDOW_BYTES)
+        windows = [text[len(text) * i // n : len(text) * (i + 1) // n] for i in range(n)]
+        bad, good = (sum(len(c.compress(w)) for w in windows) for c in self.both)
         return (bad - good) / max(bad, good)
 
 

@@ -96,8 +96,8 @@ def unpriced_entries(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF,
     return plan.unpriced_entries(entries, start, end)
 
 
-def _daily(spark, data_dir, as_of, years):
-    t = Tables(spark, data_dir)
+def _daily(spark, data_dir, as_of, years, ledger_ids=None):
+    t = Tables(spark, data_dir, ledger_ids)
     return plan.forecast(t.ledger_txns, t.ledger_shares, t.subcategory_dim, t.fact_balances, as_of, years)
 
 
@@ -145,8 +145,9 @@ def forecast_balances(
     years: int = YEARS,
     out_dir: str | None = None,
     fmt: str = "parquet",
+    ledger_ids: list[int] | None = None,
 ) -> DataFrame:
-    """Daily income, expense and balance forecast per ledger.
+    """Daily income, expense and balance forecast of all or some ledgers.
 
     Writes the daily rows and their checkpoints under the run date (= as_of)
     and returns the daily rows read back; the checkpoints are sampled from the
@@ -154,7 +155,7 @@ def forecast_balances(
     """
     start, end = _horizon(as_of, years)
     root = export_dir(spark, "forecast", out_dir)
-    export_run(_daily(spark, data_dir, as_of, years), f"{root}/daily", as_of, fmt)
+    export_run(_daily(spark, data_dir, as_of, years, ledger_ids), f"{root}/daily", as_of, fmt)
     daily = read_export(spark, f"{root}/daily", DAILY_SCHEMA, fmt).where(
         F.col("run_date") == F.lit(as_of)
     ).drop("run_date")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schemas
 from tallyspark.plans import ledger as plan
+from tallyspark.plans import suggest
 from tallyspark.plans.currency import normalize_currency, usable_quotes
 from tallyspark.plans.settle import group_positions, settling_payments
 from tallyspark.session import ledger_root, new_version_id
@@ -96,6 +97,12 @@ def settle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return settling_payments(group_positions(t.ledger_txns, priced))
 
 
+def suggest_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely subcategory for every expense that the report drops for want of one."""
+    t = Tables(spark, data_dir)
+    return suggest.suggest_subcategories(t.ledger_txns, t.ledger_shares, t.subcategory_dim)
+
+
 # DuckDB SQL stating what each job returns, used by the tests -----------------
 
 LEDGER_LINES_SQL = """

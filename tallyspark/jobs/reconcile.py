@@ -88,16 +88,16 @@ def post_adjustment(
 
 def run_reconcile(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None,
-    version: str | None = None,
+    version: str | None = None, ledger_ids: list[int] | None = None,
 ) -> tuple[DataFrame, str]:
-    """Reconcile every ledger and book its gap, as one new ledger version.
+    """Reconcile all or some ledgers and book each one's gap, as one new ledger version.
 
     The version holds the gaps, the booked adjustments, the headers and shares
     with the adjustments appended (on an earlier version only the new rows are
     written; tables of a plain folder are copied once), and the
     subcategory table with 99 and 106 seeded.  Returns (gaps, version path).
     """
-    t = Tables(spark, data_dir)
+    t = Tables(spark, data_dir, ledger_ids)
     writer = VersionWriter(spark, ledger_root(spark, out_dir), version or new_version_id(), data_dir)
     gaps = writer.write("reconcile_gaps", _gaps(t, as_of), GAPS)
     booked = writer.write("adjustments", plan.post_adjustment(gaps, t.ledger_txns, as_of), ADJUSTMENT)
@@ -112,10 +112,10 @@ def run_reconcile(
 
 def reconcile_ledgers(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, out_dir: str | None = None,
-    version: str | None = None,
+    version: str | None = None, ledger_ids: list[int] | None = None,
 ) -> DataFrame:
-    """Gap per real balance; each non-zero gap is booked in a new ledger version."""
-    gaps, _ = run_reconcile(spark, data_dir, as_of, out_dir, version)
+    """Gap per real balance of all or some ledgers; each non-zero gap is booked in a new ledger version."""
+    gaps, _ = run_reconcile(spark, data_dir, as_of, out_dir, version, ledger_ids)
     return gaps
 
 

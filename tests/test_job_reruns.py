@@ -176,6 +176,21 @@ def test_second_sync_of_all_tables_changes_nothing(spark, tmp_path):
     assert stored(landed).items() <= stored(f"{out}/ledger/second").items()
 
 
+def test_report_forecast_and_reconciliation_of_chosen_ledgers(spark, tmp_path):
+    folder, rows = data_dir("sf0.001"), lambda df: sorted(map(str, df.collect()))
+    jobs = (report.monthly_report, forecast.forecast_balances, reconcile.reconcile_ledgers)
+    for job in jobs:
+        every = job(spark, folder, out_dir=str(tmp_path / f"{job.__name__}_all"))
+        chosen = [r.ledger_id for r in every.select("ledger_id").distinct().orderBy("ledger_id").take(2)]
+        some = job(spark, folder, out_dir=str(tmp_path / f"{job.__name__}_some"), ledger_ids=chosen[:1])
+        assert len(chosen) == 2 and rows(some) == rows(every.where(every.ledger_id == chosen[0]))
+    # The scan itself leaves out the other ledgers, and other ledgers keep their stored rows.
+    scan = Tables(spark, folder, chosen[:1]).ledger_shares._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(ledger_id), EqualTo(ledger_id" in scan
+    version = reconcile.run_reconcile(spark, folder, out_dir=str(tmp_path), ledger_ids=chosen[:1])[1]
+    assert 0 <= Tables(spark, version).ledger_txns.count() - Tables(spark, folder).ledger_txns.count() <= 1
+
+
 def test_sync_of_chosen_ledgers_leaves_others(spark, tmp_path):
     landed = data_dir("sf0.001")
     changed = {r.ledger_id for r in sync.sync_all_tables(spark, landed, str(tmp_path / "all")).collect()}

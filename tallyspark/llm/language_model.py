@@ -78,6 +78,14 @@ def count_words(docs: DataFrame) -> Counts:
     return Counts(table, keys[order], head["n"].to_numpy()[order], total, types)
 
 
+def sum_runs(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the runs of rows that begin at ``first``; the rows have an even width.
+
+    Two neighbouring numbers are added as one complex number, which takes half the time.
+    """
+    return np.add.reduceat(values.view(np.complex64), first, axis=0).view(np.float32)
+
+
 class Model:
     """Weights of the class of the next word, and of the word within its class.
 
@@ -124,9 +132,9 @@ class Model:
 
     @staticmethod
     def softmax(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-        scores = weights[rows[0]]
+        scores = np.take(weights, rows[0], axis=0)
         for row in rows[1:]:
-            scores += weights[row]
+            scores += np.take(weights, row, axis=0)
         scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=1, keepdims=True)
@@ -161,17 +169,24 @@ class Model:
             ):
                 if not len(target):
                     continue
-                gradient = -self.softmax(weights, rows)
+                width = weights.shape[1]
+                gradient = np.zeros((len(target), width + width % 2), np.float32)
+                np.negative(self.softmax(weights, rows), out=gradient[:, :width])
                 gradient[np.arange(len(target)), target] += 1
                 narrow = np.uint16 if len(weights) <= 1 << 16 else np.uint32
                 for row in rows:
                     # The bias that all tokens share needs no sorting.
-                    order = slice(None) if row.strides == (0,) else np.argsort(row.astype(narrow), kind="stable")
-                    ranked = row[order]
-                    first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-                    total, at = np.add.reduceat(gradient[order], first, axis=0), ranked[first]
-                    squares[at] += total * total
-                    weights[at] += RATE * total / np.sqrt(squares[at] + 1)
+                    if row.strides == (0,):
+                        total, at = gradient.sum(axis=0, keepdims=True), row[:1]
+                    else:
+                        order = np.argsort(row.astype(narrow), kind="stable")
+                        ranked = row[order]
+                        first = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
+                        total, at = sum_runs(np.take(gradient, order, axis=0), first), ranked[first]
+                    total = total[:, :width]
+                    square = np.take(squares, at, axis=0) + total * total
+                    squares[at] = square
+                    weights[at] += RATE * total / np.sqrt(square + 1)
 
 
 def summed(changes: DataFrame) -> dict[int, np.ndarray]:

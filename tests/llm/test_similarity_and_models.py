@@ -100,6 +100,15 @@ def test_compression_scores_on_unseen_texts(spark):
     assert len(got) == len(texts) and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_compression_scores_do_not_depend_on_length():
+    junk = lambda i: " ".join(w + "$$" for w in prose(i, 120).split())
+    good, bad = ([make(i).encode() for i in range(150)] for make in (lambda i: prose(i, 120), junk))
+    measure = compression_quality.Compressors(*compression_quality.fit([(t, 1) for t in good] + [(t, 0) for t in bad])[:2])
+    for make, sign in ((lambda i: prose(i, 2000), 1), (lambda i: junk(i) * 17, -1)):
+        short, long = (sign * measure(" ".join(make(1000 + i) for i in range(n)).encode()) for n in (1, 40))
+        assert short > 0 and 0.8 < long / short < 1.25
+
+
 def test_language_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "HEAD_WORDS", 50)
     texts = [prose(i, 80) for i in range(60)] + odd_texts()[:6]

@@ -135,8 +135,9 @@ def candidate_links(reps: DataFrame, similarity: float) -> DataFrame:
 
     In each tree a document follows the path of its own minwise shingles.  A node of up to
     ``NODE`` documents is compared exhaustively, a larger one is split by the next shingle.
-    Nodes that are still larger at the end of the path hold copies of one text: they are
-    dealt into blocks, each with the node's first document.
+    Nodes that are still larger at the end of the path mostly hold copies of one text: they are
+    dealt into blocks, each with the node's first document.  Those that are not linked with the
+    node's largest component afterwards meet all others of the node.
     """
     tokens = F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
@@ -145,7 +146,7 @@ def candidate_links(reps: DataFrame, similarity: float) -> DataFrame:
     rows = reps.select("doc_id", F.explode(tokens).alias("way")).select(
         "doc_id", "way.path", F.xxhash64("way.tree").alias("node")
     )
-    leaves = []
+    leaves, large = [], None
     for level in range(DEPTH):
         split = rows.select("doc_id", "path", F.xxhash64("node", F.get("path", F.lit(level))).alias("node"))
         counted = stored(
@@ -164,6 +165,7 @@ def candidate_links(reps: DataFrame, similarity: float) -> DataFrame:
         if rows.isEmpty():
             break
     else:
+        large = rows.select("doc_id", F.col("node").alias("cluster"), F.lit(1).alias("n_shingles"))
         blocks = F.ceil(F.col("n") / NODE).cast("int")
         dealt = F.pmod(F.xxhash64("doc_id", "node"), blocks).cast("int")
         leaves.append(rows.select("node", dealt.alias("block"), "doc_id"))
@@ -179,7 +181,15 @@ def candidate_links(reps: DataFrame, similarity: float) -> DataFrame:
         seen = np.stack(node["minwise"].to_numpy())
         return grown(node["doc_id"].to_numpy(), lambda i, left: (seen[left] == seen[i]).sum(axis=1) >= least)
 
-    return by_group(members.join(reps.select("doc_id", "minwise"), "doc_id"), ["node", "block"], compare).distinct()
+    def compared(members: DataFrame) -> DataFrame:
+        return by_group(members.join(reps.select("doc_id", "minwise"), "doc_id"), ["node", "block"], compare).distinct()
+
+    if large is None:
+        return compared(members)
+    links = stored(compared(members), "candidates")
+    rooted = large.join(components(links), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rest = meetings(rooted, NODE).select(F.col("cluster").alias("node"), F.explode("blocks").alias("block"), "doc_id")
+    return links.union(compared(rest)).distinct()
 
 
 def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -235,16 +245,16 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
     return by_group(sets, ["cluster", "block"], compare)
 
 
-def meetings(rooted: DataFrame) -> DataFrame:
+def meetings(rooted: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
     """Blocks (doc_id, cluster, blocks) in which all pairs of a cluster meet that may still link components.
 
     ``rooted`` (doc_id, cluster, n_shingles, root) has the components found so far.  Documents
     of a cluster's largest one need not meet each other.  They and all others are dealt into
-    parts of half a group, and every block holds two parts, one of them at least of others.
+    parts of half a group (``most`` shingles), and every block holds two parts, one of them at least of others.
     """
     main = rooted.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", "count").alias("main"))
     rows = rooted.join(main, "cluster").withColumn("other", F.col("root") != F.col("main"))
-    parts = lambda of: F.ceil(2 * F.sum(F.when(of, F.col("n_shingles")).otherwise(0)) / GROUP_SHINGLES).cast("int")
+    parts = lambda of: F.ceil(2 * F.sum(F.when(of, F.col("n_shingles")).otherwise(0)) / most).cast("int")
     counted = rows.groupBy("cluster").agg(parts(~F.col("other")).alias("inner"), parts(F.col("other")).alias("outer"))
     deal = lambda n: F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.col(n)).cast("int")
     every = F.col("inner") + F.col("outer")

@@ -129,3 +129,16 @@ def test_quality_of_no_documents(spark, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     got = compression_quality.score_documents(spark, str(tmp_path))
     assert got.columns == ["doc_id", "held_out", "score", "predicted"] and got.count() == 0
+
+
+def test_documents_of_a_large_node_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE", 4)
+    depth, rows = near_duplicates.DEPTH, []
+    for doc in range(24):  # doc and doc + 12 are alike, and meet in the first tree only
+        path = [0] * depth
+        for tree in range(1, near_duplicates.TREES):
+            path += [1000 * tree + doc, *[-1000 * tree - doc % 12] * (depth - 1)]
+        rows.append((doc, 10, path))
+    reps = spark.createDataFrame(rows, "doc_id long, n_shingles long, minwise array<int>")
+    links = {(r.root, r.doc_id) for r in near_duplicates.candidate_links(reps, 0.8).collect() if r.root != r.doc_id}
+    assert links == {(doc, doc + 12) for doc in range(12)}

@@ -15,6 +15,16 @@ from tallyspark.schemas import MONEY
 GAPS = {"weekly": (6, 8), "fortnightly": (13, 15), "monthly": (26, 35), "yearly": (360, 370)}
 """Days between two payments of a series, from and to, for each interval."""
 LEAST_PAYMENTS = 3
+SAID = "_said"
+"""A payment's description as it is compared."""
+ALIKE = ["ledger_id", "currency", "amount", SAID]
+
+
+def by_likeness(payments: DataFrame, parts: int) -> DataFrame:
+    """``payments`` with alike ones in one of ``parts`` partitions, so that series are found without a shuffle.
+
+    It pays off before rows that give many payments each are expanded."""
+    return payments.withColumn(SAID, F.lower(F.trim("description"))).repartition(parts, *ALIKE)
 
 
 def next_due(last: Column, interval: Column) -> Column:
@@ -31,17 +41,17 @@ def recurring_series(payments: DataFrame, least: int = LEAST_PAYMENTS) -> DataFr
 
     ``payments`` has ledger_id, transaction_id, txn_date, description, currency and amount.
     Descriptions are compared without case and outer spaces, and missing ones are equal.
-    Payments without a date are left out.  One series may begin with the payment that ends another.
+    Payments from ``by_likeness`` are not shuffled.  Payments without a date are left out.  One series may begin with the payment that ends another.
     """
-    alike = ["ledger_id", "currency", "amount", "_said"]
     first = F.min(F.struct("transaction_id", "description"))
+    if SAID not in payments.columns:
+        payments = payments.withColumn(SAID, F.lower(F.trim("description")))
     days = (
         payments.where(F.col("txn_date").isNotNull())
-        .withColumn("_said", F.lower(F.trim("description")))
-        .groupBy(*alike, "txn_date")
+        .groupBy(*ALIKE, "txn_date")
         .agg(first.alias("_payment"))
     )
-    order = Window.partitionBy(*alike).orderBy("txn_date")
+    order = Window.partitionBy(*ALIKE).orderBy("txn_date")
     gap = F.datediff("txn_date", "_from")
     interval = F.lit(None).cast("string")
     for name, (least_days, most_days) in GAPS.items():
@@ -55,7 +65,7 @@ def recurring_series(payments: DataFrame, least: int = LEAST_PAYMENTS) -> DataFr
         .where(F.col("interval").isNotNull())
     )
     return (
-        steps.groupBy(*alike, "_run", "interval")
+        steps.groupBy(*ALIKE, "_run", "interval")
         .agg(
             F.min("_from").alias("first_date"),
             F.max("txn_date").alias("last_date"),

@@ -5,8 +5,10 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
+from tallyspark.plans.series import by_likeness, recurring_series
 from tests.sql_check import data_dir
 
 PURE = [
@@ -47,3 +49,11 @@ def test_scan_prunes_columns(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(ledger.paid_shares(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,0" in plan
+
+
+def test_series_of_dealt_payments_need_no_further_shuffle(spark):
+    columns = "ledger_id long, transaction_id long, txn_date date, description string, currency string, amount decimal(18,4)"
+    dealt = by_likeness(spark.createDataFrame([], columns), 5)
+    later = dealt.withColumn("txn_date", F.date_add("txn_date", 7))
+    plan = _plan(recurring_series(dealt.union(later)), "simple")
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark import schemas
+from tallyspark.operators.sizing import parts_for
 from tallyspark.plans import ledger as plan
 from tallyspark.plans import suggest
 from tallyspark.plans.currency import normalize_currency, usable_quotes
@@ -14,6 +15,9 @@ from tallyspark.session import ledger_root, new_version_id
 from tallyspark.sources.store import VersionWriter, read_version, write_version
 from tallyspark.sources.tables import Tables
 
+#: Shares in a task that works out what everyone bears; it sorts them several times.
+SHARES = 500_000
+
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored shares joined to their transaction headers."""
@@ -93,7 +97,8 @@ def group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def settle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who should pay whom in each group, in EUR, so that every expense is borne in equal parts."""
     t = Tables(spark, data_dir)
-    priced = normalize_currency(t.ledger_txns, t.ledger_shares, usable_quotes(t.fx_feed))
+    shares = t.ledger_shares.repartition(parts_for(t.ledger_shares, SHARES), *plan.K)
+    priced = normalize_currency(t.ledger_txns, shares, usable_quotes(t.fx_feed))
     return settling_payments(group_positions(t.ledger_txns, priced))
 
 

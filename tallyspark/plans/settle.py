@@ -20,20 +20,22 @@ def group_positions(txns: DataFrame, shares: DataFrame) -> DataFrame:
     """
     headers = txns.where(F.col("group_id").isNotNull()).select(*K, "group_id")
     paid = (
-        shares.groupBy(*K, "user_id")
+        shares.join(headers, K)
+        .groupBy(*K, "group_id", "user_id")
         .agg(F.sum("base_amount").alias("paid"), F.count_if(F.col("base_amount").isNull()).alias("unpriced"))
         .withColumn("paid", (F.coalesce("paid", F.lit(0)) * 100).cast("bigint"))
     )
     expense = Window.partitionBy(*K)
     total, people = F.sum("paid").over(expense), F.count("*").over(expense)
+    # Numbered first: the totals then need no other order.
     parts = (
-        paid.select("*", total.alias("total"), people.alias("people"), F.sum("unpriced").over(expense).alias("all_unpriced"))
-        .withColumn("place", F.row_number().over(expense.orderBy("user_id")))
+        paid.withColumn("place", F.row_number().over(expense.orderBy("user_id")))
+        .select("*", total.alias("total"), people.alias("people"), F.sum("unpriced").over(expense).alias("all_unpriced"))
         .where("all_unpriced = 0")
     )
     left_over = F.pmod("total", "people")
     own = ((F.col("total") - left_over) / F.col("people")).cast("bigint") + (F.col("place") <= left_over).cast("bigint")
-    return parts.join(headers, K).groupBy(*MEMBER).agg(F.sum(F.col("paid") - own).alias("position"))
+    return parts.groupBy(*MEMBER).agg(F.sum(F.col("paid") - own).alias("position"))
 
 
 def settling_payments(positions: DataFrame) -> DataFrame:

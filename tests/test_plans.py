@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
+from tallyspark.operators.sizing import parts_for
 from tallyspark.plans.series import by_likeness, recurring_series
 from tests.sql_check import data_dir
 
@@ -57,3 +58,9 @@ def test_series_of_dealt_payments_need_no_further_shuffle(spark):
     later = dealt.withColumn("txn_date", F.date_add("txn_date", 7))
     plan = _plan(recurring_series(dealt.union(later)), "simple")
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_partitions_grow_with_the_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts_for(spark.range(1000), 1000) == least
+    assert parts_for(spark.range(1000), 3) == 334

@@ -26,17 +26,18 @@ def _changed(spark: SparkSession, old_dir: str, new_dir: str) -> DataFrame:
     """Transactions whose headers, shares or subcategory names differ between two ledger states.
 
     Folders that both states list hold the same rows and are not read."""
-    old, new, found = Tables(spark, old_dir), Tables(spark, new_dir), []
+    old, new, states = Tables(spark, old_dir), Tables(spark, new_dir), []
     for name in LEDGER:
         before, after = (table_folders(spark, d, name) for d in (old_dir, new_dir))
         schema = schemas.TABLES[name]
         rest = [[p for p in mine if p not in theirs] for mine, theirs in ((before, after), (after, before))]
         read = [spark.read.schema(schema).parquet(*r) if r else spark.createDataFrame([], schema) for r in rest]
-        found.append(plan.changed_keys(*read))
+        states.append(read)
+    keys = plan.changed_keys(*states)
     names = plan.renamed(old.subcategory_dim, new.subcategory_dim)
     for headers in (old.ledger_txns, new.ledger_txns):
-        found.append(headers.join(names, "subcategory_id", "left_semi").select("ledger_id", "transaction_id"))
-    return found[0].union(found[1]).union(found[2]).union(found[3]).distinct()
+        keys = keys.union(headers.join(names, "subcategory_id", "left_semi").select("ledger_id", "transaction_id"))
+    return keys.distinct()
 
 
 def update_report_sums(

@@ -7,7 +7,7 @@ before are subtracted from the stored cells and those that they have now are add
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.plans.ledger import K
@@ -24,10 +24,22 @@ def summed_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def changed_keys(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Transactions of rows that only one of two tables has, or one has more often."""
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").select(*K)
+def _told_apart(table: DataFrame) -> list[Column]:
+    """Columns of a row, each with whether it is null, since a hash passes over nulls."""
+    return [c for name in table.columns for c in (F.col(name), F.col(name).isNull().alias(f"{name}_null"))]
+
+
+def changed_keys(*tables: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Transactions of rows that only the old or the new state of a table has, or one has more often.
+
+    Rows are compared by 88 bits of their hashes, summed per transaction, so no whole row is shuffled."""
+    signed = None
+    for at, (old, new) in enumerate(tables):
+        for df, sign in ((old, -1), (new, 1)):
+            bits = [(F.shiftright(F.xxhash64(F.lit(2 * at + i), F.struct(*_told_apart(old))), 20) * sign).alias(f"_{i}") for i in (0, 1)]
+            rows = df.select(*K, *bits)
+            signed = rows if signed is None else signed.union(rows)
+    return signed.groupBy(*K).agg(F.sum("_0").alias("_0"), F.sum("_1").alias("_1")).where("_0 <> 0 OR _1 <> 0").select(*K)
 
 
 def renamed(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
 from tallyspark.operators.sizing import parts_for
+from tallyspark.plans.report_sums import changed_keys
 from tallyspark.plans.series import by_likeness, recurring_series
 from tests.sql_check import data_dir
 
@@ -64,3 +65,15 @@ def test_partitions_grow_with_the_rows(spark):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts_for(spark.range(1000), 1000) == least
     assert parts_for(spark.range(1000), 3) == 334
+
+
+def test_changed_transactions_are_found_without_shuffling_rows(spark):
+    def rows(*values):
+        return spark.createDataFrame([(1, *v) for v in values], "ledger_id long, transaction_id long, a string, b string")
+
+    same, twice = (1, "x", None), (2, "y", "y")
+    old = rows(same, twice, (3, "z", None), (4, "gone", None))
+    new = rows(same, twice, twice, (3, None, "z"), (5, "new", None))
+    changed = changed_keys((old, new), (old, old))
+    assert {r.transaction_id for r in changed.collect()} == {2, 3, 4, 5}
+    assert "keys=[ledger_id#" in _plan(changed, "simple") and ", a#" not in _plan(changed, "simple").split("Project")[0]

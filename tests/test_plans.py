@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
+from tallyspark.jobs.landing import parsed_records
 from tallyspark.operators.sizing import parts_for
 from tallyspark.plans.report_sums import changed_keys
 from tallyspark.plans.series import by_likeness, recurring_series
@@ -61,6 +62,11 @@ def test_series_of_dealt_payments_need_no_further_shuffle(spark):
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM") == 2
 
 
+def test_a_record_is_parsed_once(spark):
+    plan = _plan(parsed_records(spark.createDataFrame([("{}",)], "text string")), "simple")
+    assert plan.count("from_json(") == 1
+
+
 def test_partitions_grow_with_the_rows(spark):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert parts_for(spark.range(1000), 1000) == least

@@ -245,7 +245,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
     return by_group(sets, ["cluster", "block"], compare)
 
 
-def meetings(rooted: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
+def meetings(rooted: DataFrame, most: int) -> DataFrame:
     """Blocks (doc_id, cluster, blocks) in which all pairs of a cluster meet that may still link components.
 
     ``rooted`` (doc_id, cluster, n_shingles, root) has the components found so far.  Documents
@@ -301,7 +301,7 @@ def confirmed_components(docs: DataFrame, reps: DataFrame, links: DataFrame, siz
     links = stored(confirmed_links(docs, sized.select("doc_id", "cluster", blocks.alias("blocks")), size, percent), "confirmed")
     found = components(links)
     rooted = large.join(found, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    return components(links.union(confirmed_links(docs, meetings(rooted), size, percent)))
+    return components(links.union(confirmed_links(docs, meetings(rooted, GROUP_SHINGLES), size, percent)))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -151,7 +151,11 @@ def unpriced_entries(entries: DataFrame, start: dt.date, end: dt.date) -> DataFr
 
 def forecast_checkpoints(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """First day, every 1st of a month and last day, as a union that keeps both
-    rows when the first or last day is a 1st."""
+    rows when the first or last day is a 1st.
+
+    The days are picked first, so that only they are labelled."""
+    d = F.col("date")
+    picked = daily.where(d.isin(start, end) | (F.dayofmonth(d) == 1))
     kind = F.explode(
         F.array_compact(
             F.array(
@@ -161,7 +165,7 @@ def forecast_checkpoints(daily: DataFrame, start: dt.date, end: dt.date) -> Data
             )
         )
     )
-    return daily.select("ledger_id", kind.alias("kind"), "date", "balance").select(
+    return picked.select("ledger_id", kind.alias("kind"), "date", "balance").select(
         "ledger_id",
         "kind",
         "date",

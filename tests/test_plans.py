@@ -1,6 +1,7 @@
 """Plan checks: no Python UDF, no cartesian product, no single-partition window,
 and scans read only the columns they need."""
 
+import datetime as dt
 import io
 from contextlib import redirect_stdout
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.jobs import currency, forecast, income, ledger, reconcile, report, sync, taxonomy
 from tallyspark.jobs.landing import parsed_records
 from tallyspark.operators.sizing import parts_for
+from tallyspark.plans.forecast import forecast_checkpoints
 from tallyspark.plans.report_sums import changed_keys
 from tallyspark.plans.series import by_likeness, recurring_series
 from tests.sql_check import data_dir
@@ -83,3 +85,16 @@ def test_changed_transactions_are_found_without_shuffling_rows(spark):
     changed = changed_keys((old, new), (old, old))
     assert {r.transaction_id for r in changed.collect()} == {2, 3, 4, 5}
     assert "keys=[ledger_id#" in _plan(changed, "simple") and ", a#" not in _plan(changed, "simple").split("Project")[0]
+
+
+def test_checkpoint_days_are_picked_before_they_are_labelled(spark):
+    start, end = dt.date(2025, 6, 30), dt.date(2025, 8, 1)
+    days = spark.range(33).selectExpr(
+        "1L as ledger_id", "date_add(date'2025-06-30', int(id)) as date", "cast(id as decimal(18,2)) as balance"
+    )
+    checkpoints = forecast_checkpoints(days, start, end)
+    assert sorted((r.kind, r.date.isoformat()) for r in checkpoints.collect()) == [
+        ("end", "2025-08-01"), ("month", "2025-07-01"), ("month", "2025-08-01"), ("start", "2025-06-30")
+    ]
+    below = _plan(checkpoints, "simple").split("Generate explode(")[1].split("\n", 1)[1]
+    assert " IN (2025-06-30,2025-08-01)" in below
